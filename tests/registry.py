@@ -1,0 +1,72 @@
+"""The jobs under test, by name (each takes ``(spark, tables_dir)``)."""
+
+from reelmart.plans import credits, crosscheck, details, keys, landing, listings, marts, profiles, refresh, responses
+from reelmart.streaming import credits as s_credits
+from reelmart.streaming import details as s_details
+from reelmart.streaming import listings as s_listings
+from reelmart.streaming import responses as s_responses
+
+JOBS = {
+    "refresh_film_marts": refresh.refresh_film_marts,
+    "box_office_with_director": marts.box_office_with_director,
+    "box_office_by_country": marts.box_office_by_country,
+    "top_box_office_films": marts.top_box_office_films,
+    "director_box_office_totals": marts.director_box_office_totals,
+    "rating_by_language": marts.rating_by_language,
+    "describe_complete_fact": marts.describe_complete_fact,
+    "box_office_fact_int32": marts.box_office_fact_int32,
+    "resolve_listing_ids": listings.resolve_listing_ids,
+    "latest_valid_responses": responses.latest_valid_responses,
+    "response_quarantine": responses.response_quarantine,
+    "count_lookup_successes": responses.count_lookup_successes,
+    "enrich_genre_listing": listings.enrich_genre_listing,
+    "enrich_listing_six_pages": listings.enrich_listing_six_pages,
+    "collect_details": keys.collect_details,
+    "collect_details_resumable": keys.collect_details_resumable,
+    "missing_detail_keys": responses.missing_detail_keys,
+    "unmapped_listing_films": listings.unmapped_listing_films,
+    "land_credit_exports": landing.land_credit_exports,
+    "land_detail_responses": landing.land_detail_responses,
+    "parse_credit_lines": credits.parse_credit_lines,
+    "key_list_entries": keys.key_list_entries,
+    "key_slice": keys.key_slice,
+    "candidate_film_ids": credits.candidate_film_ids,
+    "credit_line_quality": credits.credit_line_quality,
+    "explode_detail_batches": details.explode_detail_batches,
+    "batch_file_quarantine": details.batch_file_quarantine,
+    "listing_results": listings.listing_results,
+    "stream_trusted_credits": s_credits.stream_trusted_credits,
+    "credits_per_film": credits.credits_per_film,
+    "rating_source_gap": crosscheck.rating_source_gap,
+    "batch_file_sizes": details.batch_file_sizes,
+    "listing_genre_coverage": listings.listing_genre_coverage,
+    "stream_listing_enrichment": s_listings.stream_listing_enrichment,
+    "lookup_refetch_changes": responses.lookup_refetch_changes,
+    "box_office_fact": marts.box_office_fact,
+    "box_office_director_dim": marts.box_office_director_dim,
+    "ratings_fact": marts.ratings_fact,
+    "ratings_director_dim": marts.ratings_director_dim,
+    "complete_fact": marts.complete_fact,
+    "complete_director_dim": marts.complete_director_dim,
+    "country_bridge": marts.country_bridge,
+    "country_bridge_by_id": marts.country_bridge_by_id,
+    "language_bridge": marts.language_bridge,
+    "language_bridge_by_id": marts.language_bridge_by_id,
+    "stream_trusted_details": s_details.stream_trusted_details,
+    "stream_current_details": s_responses.stream_current_details,
+    "stream_lookup_outcomes": s_responses.stream_lookup_outcomes,
+    "stream_candidate_ids": s_credits.stream_candidate_ids,
+    "approx_details_profile": profiles.approx_details_profile,
+    "approx_films_per_country": profiles.approx_films_per_country,
+    "approx_candidate_id_count": credits.approx_candidate_id_count,
+    "trusted_credits": credits.trusted_credits,
+    "trusted_details": details.trusted_details,
+    "trusted_details_narrow": details.trusted_details_narrow,
+    "genre_filter_mismatch": credits.genre_filter_mismatch,
+    "detail_snapshot_conflicts": details.detail_snapshot_conflicts,
+    "upsert_current_details": responses.upsert_current_details,
+    "describe_trusted_credits": credits.describe_trusted_credits,
+    "profile_trusted_details": profiles.profile_trusted_details,
+    "table_column_info": profiles.table_column_info,
+    "film_cast_with_details": crosscheck.film_cast_with_details,
+}
