@@ -123,8 +123,8 @@ def numeric_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         "column_name", "count", "mean", "stddev", "min", "q25", "q50", "q75", "max")
 
 
-def approximate_profile(df: DataFrame, columns: Sequence[str], accuracy: int = 10000,
-                        rsd: float = 0.01) -> DataFrame:
+def approximate_profile(df: DataFrame, columns: Sequence[str], accuracy: int = 1000,
+                        rsd: float = 0.02) -> DataFrame:
     """Exact count, approximate quartiles (rank error about ``1/accuracy`` of n)
     and approximate distinct count (relative standard deviation ``rsd``) per
     column, from mergeable sketches of bounded size."""

@@ -92,9 +92,13 @@ def candidate_film_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return candidate_ids_frame(credit_lines(spark, tables_dir))
 
 
-def approx_candidate_id_count(spark: SparkSession, tables_dir: str, rsd: float = 0.005) -> DataFrame:
+def approx_candidate_id_count(spark: SparkSession, tables_dir: str, rsd: float = 0.008) -> DataFrame:
     """Approximate distinct candidate ids (to size lookup runs), with exact
-    passing-row and data-row counts, from one pass."""
+    passing-row and data-row counts, from one pass without a shuffle.
+
+    The HyperLogLog++ sketch with relative standard deviation ``rsd`` = 0.008
+    keeps the estimate within 2% with a margin of 2.5 standard deviations; a
+    finer sketch costs markedly more per task for little gain."""
     fields = split_lines_frame(credit_lines(spark, tables_dir), keep=[])
     passing = genre_token_test()
     return fields.agg(

@@ -21,7 +21,10 @@ def profile_trusted_details(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_details_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate quartiles and distinct counts of the numeric columns, from
-    sketches of bounded size, for inputs too large for exact percentiles."""
+    sketches of bounded size, for inputs too large for exact percentiles.
+
+    Quartile ranks are within 0.001 n (``accuracy`` 1000) and distinct counts
+    within 5% at 2.5 standard deviations (``rsd`` 0.02)."""
     return approximate_profile(trusted_details(spark, tables_dir), DETAIL_NUMERIC_COLUMNS)
 
 
@@ -30,7 +33,7 @@ def table_column_info(spark: SparkSession, tables_dir: str) -> DataFrame:
     return column_info(trusted_details(spark, tables_dir))
 
 
-def approx_films_per_country(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_films_per_country(spark: SparkSession, tables_dir: str, rsd: float = 0.02) -> DataFrame:
     """Approximate distinct films per production country and the exact number
     of (row, country) pairs."""
     rows = require_non_null(trusted_details(spark, tables_dir), ["Title", "Country", "imdbID"])

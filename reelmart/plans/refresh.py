@@ -16,7 +16,8 @@ import hashlib
 import posixpath
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from reelmart.operators.modeling import attach_surrogate_key, build_bridge, build_dimension
 from reelmart.operators.cleaning import require_non_null
@@ -24,7 +25,7 @@ from reelmart.plans.credits import credit_lines, trusted_credits_frame
 from reelmart.plans.details import clean_details_frame, detail_batches, explode_batches_frame
 from reelmart.plans.schemas import LIST_SEPARATOR, STAR_ID, STAR_KEY, STARS
 from reelmart.sinks import versioned
-from reelmart.sinks.parquet import write_parquet, write_single_file
+from reelmart.sinks.parquet import write_n_files, write_parquet
 
 PUBLISHED = ["trusted_credits", "trusted_details", "box_office_fact", "box_office_director_dim",
              "ratings_fact", "ratings_director_dim", "country_bridge", "language_bridge"]
@@ -66,8 +67,16 @@ class _Stages:
         row.coalesce(1).write.mode("overwrite").parquet(self._marker_path(stage))
 
 
-def _count(spark: SparkSession, path: str) -> int:
-    return spark.read.parquet(path).count()
+def _write_counted(df: DataFrame, path: str, files: int | None = None) -> int:
+    """Write ``df`` (replacing ``path``) and return its row count, observed
+    while writing rather than by reading the output again."""
+    observation = Observation()
+    observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
+    if files:
+        write_n_files(observed, path, files)
+    else:
+        write_parquet(observed, path)
+    return int(observation.get["rows"])
 
 
 def run_refresh(spark: SparkSession, tables_dir: str, output_root: str,
@@ -82,9 +91,9 @@ def run_refresh(spark: SparkSession, tables_dir: str, output_root: str,
     # Trusted tables first.
     m = stages.done("trusted_credits", "raw")
     if m is None:
-        path = stages.path("trusted_credits")
-        write_single_file(trusted_credits_frame(credit_lines(spark, tables_dir)), path)
-        stages.record("trusted_credits", uuid.uuid4().hex, "raw", _count(spark, path))
+        rows = _write_counted(trusted_credits_frame(credit_lines(spark, tables_dir)),
+                              stages.path("trusted_credits"), files=1)
+        stages.record("trusted_credits", uuid.uuid4().hex, "raw", rows)
         m = stages.marker("trusted_credits")
     counts["trusted_credits"] = m["rows"]
     if stop_after == "trusted_credits":
@@ -92,9 +101,9 @@ def run_refresh(spark: SparkSession, tables_dir: str, output_root: str,
 
     m = stages.done("trusted_details", "raw")
     if m is None:
-        path = stages.path("trusted_details")
-        write_single_file(clean_details_frame(explode_batches_frame(detail_batches(spark, tables_dir))), path)
-        stages.record("trusted_details", uuid.uuid4().hex, "raw", _count(spark, path))
+        trusted_frame = clean_details_frame(explode_batches_frame(detail_batches(spark, tables_dir)))
+        rows = _write_counted(trusted_frame, stages.path("trusted_details"), files=1)
+        stages.record("trusted_details", uuid.uuid4().hex, "raw", rows)
         m = stages.marker("trusted_details")
     counts["trusted_details"] = m["rows"]
     snapshot = m["generation"]
@@ -110,12 +119,12 @@ def run_refresh(spark: SparkSession, tables_dir: str, output_root: str,
         if m is None:
             kept = require_non_null(trusted, spec["required"])
             dim_path, fact_path = stages.path(dim_name), stages.path(fact_name)
-            write_parquet(build_dimension(kept, STAR_KEY, STAR_ID), dim_path)
+            dim_rows = _write_counted(build_dimension(kept, STAR_KEY, STAR_ID), dim_path)
             published_dim = spark.read.parquet(dim_path)
             fact = attach_surrogate_key(kept.select(*spec["fact"], STAR_KEY), published_dim, STAR_KEY, STAR_ID)
-            write_parquet(fact.select(*spec["fact"], STAR_ID), fact_path)
-            stages.record(dim_name, snapshot, snapshot, _count(spark, dim_path))
-            stages.record(star, snapshot, snapshot, _count(spark, fact_path))
+            fact_rows = _write_counted(fact.select(*spec["fact"], STAR_ID), fact_path)
+            stages.record(dim_name, snapshot, snapshot, dim_rows)
+            stages.record(star, snapshot, snapshot, fact_rows)
         counts[fact_name] = stages.marker(star)["rows"]
         counts[dim_name] = stages.marker(dim_name)["rows"]
         if stop_after == star:
@@ -124,9 +133,8 @@ def run_refresh(spark: SparkSession, tables_dir: str, output_root: str,
     for name, column in (("country_bridge", "Country"), ("language_bridge", "Language")):
         m = stages.done(name, snapshot)
         if m is None:
-            path = stages.path(name)
-            write_parquet(build_bridge(trusted, ["Title"], column, LIST_SEPARATOR), path)
-            stages.record(name, snapshot, snapshot, _count(spark, path))
+            rows = _write_counted(build_bridge(trusted, ["Title"], column, LIST_SEPARATOR), stages.path(name))
+            stages.record(name, snapshot, snapshot, rows)
             m = stages.marker(name)
         counts[name] = m["rows"]
         if stop_after == name:
