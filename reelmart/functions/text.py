@@ -68,3 +68,13 @@ def is_true_flag(c: ColumnOrName) -> Column:
     """True when the text equals ``'true'`` in any letter case; null and anything
     else are false."""
     return F.coalesce(F.lower(_col(c)) == F.lit("true"), F.lit(False))
+
+
+def batch_file_name(batch: ColumnOrName, style: str = "numbered") -> Column:
+    """Name of a batch file: ``batch_<n>.json`` (``style='numbered'``) or a
+    random ``<uuid>.json`` (``style='uuid'``, a fresh name on every run)."""
+    if style == "numbered":
+        return F.format_string("batch_%d.json", _col(batch))
+    if style == "uuid":
+        return F.concat(F.expr("uuid()"), F.lit(".json"))
+    raise ValueError(f"unknown batch file name style: {style}")

@@ -158,6 +158,12 @@ def credits_per_film(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_distinct("tituloPincipal").alias("titles"))
 
 
+def describe_parsed_credits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean, standard deviation, min and max of every typed credits
+    column before the genre filter and dedup (statistics before cleaning)."""
+    return describe_columns(typed_credits_frame(credit_lines(spark, tables_dir), keep=[]), CREDIT_COLUMNS)
+
+
 def describe_trusted_credits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, mean, standard deviation, min and max of every trusted credits column."""
     return describe_columns(trusted_credits(spark, tables_dir), CREDIT_COLUMNS)

@@ -143,3 +143,12 @@ def publish_trusted_details(spark: SparkSession, tables_dir: str, output_path: s
         bad.select("file_path", "landed_at", "reason", "chars").write.mode("overwrite").parquet(quarantine_path)
         result["quarantined_files"] = spark.read.parquet(quarantine_path).count()
     return result
+
+
+def publish_trusted_details_narrow(spark: SparkSession, tables_dir: str, output_path: str,
+                                   files: int = 4) -> int:
+    """Write the six-column trusted details as ``files`` Parquet files (four by
+    default); returns the row count."""
+    narrow = trusted_details_narrow(spark, tables_dir)
+    write_n_files(narrow, output_path, files)
+    return spark.read.parquet(output_path).count()

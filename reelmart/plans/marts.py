@@ -32,6 +32,24 @@ def star_rows(trusted: DataFrame, star: str) -> DataFrame:
     return require_non_null(trusted, spec["required"]).select(*spec["fact"], STAR_KEY)
 
 
+def publish_star(spark: SparkSession, trusted: DataFrame, star: str, root: str) -> dict[str, str]:
+    """Publish the named star under ``root``: ``<star>_director_dim`` first,
+    then ``<star>_fact`` joined to the dimension as published, so the fact's
+    ids always agree with the dimension on disk. Returns the two paths."""
+    import posixpath
+    from reelmart.operators.modeling import attach_surrogate_key
+    from reelmart.sinks.parquet import write_parquet
+    spec = STARS[star]
+    kept = require_non_null(trusted, spec["required"])
+    dim_path = posixpath.join(root, f"{star}_director_dim")
+    fact_path = posixpath.join(root, f"{star}_fact")
+    write_parquet(build_dimension(kept, STAR_KEY, STAR_ID), dim_path)
+    published = spark.read.parquet(dim_path)
+    fact = attach_surrogate_key(kept.select(*spec["fact"], STAR_KEY), published, STAR_KEY, STAR_ID)
+    write_parquet(fact.select(*spec["fact"], STAR_ID), fact_path)
+    return {"dimension": dim_path, "fact": fact_path}
+
+
 def _fact(spark, tables_dir, star):
     return star_frames(trusted_details(spark, tables_dir), star)[0]
 

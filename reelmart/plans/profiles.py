@@ -41,3 +41,17 @@ def approx_films_per_country(spark: SparkSession, tables_dir: str, rsd: float =
     return pairs.groupBy("country").agg(
         F.approx_count_distinct("imdbID", rsd).cast("bigint").alias("films"),
         F.count(F.lit(1)).alias("rows"))
+
+
+def profile_parquet(spark: SparkSession, path: str, preview_rows: int = 50) -> dict[str, DataFrame]:
+    """Inspect any Parquet table: the numeric profile of its numeric columns, its
+    column inventory and a preview of its first rows in column order."""
+    from pyspark.sql.types import NumericType
+    from reelmart.operators.ordering import preview
+    df = spark.read.parquet(path)
+    numeric = [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
+    return {
+        "numeric_profile": numeric_profile(df, numeric) if numeric else None,
+        "column_info": column_info(df),
+        "preview": preview(df, preview_rows, df.columns),
+    }

@@ -66,6 +66,7 @@ JOBS = {
     "detail_snapshot_conflicts": details.detail_snapshot_conflicts,
     "upsert_current_details": responses.upsert_current_details,
     "describe_trusted_credits": credits.describe_trusted_credits,
+    "describe_parsed_credits": credits.describe_parsed_credits,
     "profile_trusted_details": profiles.profile_trusted_details,
     "table_column_info": profiles.table_column_info,
     "film_cast_with_details": crosscheck.film_cast_with_details,

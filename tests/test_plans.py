@@ -39,6 +39,7 @@ def test_star_filter_pushes_into_the_trusted_scan(spark, sf001, scratch):
 
 
 def test_bridges_need_no_shuffle(spark, sf001):
-    plan = plan_text(JOBS["country_bridge"](spark, sf001).select("Title", "Country"))
-    # The dedup of trusted details shuffles once; the bridge itself adds none.
-    assert plan.count("Exchange hashpartitioning") <= 1
+    # The bridge adds no exchange to those trusted details already needs.
+    bridge = plan_text(JOBS["country_bridge"](spark, sf001))
+    trusted = plan_text(JOBS["trusted_details"](spark, sf001))
+    assert bridge.count("Exchange") == trusted.count("Exchange")
