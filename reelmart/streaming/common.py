@@ -88,3 +88,18 @@ def read_latest(spark: SparkSession, root: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
     return spark.read.parquet(path)
 
+
+def append_new_distinct(spark: SparkSession, batch: DataFrame, root: str, batch_id: int,
+                        columns: Sequence[str], schema: str) -> None:
+    """Append to the table under ``root`` the distinct rows of ``batch`` that it
+    does not hold yet (all ``columns`` compared, nulls equal).
+
+    The batch is deduplicated with a hash aggregate first, so repeated copies
+    collapse inside each task before any shuffle; the remaining rows are
+    anti-joined against the earlier batches' output. The batch's rows go to a
+    folder named for the batch id, so replaying a batch rewrites that folder.
+    """
+    fresh = batch.select(*columns).dropDuplicates(list(columns))
+    seen = read_batches(spark, root, schema, before=batch_id)
+    cond = [fresh[c].eqNullSafe(seen[c]) for c in columns]
+    fresh.join(seen, cond, "left_anti").write.mode("overwrite").parquet(batch_folder(root, batch_id))

@@ -12,29 +12,37 @@ from reelmart.plans.credits import genre_substring_test, genre_token_test, split
 from reelmart.plans.schemas import CREDIT_COLUMNS, CREDIT_TYPING
 from reelmart.operators.cleaning import coerce_columns
 from reelmart.streaming.common import (
-    batch_folder, read_batches, run_until_caught_up, stream_root, stream_table,
+    append_new_distinct, batch_folder, read_batches, run_until_caught_up, stream_root, stream_table,
 )
 
 CANDIDATE_SCHEMA = "id string, first_seen timestamp"
+CREDIT_SCHEMA = ("id string, tituloPincipal string, tituloOriginal string, anoLancamento int, "
+                 "tempoMinutos int, genero string, notaMedia double, numeroVotos int, generoArtista string, "
+                 "personagem string, nomeArtista string, anoNascimento int, anoFalecimento int, "
+                 "profissao string, titulosMaisConhecidos string")
 
 
 def stream_trusted_credits(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
     """Trusted credits maintained from the stream of landed export lines.
 
-    Typed Fantasy or Sci-Fi rows go through a streaming ``dropDuplicates`` over
-    all fifteen columns (its state store remembers every row already output,
-    nulls equal) into Spark's exactly-once Parquet file sink, so a restart
-    neither skips nor repeats lines and only new distinct rows are appended.
-    Returns the sink's content after catching up with all landed lines.
+    Each micro-batch types and filters its lines, collapses repeated rows with a
+    hash aggregate (so copies of one row are combined inside each task before
+    any shuffle) and appends only rows, equal in all fifteen columns with nulls
+    equal, that earlier batches did not output. Progress is in the query's
+    checkpoint and each batch writes a folder named for its id, so a restart
+    neither skips nor repeats lines. Returns the rows after catching up.
     """
     root = stream_root(spark, "trusted_credits", tables_dir, ["credit_lines"], output_root)
     lines = stream_table(spark, tables_dir, "credit_lines")
     typed = coerce_columns(split_lines_frame(lines, keep=[]), CREDIT_TYPING)
-    rows = typed.where(genre_substring_test()).dropDuplicates(CREDIT_COLUMNS)
+    rows = typed.where(genre_substring_test())
     sink = posixpath.join(root, "trusted_credits")
-    run_until_caught_up(rows.writeStream.format("parquet").option("path", sink).outputMode("append"),
-                        posixpath.join(root, "_checkpoint"))
-    return spark.read.parquet(sink).select(*CREDIT_COLUMNS)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        append_new_distinct(spark, batch, sink, batch_id, CREDIT_COLUMNS, CREDIT_SCHEMA)
+
+    run_until_caught_up(rows.writeStream.foreachBatch(append), posixpath.join(root, "_checkpoint"))
+    return read_batches(spark, sink, CREDIT_SCHEMA).select(*CREDIT_COLUMNS)
 
 
 def stream_candidate_ids(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:

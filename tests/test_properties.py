@@ -64,3 +64,35 @@ def test_collected_batches_are_full_except_last(spark, odd):
     collected = keys.collect_details(spark, odd)
     sizes = [r["count"] for r in collected.groupBy("batch").count().orderBy("batch").collect()]
     assert all(s == 100 for s in sizes[:-1]) and 0 < sizes[-1] <= 100
+
+
+def test_exact_quantiles_with_a_hot_value(spark):
+    from reelmart.operators.profiling import numeric_profile
+    import statistics
+    # One value holds a third of the rows; the rest are spread out.
+    values = [5.0] * 3000 + [float(i % 997) for i in range(6000)]
+    df = spark.createDataFrame([(v, None) for v in values], "x double, y double")
+    rows = {r.column_name: r for r in numeric_profile(df, ["x", "y"]).collect()}
+    ordered = sorted(values)
+    n = len(ordered)
+
+    def interpolated(p):
+        pos = p * (n - 1)
+        lo, hi = int(pos), min(int(pos) + 1, n - 1)
+        return ordered[lo] + (pos - lo) * (ordered[hi] - ordered[lo])
+
+    x = rows["x"]
+    assert x["count"] == n and abs(x.mean - statistics.fmean(values)) < 1e-9
+    assert (x.q25, x.q50, x.q75) == (interpolated(0.25), interpolated(0.5), interpolated(0.75))
+    y = rows["y"]
+    assert y["count"] == 0 and y.q50 is None and y.mean is None
+
+
+def test_latest_per_key_with_a_hot_key(spark):
+    from reelmart.operators.enrichment import latest_per_key
+    # A third of the answers belong to one key.
+    rows = [("hot", i, f"v{i}") for i in range(3000)] + [(f"k{i % 500}", i, f"w{i}") for i in range(6000)]
+    df = spark.createDataFrame(rows, "key string, ts long, value string").repartition(16)
+    got = {r.key: (r.ts, r.value) for r in latest_per_key(df, ["key"], ["ts"]).collect()}
+    assert got["hot"] == (2999, "v2999")
+    assert len(got) == 501 and got["k7"] == (5507, "w5507")
