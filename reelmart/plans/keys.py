@@ -106,7 +106,9 @@ def collect_details_resumable(spark: SparkSession, tables_dir: str, output_root:
 
     Slices are processed in waves of ``slices_per_wave``, one Spark job each.
     A wave writes its records (partitioned by slice, replacing only those slice
-    partitions) and then a progress row naming its slices and record count.
+    partitions), the JSON batch files of each of its slices
+    (``batch_files/slice=<s>/batch=<b>/``; a batch that spans two slices has a
+    part in each) and then a progress row naming its slices and record count.
     A restart reads the progress rows, skips finished slices and continues the
     record numbering where they stopped, so no record is written twice and none
     is skipped. ``stop_after_waves`` ends the run early (to exercise a restart).
@@ -116,6 +118,7 @@ def collect_details_resumable(spark: SparkSession, tables_dir: str, output_root:
     from reelmart.session import work_path
     root = output_root or work_path(spark, "collect_details", _fingerprint(spark, tables_dir))
     records_path = posixpath.join(root, "records")
+    files_path = posixpath.join(root, "batch_files")
     progress_path = posixpath.join(root, "progress")
 
     entries = key_entries_frame(key_lines(spark, tables_dir))
@@ -124,7 +127,11 @@ def collect_details_resumable(spark: SparkSession, tables_dir: str, output_root:
     done = _finished_waves(spark, progress_path)
     next_slice = max((w["last_slice"] + 1 for w in done), default=0)
     offset = sum(w["records"] for w in done)
+    # One answer per key, computed once per run and pinned (checkpointed) so
+    # every wave joins the same answers without re-reading all responses.
     latest = _latest_valid(spark, tables_dir)
+    if next_slice < n_slices:
+        latest = latest.checkpoint(eager=True)
     waves = 0
     while next_slice < n_slices:
         if stop_after_waves is not None and waves >= stop_after_waves:
@@ -135,8 +142,10 @@ def collect_details_resumable(spark: SparkSession, tables_dir: str, output_root:
         records = records.withColumn("slice", (F.col("position") / F.lit(slice_size)).cast("int"))
         (records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("slice").parquet(records_path))
-        written = (spark.read.parquet(records_path)
-                   .where((F.col("slice") >= next_slice) & (F.col("slice") <= last)).count())
+        mine = spark.read.parquet(records_path).where(
+            (F.col("slice") >= next_slice) & (F.col("slice") <= last))
+        write_json_batches(mine, files_path, "batch", "seq", DETAIL_FIELDS, groups=["slice"])
+        written = mine.count()
         _record_wave(spark, progress_path, next_slice, last, written)
         offset += written
         next_slice = last + 1

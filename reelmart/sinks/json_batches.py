@@ -10,16 +10,26 @@ from pyspark.sql import functions as F
 from reelmart.functions.json import to_payload
 
 
-def batch_payloads(df: DataFrame, batch: str, order: str, fields: Sequence[str]) -> DataFrame:
-    """One row per batch: ``payload`` is the JSON array of its records in
-    ``order`` order, with null fields written explicitly. Batches are bounded
-    (at most the batch size), so gathering one batch's records is safe."""
+def batch_payloads(df: DataFrame, batch: str, order: str, fields: Sequence[str],
+                   groups: Sequence[str] = ()) -> DataFrame:
+    """One row per batch (within ``groups``): ``payload`` is the JSON array of
+    its records in ``order`` order, with null fields written explicitly.
+    Batches are bounded (at most the batch size), so gathering one batch's
+    records is safe."""
     records = F.struct(F.col(order).alias("_o"), F.struct(*fields).alias("_r"))
-    grouped = df.groupBy(batch).agg(F.sort_array(F.collect_list(records)).alias("_rs"))
-    return grouped.select(batch, to_payload(F.transform("_rs", lambda x: x["_r"])).alias("payload"))
-
-
-def write_json_batches(df: DataFrame, path: str, batch: str, order: str, fields: Sequence[str]) -> None:
-    """Replace ``path`` with one JSON array file per batch, in folders ``<batch>=<n>``."""
-    (batch_payloads(df, batch, order, fields).repartition(batch)
-     .write.mode("overwrite").partitionBy(batch).text(path))
+    grouped = df.groupBy(*groups, batch).agg(F.sort_array(F.collect_list(records)).alias("_rs"))
+    return grouped.select(*groups, batch, to_payload(F.transform("_rs", lambda x: x["_r"])).alias("payload"))
+
+
+def write_json_batches(df: DataFrame, path: str, batch: str, order: str, fields: Sequence[str],
+                       groups: Sequence[str] = ()) -> None:
+    """Write one JSON array file per batch, in folders ``[<group>=<g>/]<batch>=<n>``.
+
+    Without ``groups`` the whole of ``path`` is replaced; with them, only the
+    group folders this data carries are (dynamic partition overwrite).
+    """
+    keys = [*groups, batch]
+    writer = batch_payloads(df, batch, order, fields, groups).repartition(*keys).write.mode("overwrite")
+    if groups:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*keys).text(path)

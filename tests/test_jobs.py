@@ -114,3 +114,13 @@ def test_streams_restart_without_duplicates(spark, odd, scratch):
     x = s_responses.stream_lookup_outcomes(spark, odd, outcomes).agg(F.sum("responses")).first()[0]
     y = s_responses.stream_lookup_outcomes(spark, odd, outcomes).agg(F.sum("responses")).first()[0]
     assert x == y == spark.read.parquet(os.path.join(odd, "detail_responses.parquet")).count()
+
+
+def test_resumable_collection_writes_batch_files_per_slice(spark, odd, scratch):
+    root = os.path.join(scratch, "collect")
+    result = keys.collect_details_resumable(spark, odd, root, slice_size=150, slices_per_wave=2)
+    files = spark.read.text(os.path.join(root, "batch_files"))
+    total = files.select(F.sum(F.json_array_length("value"))).first()[0]
+    assert total == result.count()
+    per_slice = {r["slice"] for r in files.select("slice").distinct().collect()}
+    assert per_slice == {r["slice"] for r in spark.read.parquet(os.path.join(root, "records")).select("slice").distinct().collect()}
