@@ -173,13 +173,14 @@ def _fingerprint(spark: SparkSession, tables_dir: str) -> str:
 
 def _finished_waves(spark: SparkSession, progress_path: str) -> list[dict]:
     waves = []
-    for name in versioned.list_dirs(spark, progress_path):
-        path = posixpath.join(progress_path, name)
-        if versioned.committed(spark, path):
-            waves += [r.asDict() for r in spark.read.parquet(path).collect()]
+    for name in versioned.list_names(spark, progress_path):
+        if name.startswith("wave=") and name.endswith(".json"):
+            marker = versioned.read_marker(spark, posixpath.join(progress_path, name))
+            if marker is not None:
+                waves.append(marker)
     return waves
 
 
 def _record_wave(spark: SparkSession, progress_path: str, first: int, last: int, records: int) -> None:
-    row = spark.createDataFrame([(first, last, records)], "first_slice int, last_slice int, records bigint")
-    row.coalesce(1).write.mode("overwrite").parquet(posixpath.join(progress_path, f"wave={first:09d}"))
+    versioned.write_marker(spark, posixpath.join(progress_path, f"wave={first:09d}.json"),
+                           {"first_slice": first, "last_slice": last, "records": int(records)})

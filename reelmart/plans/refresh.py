@@ -4,7 +4,7 @@ One run rebuilds trusted credits and trusted details from the raw tables, then
 publishes the box-office and ratings stars (each dimension before its fact)
 and the country and language bridges, all from the same trusted-details
 snapshot. Every stage, once its output is written, records a small marker
-table: the input fingerprint, the generation of the trusted snapshot it was
+file: the input fingerprint, the generation of the trusted snapshot it was
 built from and its row count. A rerun skips stages whose marker matches and
 redoes the rest, so a stop at any point ends, after the rerun, in the same
 eight tables as an uninterrupted run. Outputs are replaced, never appended.
@@ -29,7 +29,6 @@ from reelmart.sinks.parquet import write_n_files, write_parquet
 
 PUBLISHED = ["trusted_credits", "trusted_details", "box_office_fact", "box_office_director_dim",
              "ratings_fact", "ratings_director_dim", "country_bridge", "language_bridge"]
-_MARKER_SCHEMA = "stage string, fingerprint string, generation string, source string, rows bigint"
 
 
 def input_fingerprint(spark: SparkSession, tables_dir: str) -> str:
@@ -47,14 +46,10 @@ class _Stages:
         return posixpath.join(self.root, "tables", name)
 
     def _marker_path(self, stage: str) -> str:
-        return posixpath.join(self.root, "_stages", stage)
+        return posixpath.join(self.root, "_stages", f"{stage}.json")
 
     def marker(self, stage: str) -> dict | None:
-        path = self._marker_path(stage)
-        if not versioned.committed(self.spark, path):
-            return None
-        rows = self.spark.read.parquet(path).collect()
-        return rows[0].asDict() if rows else None
+        return versioned.read_marker(self.spark, self._marker_path(stage))
 
     def done(self, stage: str, source: str) -> dict | None:
         m = self.marker(stage)
@@ -62,9 +57,11 @@ class _Stages:
             return m
         return None
 
-    def record(self, stage: str, generation: str, source: str, rows: int) -> None:
-        row = self.spark.createDataFrame([(stage, self.fingerprint, generation, source, rows)], _MARKER_SCHEMA)
-        row.coalesce(1).write.mode("overwrite").parquet(self._marker_path(stage))
+    def record(self, stage: str, generation: str, source: str, rows: int) -> dict:
+        m = {"stage": stage, "fingerprint": self.fingerprint, "generation": generation,
+             "source": source, "rows": int(rows)}
+        versioned.write_marker(self.spark, self._marker_path(stage), m)
+        return m
 
 
 def _write_counted(df: DataFrame, path: str, files: int | None = None) -> int:
@@ -93,8 +90,7 @@ def run_refresh(spark: SparkSession, tables_dir: str, output_root: str,
     if m is None:
         rows = _write_counted(trusted_credits_frame(credit_lines(spark, tables_dir)),
                               stages.path("trusted_credits"), files=1)
-        stages.record("trusted_credits", uuid.uuid4().hex, "raw", rows)
-        m = stages.marker("trusted_credits")
+        m = stages.record("trusted_credits", uuid.uuid4().hex, "raw", rows)
     counts["trusted_credits"] = m["rows"]
     if stop_after == "trusted_credits":
         return counts
@@ -103,8 +99,7 @@ def run_refresh(spark: SparkSession, tables_dir: str, output_root: str,
     if m is None:
         trusted_frame = clean_details_frame(explode_batches_frame(detail_batches(spark, tables_dir)))
         rows = _write_counted(trusted_frame, stages.path("trusted_details"), files=1)
-        stages.record("trusted_details", uuid.uuid4().hex, "raw", rows)
-        m = stages.marker("trusted_details")
+        m = stages.record("trusted_details", uuid.uuid4().hex, "raw", rows)
     counts["trusted_details"] = m["rows"]
     snapshot = m["generation"]
     if stop_after == "trusted_details":
@@ -124,8 +119,8 @@ def run_refresh(spark: SparkSession, tables_dir: str, output_root: str,
             fact = attach_surrogate_key(kept.select(*spec["fact"], STAR_KEY), published_dim, STAR_KEY, STAR_ID)
             fact_rows = _write_counted(fact.select(*spec["fact"], STAR_ID), fact_path)
             stages.record(dim_name, snapshot, snapshot, dim_rows)
-            stages.record(star, snapshot, snapshot, fact_rows)
-        counts[fact_name] = stages.marker(star)["rows"]
+            m = stages.record(star, snapshot, snapshot, fact_rows)
+        counts[fact_name] = m["rows"]
         counts[dim_name] = stages.marker(dim_name)["rows"]
         if stop_after == star:
             return counts
@@ -134,8 +129,7 @@ def run_refresh(spark: SparkSession, tables_dir: str, output_root: str,
         m = stages.done(name, snapshot)
         if m is None:
             rows = _write_counted(build_bridge(trusted, ["Title"], column, LIST_SEPARATOR), stages.path(name))
-            stages.record(name, snapshot, snapshot, rows)
-            m = stages.marker(name)
+            m = stages.record(name, snapshot, snapshot, rows)
         counts[name] = m["rows"]
         if stop_after == name:
             return counts

@@ -40,8 +40,8 @@ DETAIL_NUMERIC_COLUMNS = ["Year", "Runtime", "BoxOffice", "imdbRating", "imdbVot
 def detail_typing(box_office_type: str = "bigint") -> dict:
     """How each detail field is typed. Runtime, BoxOffice, imdbVotes and imdbID
     keep only their digits first; Year takes the integer part of a decimal;
-    imdbRating is a 32-bit float. ``box_office_type='int'`` restores the
-    original 32-bit box office, where amounts above 2^31-1 become null."""
+    imdbRating is a 32-bit float. ``box_office_type='int'`` gives the 32-bit
+    box office of tables published before the widening: amounts above 2^31-1 become null."""
     return {
         "Year": lambda c: lenient_integer(c, "int"),
         "Runtime": lambda c: digits_to_integer(c, "int"),

@@ -17,6 +17,14 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries (files and folders) of ``path``; empty when it does not exist."""
+    fs, hpath, _ = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(hpath)]
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
     fs, hpath, _ = _fs(spark, path)
@@ -58,3 +66,36 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
 def next_version_path(spark: SparkSession, root: str) -> str:
     found = versions(spark, root)
     return posixpath.join(root, f"v={(found[-1] + 1) if found else 0}")
+
+
+def write_marker(spark: SparkSession, path: str, content: dict) -> None:
+    """Write a small JSON marker file (one object) at ``path``, replacing it.
+
+    Markers record progress of restartable jobs. They are written with the
+    Hadoop file system API directly, since a Spark job per marker would cost
+    more than the marker is worth.
+    """
+    import json
+    fs, hpath, _ = _fs(spark, path)
+    out = fs.create(hpath, True)
+    try:
+        out.write(bytearray(json.dumps(content, sort_keys=True).encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_marker(spark: SparkSession, path: str) -> dict | None:
+    """The JSON object of the marker at ``path``, or None when there is none."""
+    import json
+    fs, hpath, jvm = _fs(spark, path)
+    if not fs.exists(hpath):
+        return None
+    stream = fs.open(hpath)
+    try:
+        text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    try:
+        return json.loads(text) if text else None
+    except ValueError:  # a marker cut short by a stop counts as absent
+        return None
