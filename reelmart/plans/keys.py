@@ -99,12 +99,14 @@ def run_collect_details(spark: SparkSession, tables_dir: str, output_root: str,
 
 
 def collect_details_resumable(spark: SparkSession, tables_dir: str, output_root: str | None = None,
-                              slice_size: int = COLLECTION_SLICE, slices_per_wave: int = 4,
-                              stop_after_waves: int | None = None) -> DataFrame:
+                              slice_size: int = COLLECTION_SLICE, slices_per_wave: int | None = None,
+                              stop_after_waves: int | None = None, max_waves: int = 64) -> DataFrame:
     """Detail collection over the whole key list in consecutive position slices
     of ``slice_size`` keys, resumable after a stop.
 
-    Slices are processed in waves of ``slices_per_wave``, one Spark job each.
+    Slices are processed in waves of ``slices_per_wave`` (by default enough for
+    at most ``max_waves`` waves, so the number of jobs and progress markers
+    stays bounded however long the key list grows), one Spark job each.
     A wave writes its records (partitioned by slice, replacing only those slice
     partitions), the JSON batch files of each of its slices
     (``batch_files/slice=<s>/batch=<b>/``; a batch that spans two slices has a
@@ -127,6 +129,8 @@ def collect_details_resumable(spark: SparkSession, tables_dir: str, output_root:
     done = _finished_waves(spark, progress_path)
     next_slice = max((w["last_slice"] + 1 for w in done), default=0)
     offset = sum(w["records"] for w in done)
+    if slices_per_wave is None:
+        slices_per_wave = max(1, -(-n_slices // max_waves))
     # One answer per key, computed once per run and pinned (checkpointed) so
     # every wave joins the same answers without re-reading all responses.
     latest = _latest_valid(spark, tables_dir)

@@ -37,12 +37,16 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int
 def stream_root(spark: SparkSession, job: str, tables_dir: str, names: Sequence[str],
                 output_root: str | None = None) -> str:
     """Folder of a job's sinks and checkpoints: ``output_root`` or, by default,
-    a folder under the shared work folder named for the job's input files."""
+    a folder under the shared work folder named for the job's input tables.
+
+    The name depends on where the tables live, not on the files in them, so
+    files landing later are picked up by the same stream from its checkpoint.
+    """
     if output_root:
         return output_root
     from reelmart.session import work_path
-    files = sorted(f for n in names for f in spark.read.parquet(table_path(tables_dir, n)).inputFiles())
-    return work_path(spark, "streams", job, hashlib.sha1("\n".join(files).encode()).hexdigest()[:16])
+    tables = sorted(table_path(tables_dir, n) for n in names)
+    return work_path(spark, "streams", job, hashlib.sha1("\n".join(tables).encode()).hexdigest()[:16])
 
 
 def run_until_caught_up(writer, checkpoint: str) -> None:
