@@ -165,6 +165,34 @@ def director_box_office_totals(spark: SparkSession, tables_dir: str) -> DataFram
         STAR_ID, STAR_KEY, "films", "fact_rows", "total_box_office", "max_box_office")
 
 
+def director_rating_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ratings-star director member: distinct films, fact rows, mean
+    rating, total votes and vote-weighted rating (null when no votes)."""
+    fact, dim = star_frames(trusted_details(spark, tables_dir), "ratings")
+    rating = F.col("imdbRating").cast("double")
+    totals = fact.groupBy(STAR_ID).agg(
+        F.count_distinct("imdbID").alias("films"),
+        F.count(F.lit(1)).alias("fact_rows"),
+        F.avg(rating).alias("mean_rating"),
+        F.sum(F.col("imdbVotes").cast("bigint")).alias("total_votes"),
+        F.sum(rating * F.col("imdbVotes").cast("double")).alias("_weighted"))
+    return dim.join(totals, STAR_ID, "inner").select(
+        STAR_ID, STAR_KEY, "films", "fact_rows", "mean_rating",
+        F.col("total_votes").cast("bigint").alias("total_votes"),
+        F.when(F.col("total_votes") != 0, F.col("_weighted") / F.col("total_votes")).alias("weighted_rating"))
+
+
+def box_office_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per release year of the box-office fact: rows, distinct films, total
+    and largest box office."""
+    rows = star_rows(trusted_details(spark, tables_dir), "box_office")
+    return rows.groupBy("Year").agg(
+        F.count(F.lit(1)).alias("fact_rows"),
+        F.count_distinct("imdbID").alias("films"),
+        F.sum("BoxOffice").cast("bigint").alias("total_box_office"),
+        F.max("BoxOffice").cast("bigint").alias("max_box_office"))
+
+
 def rating_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean and vote-weighted rating per spoken language over the ratings fact."""
     fact = star_rows(trusted_details(spark, tables_dir), "ratings")

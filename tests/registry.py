@@ -13,6 +13,8 @@ JOBS = {
     "top_box_office_films": marts.top_box_office_films,
     "director_box_office_totals": marts.director_box_office_totals,
     "rating_by_language": marts.rating_by_language,
+    "director_rating_totals": marts.director_rating_totals,
+    "box_office_by_year": marts.box_office_by_year,
     "describe_complete_fact": marts.describe_complete_fact,
     "box_office_fact_int32": marts.box_office_fact_int32,
     "resolve_listing_ids": listings.resolve_listing_ids,
