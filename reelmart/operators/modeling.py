@@ -32,13 +32,18 @@ def attach_surrogate_key(fact: DataFrame, dim: DataFrame, natural_key: str, id_n
 
 
 def build_star(df: DataFrame, required: Sequence[str], natural_key: str, id_name: str,
-               fact_columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+               fact_columns: Sequence[str], pin: bool = False) -> tuple[DataFrame, DataFrame]:
     """Fact and dimension over the rows complete in ``required``.
 
     Returns ``(fact, dimension)``; the fact keeps every kept row (repeats too)
     with ``natural_key`` swapped for ``id_name`` and columns ``fact_columns``.
+    Both are derived from the kept rows; ``pin`` checkpoints those rows first,
+    so an expensive input (parsing raw batches, say) is computed once, not once
+    for the dimension and again for the fact.
     """
-    kept = require_non_null(df, required)
+    kept = require_non_null(df, required).select(*fact_columns, natural_key)
+    if pin:
+        kept = kept.checkpoint(eager=True)
     dim = build_dimension(kept, natural_key, id_name)
     fact = attach_surrogate_key(kept.select(*fact_columns, natural_key), dim, natural_key, id_name)
     return fact.select(*fact_columns, id_name), dim

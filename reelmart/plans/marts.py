@@ -19,10 +19,11 @@ from reelmart.plans.details import trusted_details, trusted_details_int32
 from reelmart.plans.schemas import LIST_SEPARATOR, STAR_ID, STAR_KEY, STARS
 
 
-def star_frames(trusted: DataFrame, star: str) -> tuple[DataFrame, DataFrame]:
-    """``(fact, dimension)`` of the named star over a trusted-details frame."""
+def star_frames(trusted: DataFrame, star: str, pin: bool = True) -> tuple[DataFrame, DataFrame]:
+    """``(fact, dimension)`` of the named star over a trusted-details frame
+    (computed from raw batches, so its kept rows are pinned by default)."""
     spec = STARS[star]
-    return build_star(trusted, spec["required"], STAR_KEY, STAR_ID, spec["fact"])
+    return build_star(trusted, spec["required"], STAR_KEY, STAR_ID, spec["fact"], pin=pin)
 
 
 def star_rows(trusted: DataFrame, star: str) -> DataFrame:

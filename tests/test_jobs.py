@@ -124,3 +124,11 @@ def test_resumable_collection_writes_batch_files_per_slice(spark, odd, scratch):
     assert total == result.count()
     per_slice = {r["slice"] for r in files.select("slice").distinct().collect()}
     assert per_slice == {r["slice"] for r in spark.read.parquet(os.path.join(root, "records")).select("slice").distinct().collect()}
+
+
+def test_command_line_lists_every_job(capsys):
+    from reelmart.__main__ import main
+    from registry import JOBS
+    assert main(["list"]) == 0
+    listed = set(capsys.readouterr().out.split())
+    assert listed == set(JOBS)
