@@ -21,19 +21,18 @@ from reelmart.functions.text import ColumnOrName, _col
 _RECORD_BITS = 33
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def sort_and_pin(df: DataFrame, order_by: Sequence[ColumnOrName], partitions: int | None = None) -> DataFrame:
     """Range-partition and sort ``df`` on ``order_by`` and checkpoint the result
     (to ``spark.checkpoint.dir``), so later reads see the same partitions in the
-    same order."""
+    same order.
+
+    Without ``partitions`` the shuffle uses the session's partition count and
+    adaptive execution may merge neighbouring ranges to its target size, which
+    keeps the global order.
+    """
     keys = [_col(c) for c in order_by]
-    n = _partitions(df, partitions)
-    return df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
+    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    return ranged.sortWithinPartitions(*keys).checkpoint(eager=True)
 
 
 def with_positions(df: DataFrame, order_by: Sequence[ColumnOrName], name: str = "position",
