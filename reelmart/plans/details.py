@@ -21,13 +21,6 @@ from reelmart.sinks.parquet import write_n_files
 from reelmart.sources.json_batches import explode_json_arrays
 from reelmart.sources.tables import read_table
 
-TRUSTED_DETAIL_TYPES = {
-    "Title": "string", "Year": "int", "Runtime": "int", "Director": "string", "Country": "string",
-    "BoxOffice": "bigint", "imdbRating": "float", "imdbVotes": "int", "imdbID": "int",
-    "Language": "string",
-}
-
-
 def detail_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "detail_batches")
 
@@ -152,3 +145,20 @@ def publish_trusted_details_narrow(spark: SparkSession, tables_dir: str, output_
     narrow = trusted_details_narrow(spark, tables_dir)
     write_n_files(narrow, output_path, files)
     return spark.read.parquet(output_path).count()
+
+
+def publish_batch_file_quarantine(spark: SparkSession, tables_dir: str, readable_path: str,
+                                  quarantine_path: str) -> dict:
+    """Copy batch files aside by readability: files whose content is a JSON
+    array go to ``readable_path``, the others (with ``reason`` and ``chars``)
+    to ``quarantine_path``; both keep ``file_path``, ``landed_at`` and
+    ``content`` unchanged. Returns the number of files in each."""
+    batches = detail_batches(spark, tables_dir)
+    report = batch_file_report_frame(batches).select("file_path", "reason", "chars")
+    marked = batches.join(report, "file_path", "left")
+    (marked.where(F.col("reason").isNull()).select("file_path", "landed_at", "content")
+     .write.mode("overwrite").parquet(readable_path))
+    (marked.where(F.col("reason").isNotNull()).select("file_path", "landed_at", "content", "reason", "chars")
+     .write.mode("overwrite").parquet(quarantine_path))
+    return {"readable": spark.read.parquet(readable_path).count(),
+            "quarantined": spark.read.parquet(quarantine_path).count()}

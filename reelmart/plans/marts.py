@@ -126,6 +126,22 @@ def language_bridge_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_bridge(trusted_details(spark, tables_dir), ["imdbID", "Title"], "Language", LIST_SEPARATOR)
 
 
+def publish_bridges(spark: SparkSession, tables_dir: str, root: str) -> dict[str, int]:
+    """Replace the four published bridge tables under ``root`` (country and
+    language, by title and by title id) from one pinned trusted snapshot;
+    returns their row counts."""
+    import posixpath
+    from reelmart.sinks.parquet import write_parquet
+    trusted = trusted_details(spark, tables_dir).checkpoint(eager=True)
+    counts = {}
+    for column, name in (("Country", "country_bridge"), ("Language", "language_bridge")):
+        for keys, suffix in ((["Title"], ""), (["imdbID", "Title"], "_by_id")):
+            path = posixpath.join(root, name + suffix)
+            write_parquet(build_bridge(trusted, keys, column, LIST_SEPARATOR), path)
+            counts[name + suffix] = spark.read.parquet(path).count()
+    return counts
+
+
 # ---------------------------------------------------------------- reports
 
 def _elements(df: DataFrame, column: str, alias: str) -> DataFrame:

@@ -132,3 +132,35 @@ def test_command_line_lists_every_job(capsys):
     assert main(["list"]) == 0
     listed = set(capsys.readouterr().out.split())
     assert listed == set(JOBS)
+
+
+def test_written_file_counts(spark, sf001, scratch):
+    from reelmart.plans.credits import publish_trusted_credits
+    from reelmart.plans.details import publish_trusted_details_narrow, trusted_details_narrow
+    narrow = os.path.join(scratch, "narrow")
+    assert publish_trusted_details_narrow(spark, sf001, narrow) == trusted_details_narrow(spark, sf001).count()
+    assert len(parquet_files(narrow)) == 4
+    credits_path = os.path.join(scratch, "credits")
+    n = publish_trusted_credits(spark, sf001, credits_path)
+    assert len(parquet_files(credits_path)) == 1 and n == trusted_credits(spark, sf001).count()
+    assert publish_trusted_credits(spark, sf001, credits_path) == n
+
+
+def test_quarantines_set_files_and_answers_apart(spark, odd, scratch):
+    from reelmart.plans.details import batch_file_quarantine, publish_batch_file_quarantine
+    from reelmart.plans.responses import publish_response_quarantine, response_quarantine
+    files = publish_batch_file_quarantine(spark, odd, os.path.join(scratch, "ok"), os.path.join(scratch, "bad"))
+    assert files["quarantined"] == batch_file_quarantine(spark, odd).count()
+    total = spark.read.parquet(os.path.join(odd, "detail_batches.parquet")).count()
+    assert files["readable"] + files["quarantined"] == total
+    answers = publish_response_quarantine(spark, odd, os.path.join(scratch, "valid"), os.path.join(scratch, "q"))
+    assert answers["quarantined"] == response_quarantine(spark, odd).count()
+    assert answers["valid"] + answers["quarantined"] == spark.read.parquet(
+        os.path.join(odd, "detail_responses.parquet")).count()
+
+
+def test_bridges_are_replaced(spark, odd, scratch):
+    from reelmart.plans.marts import country_bridge, publish_bridges
+    first = publish_bridges(spark, odd, scratch)
+    again = publish_bridges(spark, odd, scratch)
+    assert first == again and first["country_bridge"] == country_bridge(spark, odd).count()
