@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.text import strip_whitespace
+from reelmart.operators.enrichment import lookup_by_keys
 from reelmart.operators.ordering import batch_number, slice_positions, with_positions
 from reelmart.plans.schemas import COLLECTION_SLICE, DEFAULT_SLICE, DETAIL_FIELDS, MAX_BATCH_RECORDS
 from reelmart.sinks import versioned
@@ -45,8 +46,9 @@ def found_records_frame(entries: DataFrame, latest: DataFrame) -> DataFrame:
     records. The join is on the key; adaptive execution splits the partition
     of a key that is listed very often.
     """
-    answers = latest.select(F.col("request_key").alias("key"), *DETAIL_FIELDS)
-    return entries.where(F.col("key") != "").join(answers, "key", "inner").select("position", *DETAIL_FIELDS)
+    answers = latest.select("request_key", *DETAIL_FIELDS)
+    listed = entries.where(F.col("key") != "")
+    return lookup_by_keys(listed, answers, "key", "request_key").select("position", *DETAIL_FIELDS)
 
 
 def number_records(records: DataFrame, offset: int = 0) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.json import array_elements, is_json_object, parse_json_text
 from reelmart.functions.text import year_prefix
-from reelmart.operators.enrichment import enrich_optional, latest_per_key
+from reelmart.operators.enrichment import enrich_optional, latest_per_key, resolve_ids
 from reelmart.plans.schemas import (
     LISTING_GENRES, LISTING_PAGE_CAP, LOCAL_LISTING_GENRES, LOCAL_LISTING_PAGE_CAP,
 )
@@ -78,7 +78,7 @@ def resolved_rows_frame(pages: DataFrame, crosswalk: DataFrame, cap: int | None
                         genres: list[int] | None = None) -> DataFrame:
     """Listed rows with the title id their listing id resolves to (or null)."""
     rows = listing_rows_frame(pages, cap, genres)
-    return rows.join(crosswalk_frame(crosswalk), "tmdb_id", "left")
+    return resolve_ids(rows, crosswalk_frame(crosswalk), "tmdb_id", "imdb_id")
 
 
 def listing_records_frame(pages: DataFrame, crosswalk: DataFrame, responses: DataFrame,

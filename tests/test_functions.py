@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from reelmart.functions.numbers import digits_to_integer, lenient_integer, plain_decimal, plain_integer, to_float32
@@ -15,6 +17,14 @@ from reelmart.plans.credits import typed_credits_frame
 from reelmart.plans.details import batch_file_report_frame, clean_details_frame, explode_batches_frame
 
 
+@pytest.fixture(autouse=True, params=["ansi", "legacy"])
+def ansi_mode(request, spark):
+    """Every edge case runs with ANSI mode on and off."""
+    spark.conf.set("spark.sql.ansi.enabled", "true" if request.param == "ansi" else "false")
+    yield request.param
+    spark.conf.unset("spark.sql.ansi.enabled")
+
+
 def one_column(spark, values, dtype="string"):
     return spark.createDataFrame([(v,) for v in values], f"v {dtype}")
 
@@ -153,3 +163,16 @@ def test_credit_lines_bind_by_position(spark):
     assert rows["tt2"].anoLancamento == 2002 and rows["tt2"].genero is None
     assert rows["tt3"].notaMedia is None and rows["tt3"].numeroVotos is None
     assert rows["tt3"].titulosMaisConhecidos == "tt1"
+
+
+def test_optional_enrichment_never_borrows_values(spark):
+    from reelmart.operators.enrichment import enrich_optional, lookup_by_keys
+    # Listed films made up for the test: empty and null ids before and after a matched one.
+    rows = [("a", ""), ("b", "tt1"), ("c", None), ("d", ""), ("e", "tt9")]
+    listed = spark.createDataFrame(rows, "title string, imdb_id string")
+    answers = spark.createDataFrame([("tt1", "Dir One")], "request_key string, director string")
+    got = {r.title: r.director for r in enrich_optional(listed, answers, "imdb_id", "request_key",
+                                                         ["director"]).collect()}
+    assert got == {"a": None, "b": "Dir One", "c": None, "d": None, "e": None}
+    keys = spark.createDataFrame([("tt1",), ("tt1",), ("tt9",)], "key string")
+    assert lookup_by_keys(keys, answers, "key", "request_key").count() == 2
