@@ -43,3 +43,34 @@ def test_bridges_need_no_shuffle(spark, sf001):
     bridge = plan_text(JOBS["country_bridge"](spark, sf001))
     trusted = plan_text(JOBS["trusted_details"](spark, sf001))
     assert bridge.count("Exchange") == trusted.count("Exchange")
+
+
+def test_hot_key_join_is_split(spark):
+    from pyspark.sql import functions as F
+    from reelmart.plans.keys import found_records_frame
+    from reelmart.plans.schemas import DETAIL_FIELDS
+    # Key entries made up for the test: one key holds a third of the lines.
+    entries = spark.range(0, 60000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("tt0999999")).otherwise(F.format_string("tt%07d", F.col("id"))).alias("key"),
+        F.col("id").alias("position"))
+    answers = spark.range(0, 60000).select(
+        F.format_string("tt%07d", F.col("id")).alias("request_key"),
+        *[F.lit("x").alias(c) for c in DETAIL_FIELDS]).unionByName(
+        spark.createDataFrame([("tt0999999",) + ("hot",) * len(DETAIL_FIELDS)],
+                              "request_key string, " + ", ".join(f"{c} string" for c in DETAIL_FIELDS)))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+                "spark.sql.shuffle.partitions": "16"}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        joined = found_records_frame(entries.where(F.col("position") % 3 != 1), answers)
+        assert len(joined.collect()) == 40000
+        final = joined._jdf.queryExecution().executedPlan().toString()
+        assert "isSkewJoin=true" in final or "skew=true" in final
+    finally:
+        for k in settings:
+            spark.conf.unset(k)
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
