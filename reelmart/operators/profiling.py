@@ -68,36 +68,37 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
     values sorted ascending, quantile ``p`` interpolates between the values at
     0-based ranks ``floor(p*(n-1))`` and ``ceil(p*(n-1))``.
 
-    Returns ``(column_name, p, q)`` for every column with at least one value.
+    Values are counted per (column, value), given cumulative ranks in
+    (column, value) order and pinned; one pass gives each column's first rank
+    and size, and one broadcast join with the few wanted ranks picks the rows
+    that cover them. Returns ``(column_name, p, q)`` for every column with at
+    least one value.
     """
     spark = df.sparkSession
     values = _long_values(df, columns)
     counted = values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("w"))
-    ranked = with_cumulative(counted, ["column_name", "value"], "w", "start")
-    # Rank within the column: subtract where the column's run begins (one row per column).
+    ranked = with_cumulative(counted, ["column_name", "value"], "w", "start").checkpoint(eager=True)
+    # One row per column: where its run of ranks begins and how many values it has.
     firsts = ranked.groupBy("column_name").agg(F.min("start").alias("first"), F.sum("w").alias("n"))
-    ranked = ranked.join(F.broadcast(firsts), "column_name").select(
-        "column_name", "value", "w", (F.col("start") - F.col("first")).alias("start"), "n")
     probs_df = spark.createDataFrame([(float(p),) for p in probs], "p double")
     targets = (firsts.crossJoin(F.broadcast(probs_df))
                .withColumn("pos", F.col("p") * (F.col("n") - 1))
                .withColumn("lo", F.floor("pos").cast("bigint"))
-               .withColumn("hi", F.ceil("pos").cast("bigint"))
-               .select("column_name", "p", "pos", "lo", "hi"))
-
-    def value_at(rank_col: str, alias: str) -> DataFrame:
-        t = targets.alias("t")
-        r = ranked.alias("r")
-        cond = ((F.col("r.column_name") == F.col("t.column_name"))
-                & (F.col("r.start") <= F.col(f"t.{rank_col}"))
-                & (F.col(f"t.{rank_col}") < F.col("r.start") + F.col("r.w")))
-        return r.join(F.broadcast(t), cond).select(
-            F.col("t.column_name").alias("column_name"), F.col("t.p").alias("p"),
-            F.col("t.pos").alias("pos"), F.col("t.lo").alias("lo"), F.col("r.value").alias(alias))
-
-    lo = value_at("lo", "v_lo")
-    hi = value_at("hi", "v_hi").select("column_name", "p", "v_hi")
-    return lo.join(hi, ["column_name", "p"]).select(
+               .withColumn("g_lo", F.col("first") + F.col("lo"))
+               .withColumn("g_hi", F.col("first") + F.ceil("pos").cast("bigint"))
+               .select("column_name", "p", "pos", "lo", "g_lo", "g_hi"))
+    t, r = targets.alias("t"), ranked.alias("r")
+
+    def covers(rank: str):
+        return (F.col("r.start") <= F.col(rank)) & (F.col(rank) < F.col("r.start") + F.col("r.w"))
+
+    cond = ((F.col("r.column_name") == F.col("t.column_name")) & (covers("t.g_lo") | covers("t.g_hi")))
+    picked = r.join(F.broadcast(t), cond).groupBy(
+        F.col("t.column_name").alias("column_name"), F.col("t.p").alias("p"),
+        F.col("t.pos").alias("pos"), F.col("t.lo").alias("lo")).agg(
+        F.max(F.when(covers("t.g_lo"), F.col("r.value"))).alias("v_lo"),
+        F.max(F.when(covers("t.g_hi"), F.col("r.value"))).alias("v_hi"))
+    return picked.select(
         "column_name", "p",
         (F.col("v_lo") + (F.col("pos") - F.col("lo")) * (F.col("v_hi") - F.col("v_lo"))).alias("q"))
 
