@@ -22,8 +22,15 @@ from reelmart.sinks import versioned
 from reelmart.sources.tables import table_path
 
 
-def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Read a landed table as a file stream (schema taken from the landed files)."""
+# Upper bound on files per micro-batch, so catching up with a large backlog runs
+# as several bounded batches rather than one batch over everything.
+MAX_FILES_PER_TRIGGER = 1000
+
+
+def stream_table(spark: SparkSession, tables_dir: str, name: str,
+                 max_files: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
+    """Read a landed table as a file stream (schema taken from the landed files),
+    at most ``max_files`` new files per micro-batch."""
     path = table_path(tables_dir, name)
     reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files:
