@@ -164,3 +164,25 @@ def test_bridges_are_replaced(spark, odd, scratch):
     first = publish_bridges(spark, odd, scratch)
     again = publish_bridges(spark, odd, scratch)
     assert first == again and first["country_bridge"] == country_bridge(spark, odd).count()
+
+
+def test_publish_complete_star_and_inspect_it(spark, odd, scratch):
+    from reelmart.plans.marts import complete_fact, publish_star
+    from reelmart.plans.profiles import profile_parquet
+    paths = publish_star(spark, trusted_details(spark, odd), "complete", scratch)
+    fact, dim = spark.read.parquet(paths["fact"]), spark.read.parquet(paths["dimension"])
+    assert fact.count() == complete_fact(spark, odd).count()
+    assert fact.join(dim, "DirectorId", "left_anti").count() == 0
+    inspected = profile_parquet(spark, paths["fact"], preview_rows=5)
+    info = {r.column_name: r for r in inspected["column_info"].collect()}
+    assert info["DirectorId"].data_type == "bigint" and info["Title"].rows == fact.count()
+    assert inspected["preview"].count() == 5
+    assert {r.column_name for r in inspected["numeric_profile"].collect()} >= {"Year", "BoxOffice", "DirectorId"}
+
+
+def test_command_line_runs_a_job(spark, odd, scratch):
+    from reelmart.__main__ import main
+    out = os.path.join(scratch, "out")
+    assert main(["run", "box_office_by_country", "--tables", odd, "--output", out, "--local", scratch]) == 0
+    from reelmart.plans.marts import box_office_by_country
+    assert spark.read.parquet(out).count() == box_office_by_country(spark, odd).count()
