@@ -11,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelmart.functions.text import split_list
 from reelmart.operators.cleaning import require_non_null
-from reelmart.operators.modeling import build_bridge, build_dimension, build_star
+from reelmart.operators.modeling import build_bridge, build_dimension, build_star, distinct_elements
 from reelmart.operators.profiling import describe_columns
 from reelmart.plans.details import trusted_details, trusted_details_int32
 from reelmart.plans.schemas import LIST_SEPARATOR, STAR_ID, STAR_KEY, STARS
@@ -146,7 +145,7 @@ def publish_bridges(spark: SparkSession, tables_dir: str, root: str) -> dict[str
 
 def _elements(df: DataFrame, column: str, alias: str) -> DataFrame:
     """Each row once per distinct element of its packed list."""
-    return df.withColumn(alias, F.explode(F.array_distinct(split_list(column, LIST_SEPARATOR))))
+    return distinct_elements(df, column, LIST_SEPARATOR, alias)
 
 
 def box_office_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
