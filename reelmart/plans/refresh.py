@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import posixpath
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -76,63 +77,92 @@ def _write_counted(df: DataFrame, path: str, files: int | None = None) -> int:
     return int(observation.get["rows"])
 
 
+STAGE_ORDER = ["trusted_credits", "trusted_details", "box_office", "ratings", "country_bridge",
+               "language_bridge"]
+
+
+def _run_together(tasks: list, parallel: bool) -> list:
+    """Run independent stages, concurrently when ``parallel``: Spark schedules
+    their jobs side by side, so a stage that ends in one task (a single-file
+    write) does not leave the rest of the cluster idle. Errors propagate."""
+    if not parallel or len(tasks) < 2:
+        return [task() for task in tasks]
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = [pool.submit(task) for task in tasks]
+        return [f.result() for f in futures]
+
+
 def run_refresh(spark: SparkSession, tables_dir: str, output_root: str,
-                stop_after: str | None = None) -> dict[str, int]:
+                stop_after: str | None = None, parallel: bool = True) -> dict[str, int]:
     """Run (or resume) the refresh; returns rows per published table.
 
-    ``stop_after`` names a stage after which the run stops, to exercise restarts.
+    Trusted credits and trusted details are built together, then, only once both
+    are written, the two stars (each dimension before its fact) and the two
+    bridges together. ``stop_after`` names the last stage of
+    :data:`STAGE_ORDER` to run, to exercise restarts.
     """
     stages = _Stages(spark, output_root, input_fingerprint(spark, tables_dir))
+    wanted = STAGE_ORDER[: STAGE_ORDER.index(stop_after) + 1] if stop_after else STAGE_ORDER
     counts: dict[str, int] = {}
 
-    # Trusted tables first.
-    m = stages.done("trusted_credits", "raw")
-    if m is None:
-        rows = _write_counted(trusted_credits_frame(credit_lines(spark, tables_dir)),
-                              stages.path("trusted_credits"), files=1)
-        m = stages.record("trusted_credits", uuid.uuid4().hex, "raw", rows)
-    counts["trusted_credits"] = m["rows"]
-    if stop_after == "trusted_credits":
-        return counts
+    def trusted_credits_stage() -> dict:
+        m = stages.done("trusted_credits", "raw")
+        if m is None:
+            rows = _write_counted(trusted_credits_frame(credit_lines(spark, tables_dir)),
+                                  stages.path("trusted_credits"), files=1)
+            m = stages.record("trusted_credits", uuid.uuid4().hex, "raw", rows)
+        return {"trusted_credits": m["rows"]}
+
+    def trusted_details_stage() -> dict:
+        m = stages.done("trusted_details", "raw")
+        if m is None:
+            trusted_frame = clean_details_frame(explode_batches_frame(detail_batches(spark, tables_dir)))
+            rows = _write_counted(trusted_frame, stages.path("trusted_details"), files=1)
+            m = stages.record("trusted_details", uuid.uuid4().hex, "raw", rows)
+        return {"trusted_details": m["rows"]}
 
-    m = stages.done("trusted_details", "raw")
-    if m is None:
-        trusted_frame = clean_details_frame(explode_batches_frame(detail_batches(spark, tables_dir)))
-        rows = _write_counted(trusted_frame, stages.path("trusted_details"), files=1)
-        m = stages.record("trusted_details", uuid.uuid4().hex, "raw", rows)
-    counts["trusted_details"] = m["rows"]
-    snapshot = m["generation"]
-    if stop_after == "trusted_details":
+    # Trusted tables first.
+    trusted_tasks = [t for name, t in (("trusted_credits", trusted_credits_stage),
+                                       ("trusted_details", trusted_details_stage)) if name in wanted]
+    for result in _run_together(trusted_tasks, parallel):
+        counts.update(result)
+    if "trusted_details" not in wanted:
         return counts
+    snapshot = stages.marker("trusted_details")["generation"]
     trusted = spark.read.parquet(stages.path("trusted_details"))
 
-    # Stars: dimension published first, the fact joined to the published dimension.
-    for star in ("box_office", "ratings"):
-        spec = STARS[star]
-        fact_name, dim_name = f"{star}_fact", f"{star}_director_dim"
-        m = stages.done(star, snapshot)
-        if m is None:
-            kept = require_non_null(trusted, spec["required"])
-            dim_path, fact_path = stages.path(dim_name), stages.path(fact_name)
-            dim_rows = _write_counted(build_dimension(kept, STAR_KEY, STAR_ID), dim_path)
-            published_dim = spark.read.parquet(dim_path)
-            fact = attach_surrogate_key(kept.select(*spec["fact"], STAR_KEY), published_dim, STAR_KEY, STAR_ID)
-            fact_rows = _write_counted(fact.select(*spec["fact"], STAR_ID), fact_path)
-            stages.record(dim_name, snapshot, snapshot, dim_rows)
-            m = stages.record(star, snapshot, snapshot, fact_rows)
-        counts[fact_name] = m["rows"]
-        counts[dim_name] = stages.marker(dim_name)["rows"]
-        if stop_after == star:
-            return counts
-
-    for name, column in (("country_bridge", "Country"), ("language_bridge", "Language")):
-        m = stages.done(name, snapshot)
-        if m is None:
-            rows = _write_counted(build_bridge(trusted, ["Title"], column, LIST_SEPARATOR), stages.path(name))
-            m = stages.record(name, snapshot, snapshot, rows)
-        counts[name] = m["rows"]
-        if stop_after == name:
-            return counts
+    def star_stage(star: str):
+        def run() -> dict:
+            # Dimension published first, the fact joined to the published dimension.
+            spec = STARS[star]
+            fact_name, dim_name = f"{star}_fact", f"{star}_director_dim"
+            m = stages.done(star, snapshot)
+            if m is None:
+                kept = require_non_null(trusted, spec["required"])
+                dim_path, fact_path = stages.path(dim_name), stages.path(fact_name)
+                dim_rows = _write_counted(build_dimension(kept, STAR_KEY, STAR_ID), dim_path)
+                published_dim = spark.read.parquet(dim_path)
+                fact = attach_surrogate_key(kept.select(*spec["fact"], STAR_KEY), published_dim, STAR_KEY, STAR_ID)
+                fact_rows = _write_counted(fact.select(*spec["fact"], STAR_ID), fact_path)
+                stages.record(dim_name, snapshot, snapshot, dim_rows)
+                m = stages.record(star, snapshot, snapshot, fact_rows)
+            return {fact_name: m["rows"], dim_name: stages.marker(dim_name)["rows"]}
+        return run
+
+    def bridge_stage(name: str, column: str):
+        def run() -> dict:
+            m = stages.done(name, snapshot)
+            if m is None:
+                rows = _write_counted(build_bridge(trusted, ["Title"], column, LIST_SEPARATOR), stages.path(name))
+                m = stages.record(name, snapshot, snapshot, rows)
+            return {name: m["rows"]}
+        return run
+
+    refined = {"box_office": star_stage("box_office"), "ratings": star_stage("ratings"),
+               "country_bridge": bridge_stage("country_bridge", "Country"),
+               "language_bridge": bridge_stage("language_bridge", "Language")}
+    for result in _run_together([task for name, task in refined.items() if name in wanted], parallel):
+        counts.update(result)
     return counts
 
 
