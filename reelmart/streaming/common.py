@@ -58,10 +58,18 @@ def stream_root(spark: SparkSession, job: str, tables_dir: str, names: Sequence[
 
 def run_until_caught_up(writer, checkpoint: str) -> None:
     """Start a streaming write that processes all available input, then wait."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    run_all_until_caught_up([(writer, checkpoint)])
+
+
+def run_all_until_caught_up(writers: Sequence[tuple]) -> None:
+    """Start several independent streaming writes (``(writer, checkpoint)``
+    pairs) together, each processing all available input, and wait for all."""
+    queries = [w.option("checkpointLocation", c).trigger(availableNow=True).start() for w, c in writers]
+    for query in queries:
+        query.awaitTermination()
+    for query in queries:
+        if query.exception() is not None:
+            raise query.exception()
 
 
 def batch_folder(root: str, batch_id: int) -> str:

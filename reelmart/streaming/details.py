@@ -11,7 +11,7 @@ from reelmart.operators.cleaning import coerce_columns, nullify_sentinels
 from reelmart.plans.details import batch_file_report_frame, explode_batches_frame
 from reelmart.plans.schemas import DETAIL_FIELDS, DETAIL_SENTINEL, detail_typing
 from reelmart.streaming.common import (
-    append_new_distinct, read_batches, run_until_caught_up, stream_root, stream_table,
+    append_new_distinct, read_batches, run_all_until_caught_up, stream_root, stream_table,
 )
 
 TRUSTED_SCHEMA = ("Title string, Year int, Runtime int, Director string, Country string, BoxOffice bigint, "
@@ -26,7 +26,8 @@ def stream_trusted_details(spark: SparkSession, tables_dir: str, output_root: st
     appends only rows, equal in all ten cleaned columns with nulls equal, that
     earlier batches did not output (a folder per batch id, so a replay rewrites
     its own folder). The other sets unreadable files aside through Spark's
-    exactly-once file sink. Each has its own checkpoint. Returns the trusted rows.
+    exactly-once file sink. Each has its own checkpoint and both run together.
+    Returns the trusted rows.
     """
     root = stream_root(spark, "trusted_details", tables_dir, ["detail_batches"], output_root)
     batches = stream_table(spark, tables_dir, "detail_batches")
@@ -39,12 +40,13 @@ def stream_trusted_details(spark: SparkSession, tables_dir: str, output_root: st
     def append(batch: DataFrame, batch_id: int) -> None:
         append_new_distinct(spark, batch, sink, batch_id, DETAIL_FIELDS, TRUSTED_SCHEMA)
 
-    run_until_caught_up(cleaned.writeStream.foreachBatch(append), posixpath.join(root, "_checkpoint"))
-
     bad = (batch_file_report_frame(batches).where(F.col("reason").isNotNull())
            .select("file_path", "landed_at", "reason", "chars"))
     quarantine = posixpath.join(root, "quarantine")
-    run_until_caught_up(bad.writeStream.format("parquet").option("path", quarantine).outputMode("append"),
-                        posixpath.join(root, "_checkpoint_quarantine"))
+    run_all_until_caught_up([
+        (cleaned.writeStream.foreachBatch(append), posixpath.join(root, "_checkpoint")),
+        (bad.writeStream.format("parquet").option("path", quarantine).outputMode("append"),
+         posixpath.join(root, "_checkpoint_quarantine")),
+    ])
     return read_batches(spark, sink, TRUSTED_SCHEMA).select(*DETAIL_FIELDS)
 

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmart.operators.enrichment import VALID, latest_per_key, response_outcome
 from reelmart.plans.listings import RECORD_COLUMNS, listing_records_frame
 from reelmart.plans.schemas import LISTING_GENRES, LISTING_PAGE_CAP
-from reelmart.streaming.common import merge_latest, read_latest, run_until_caught_up, stream_root, stream_table
+from reelmart.streaming.common import (
+    merge_latest, read_latest, run_all_until_caught_up, stream_root, stream_table,
+)
 
 # Each stream keeps only the newest row per key; late rows older than what is
 # held change nothing.
@@ -35,6 +37,7 @@ def stream_listing_enrichment(spark: SparkSession, tables_dir: str, output_root:
     per request key as the newest *valid* answer, since invalid answers never win.
     """
     root = stream_root(spark, "listing_enrichment", tables_dir, list(_STATE), output_root)
+    writers = []
     for name, (keys, order, _schema) in _STATE.items():
         table = posixpath.join(root, name)
         source = stream_table(spark, tables_dir, name)
@@ -44,7 +47,9 @@ def stream_listing_enrichment(spark: SparkSession, tables_dir: str, output_root:
         def fold(batch: DataFrame, batch_id: int, table=table, keys=keys, order=order) -> None:
             merge_latest(spark, latest_per_key(batch, keys, order), table, batch_id, keys, order)
 
-        run_until_caught_up(source.writeStream.foreachBatch(fold), posixpath.join(root, f"_checkpoint_{name}"))
+        writers.append((source.writeStream.foreachBatch(fold), posixpath.join(root, f"_checkpoint_{name}")))
+    # The three inputs are independent until the final join, so they catch up together.
+    run_all_until_caught_up(writers)
 
     current = {name: read_latest(spark, posixpath.join(root, name), schema)
                for name, (_k, _o, schema) in _STATE.items()}
