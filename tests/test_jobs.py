@@ -186,3 +186,16 @@ def test_command_line_runs_a_job(spark, odd, scratch):
     assert main(["run", "box_office_by_country", "--tables", odd, "--output", out, "--local", scratch]) == 0
     from reelmart.plans.marts import box_office_by_country
     assert spark.read.parquet(out).count() == box_office_by_country(spark, odd).count()
+
+
+def test_response_landing_is_idempotent_by_fetch_date(spark, odd, scratch):
+    path = landing.run_land_detail_responses(spark, odd, scratch)
+    first = spark.read.parquet(path)
+    n = first.count()
+    assert n == spark.read.parquet(os.path.join(odd, "detail_responses.parquet")).count()
+    landing.run_land_detail_responses(spark, odd, scratch)
+    again = spark.read.parquet(path)
+    assert again.count() == n and again.select("response_id").distinct().count() == n
+    dates = {r[0] for r in again.select("fetch_date").distinct().collect()}
+    late = again.where(F.col("fetch_date") != F.to_date("fetched_at")).count()
+    assert late == 0 and len(dates) > 1
