@@ -199,3 +199,22 @@ def test_response_landing_is_idempotent_by_fetch_date(spark, odd, scratch):
     dates = {r[0] for r in again.select("fetch_date").distinct().collect()}
     late = again.where(F.col("fetch_date") != F.to_date("fetched_at")).count()
     assert late == 0 and len(dates) > 1
+
+
+def test_stream_picks_up_a_later_file(spark, odd, scratch):
+    # Land the credits lines as a folder table in two parts, the second later.
+    tables = os.path.join(scratch, "landed")
+    table = os.path.join(tables, "credit_lines.parquet")
+    lines = spark.read.parquet(os.path.join(odd, "credit_lines.parquet"))
+    first = lines.where("line_no <= 8000")
+    second = lines.where("line_no > 8000 OR line_no = 1")
+    first.coalesce(1).write.mode("overwrite").parquet(table)
+    root = os.path.join(scratch, "stream")
+    early = s_credits.stream_trusted_credits(spark, tables, root)
+    early_rows = early.count()
+    second.coalesce(1).write.mode("append").parquet(table)
+    late = s_credits.stream_trusted_credits(spark, tables, root)
+    expected = trusted_credits(spark, tables)
+    assert late.count() > early_rows
+    assert late.count() == expected.count()
+    assert late.exceptAll(expected).count() == 0 and expected.exceptAll(late).count() == 0
