@@ -64,12 +64,26 @@ def sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return pick(values[:len(values) - width + w], values[width - w:]) if width > w else values
 
 
+def fingerprints(units: np.ndarray, window: int, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """64 and 32 independent bits of the windows that begin at ``start``."""
+    high = window_hash(units, window, _BASE)[start]
+    low = mixed(window_hash(mixed(units ^ _OTHER), window, _OTHER)[start])
+    return high, (low >> np.uint64(32)).astype(np.uint32)
+
+
+def spread(first: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """``length`` numbers from each ``first`` on, one after the other."""
+    return np.arange(length.sum()) + np.repeat(first - np.cumsum(length) + length, length)
+
+
 @dataclass(frozen=True)
 class Windows:
     """What to look for: windows of ``window`` units that occur anywhere else, or, with
     ``earlier_only``, that also occur in a document with a smaller id."""
 
+    #: 64-bit values of a text's units. With ``by_byte`` every byte is a unit.
     units: Callable[[bytes], np.ndarray]
+    by_byte: bool
     window: int
     gram: int
     earlier_only: bool
@@ -80,6 +94,7 @@ class Batch:
     """Units of several documents in one array, and the anchor hash of every window."""
 
     def __init__(self, rule: Windows, texts: list[bytes]) -> None:
+        self.raw = np.frombuffer(b"".join(texts), np.uint8) if rule.by_byte else None
         parts = [rule.units(t) for t in texts]
         sizes = np.array([len(p) for p in parts], np.int64)
         self.first = np.cumsum(sizes) - sizes
@@ -87,11 +102,11 @@ class Batch:
         self.doc = np.repeat(np.arange(len(parts), dtype=np.int32), sizes)
         self.enough = len(self.units) >= rule.window
         if self.enough:
-            spread = rule.window - rule.gram
+            reach = rule.window - rule.gram + 1
             self.grams = np.maximum(mixed(window_hash(self.units, rule.gram, _BASE)), np.uint64(1))
             inside = self.doc[:len(self.doc) - rule.window + 1] == self.doc[rule.window - 1:]
             # Windows that reach into the next document have no anchor.
-            self.anchor = np.where(inside, sliding(self.grams, spread + 1, np.minimum), np.uint64(0))
+            self.anchor = np.where(inside, sliding(self.grams, reach, np.minimum), np.uint64(0))
 
     def anchors(self, rule: Windows) -> np.ndarray:
         """Positions that are the anchor of some window, ties included."""
@@ -106,21 +121,27 @@ def runs(doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.append(0, cut + 1), np.append(cut, len(start) - 1)
 
 
-def _dealt(slices: int, of: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+def _dealt(slices: int, own: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Entries of each slice, in their order."""
-    own = (of % np.uint64(slices)).astype(np.int32)
+    own = own.astype(np.int32)
     order = np.argsort(own, kind="stable")
     ends = np.cumsum(np.bincount(own, minlength=slices))
     for s in np.unique(own).tolist():
         yield s, order[(ends[s - 1] if s else 0):ends[s]]
 
 
+def anchor_codes(hashes: np.ndarray, slices: int) -> tuple[np.ndarray, np.ndarray]:
+    """The slice of each hash, and a code that tells it from others of its slice."""
+    own = (hashes & np.uint64(0xFFFFFFFF)) % np.uint64(slices)
+    return own, (hashes >> np.uint64(32) << np.uint64(32)) | own
+
+
 def count_anchors(texts: DataFrame, rule: Windows, slices: int,
                   repeated: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
-    """``id``, ``key`` and ``anchor`` of the repeated anchors of every document.
+    """``id``, ``key`` and ``anchor`` (its code) of the repeated anchors of every document.
 
     ``repeated(hashes, weights)`` tells which entries of a slice occur more than once; it
-    may say so too often, never too seldom."""
+    may say so too often, never too seldom. Within a slice 32 bits of a hash are enough."""
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, 2, rule.batch_bytes):
             ids, keys = (part.column(i).to_numpy() for i in (0, 1))
@@ -128,41 +149,56 @@ def count_anchors(texts: DataFrame, rule: Windows, slices: int,
             if not batch.enough:
                 continue
             at = batch.anchors(rule)
-            hashes, doc = batch.grams[at], batch.doc[at]
-            order = np.argsort(hashes, kind="stable")
-            hashes, doc = hashes[order], doc[order]
-            new = np.append(True, hashes[1:] != hashes[:-1])[:len(hashes)]
-            group = np.cumsum(new) - 1
+            own, codes = anchor_codes(batch.grams[at], slices)
+            doc = batch.doc[at]
+            order = np.lexsort((doc, codes))
+            codes, doc, own = codes[order], doc[order], own[order]
+            if rule.earlier_only:  # repeats within a document do not matter
+                new = np.append(True, (codes[1:] != codes[:-1]) | (doc[1:] != doc[:-1]))[:len(codes)]
+                codes, doc, own = codes[new], doc[new], own[new]
+            first = np.append(True, codes[1:] != codes[:-1])[:len(codes)]
+            group = np.cumsum(first) - 1
             many = (np.bincount(group) > 1)[group]
-            send = new | ~many
-            out = {"slice": [], "settled": [], "hashes": [], "weights": [], "ids": [], "keys": []}
-
-            def add(s: int, settled: bool, entries: np.ndarray) -> None:
-                for name, value in (("slice", s), ("settled", settled), ("hashes", hashes[entries].tobytes()),
-                                    ("weights", (1 + many[entries]).astype(np.uint8).tobytes()),
-                                    ("ids", ids[doc[entries]].tobytes()), ("keys", keys[doc[entries]].tobytes())):
-                    out[name].append(value)
-
-            sent = np.flatnonzero(send)
-            for s, entries in _dealt(slices, hashes[sent]):
-                add(s, False, sent[np.sort(entries)])
+            out = {n: [] for n in ("slice", "codes", "spoken", "ids", "keys", "counts", "settled")}
+
+            def add(s: int, settled: bool, entries: np.ndarray, spoken: np.ndarray) -> None:
+                entries = entries[np.argsort(doc[entries], kind="stable")]
+                start = np.flatnonzero(np.append(True, np.diff(doc[entries]) != 0)[:len(entries)])
+                of = doc[entries][start]
+                short = lambda x: (x >> np.uint64(32)).astype(np.uint32)
+                for name, value in (("slice", s), ("settled", settled), ("spoken", short(codes[spoken])),
+                                    ("codes", codes[entries] if settled else short(codes[entries])),
+                                    ("ids", ids[of]), ("keys", keys[of]),
+                                    ("counts", np.diff(np.append(start, len(entries))).astype(np.int32))):
+                    out[name].append(value.tobytes() if isinstance(value, np.ndarray) else value)
+
+            sent = np.flatnonzero(first)
+            for s, entries in _dealt(slices, own[sent]):
+                entries = sent[entries]
+                add(s, False, entries[~many[entries]], entries[many[entries]])
             if many.any():  # to any slice: they need no counting
-                add(int(hashes[0] % np.uint64(slices)), True, np.flatnonzero(many))
+                add(int(own[0]), True, np.flatnonzero(many), sent[:0])
             yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
-                ("slice", pa.int32()), ("settled", pa.bool_()), *((n, pa.binary()) for n in ("hashes", "weights", "ids", "keys"))]))
+                ("slice", pa.int32()), *((n, pa.binary()) for n in ("codes", "spoken", "ids", "keys", "counts")),
+                ("settled", pa.bool_())]))
 
     def settle(part: pa.Table) -> pa.Table:
         found = []
         for settled in (True, False):
             rows = part.filter(pa.compute.equal(part["settled"], settled))
-            hashes, weights, ids, keys = (np.frombuffer(b"".join(rows[n].to_pylist()), t) for n, t in (
-                ("hashes", np.uint64), ("weights", np.uint8), ("ids", np.int64), ("keys", np.int64)))
-            keep = np.ones(len(hashes), bool) if settled else repeated(hashes, weights) & (weights == 1)
-            found.append((ids[keep], keys[keep], hashes[keep].view(np.int64)))
+            codes, spoken, ids, keys, counts = (np.frombuffer(b"".join(rows[n].to_pylist()), t) for n, t in (
+                ("codes", np.uint64 if settled else np.uint32), ("spoken", np.uint32), ("ids", np.int64),
+                ("keys", np.int64), ("counts", np.int32)))
+            keep = slice(None)
+            if not settled:
+                weights = np.repeat(np.array([1, 2]), [len(codes), len(spoken)])
+                keep = repeated(np.concatenate([codes, spoken]).astype(np.uint64), weights)[:len(codes)]
+                codes = (codes.astype(np.uint64) << np.uint64(32)) | np.uint64(part["slice"][0].as_py())
+            found.append((np.repeat(ids, counts)[keep], np.repeat(keys, counts)[keep], codes[keep].view(np.int64)))
         return pa.table(dict(zip(("id", "key", "anchor"), map(np.concatenate, zip(*found)))))
 
     packed = texts.select("id", "key", "text").mapInArrow(
-        gather, "slice int, settled boolean, hashes binary, weights binary, ids binary, keys binary")
+        gather, "slice int, codes binary, spoken binary, ids binary, keys binary, counts binary, settled boolean")
     return packed.groupBy("slice").applyInArrow(settle, "id bigint, key bigint, anchor bigint")
 
 
@@ -181,12 +217,12 @@ def group_windows(texts: DataFrame, rule: Windows, slices: int) -> DataFrame:
             if not batch.enough:
                 continue
             known = np.unique(part.column(3).flatten().to_numpy().view(np.uint64))
-            start = np.flatnonzero(np.isin(batch.anchor, known))
+            own, codes = anchor_codes(batch.anchor, slices)
+            start = np.flatnonzero(np.isin(codes, known) & (batch.anchor > 0))
             if not len(start):
                 continue
-            high = window_hash(batch.units, rule.window, _BASE)[start]
-            low = (mixed(window_hash(mixed(batch.units ^ _OTHER), rule.window, _OTHER))[start] >> np.uint64(32)).astype(np.uint32)
-            doc, anchor = batch.doc[start], batch.anchor[start]
+            high, low = fingerprints(batch.units, rule.window, start)
+            doc, own = batch.doc[start], own[start]
             order, new = order_of(low, high)
             count = np.diff(np.append(new, len(order)))
             settled, speaks = np.zeros(len(order), bool), np.zeros(len(order), bool)
@@ -197,34 +233,48 @@ def group_windows(texts: DataFrame, rule: Windows, slices: int) -> DataFrame:
                 settled[order] = np.repeat(count > 1, count)
                 speaks[order[new[count > 1]]] = True
             place = (start - batch.first[doc]).astype(np.int32)
-            out = {n: [] for n in ("slice", "settled", "high", "low", "ids", "keys", "start", "length")}
+            out = {n: [] for n in ("slice", "settled", "prints", "ids", "keys", "start", "length")}
 
             def add(s: int, done: bool, entries: np.ndarray) -> None:
                 a, b = runs(doc[entries] * 2 + speaks[entries], place[entries])
                 of = doc[entries][a]
                 at = np.where(speaks[entries][a] & (not done), np.int32(-1), place[entries][a])
-                for name, value in (("slice", s), ("settled", done), ("high", b"" if done else high[entries].tobytes()),
-                                    ("low", b"" if done else low[entries].tobytes()), ("ids", ids[of].tobytes()),
+                if done:
+                    prints = b""
+                elif rule.by_byte:  # the text of a stretch is shorter than its fingerprints
+                    prints = batch.raw[spread(start[entries][a], b - a + rule.window)].tobytes()
+                else:
+                    prints = high[entries].tobytes() + low[entries].tobytes()
+                for name, value in (("slice", s), ("settled", done), ("prints", prints), ("ids", ids[of].tobytes()),
                                     ("keys", keys[of].tobytes()), ("start", at.astype(np.int32).tobytes()),
                                     ("length", (b - a + 1).astype(np.int32).tobytes())):
                     out[name].append(value)
 
             sent = np.flatnonzero(~settled | speaks)
-            for s, entries in _dealt(slices, anchor[sent]):
+            for s, entries in _dealt(slices, own[sent]):
                 add(s, False, sent[entries])
             if settled.any():
-                add(int(high[0] % np.uint64(slices)), True, np.flatnonzero(settled))
+                add(int(own[0]), True, np.flatnonzero(settled))
             yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
                 ("slice", pa.int32()), ("settled", pa.bool_()),
-                *((n, pa.binary()) for n in ("high", "low", "ids", "keys", "start", "length"))]))
+                *((n, pa.binary()) for n in ("prints", "ids", "keys", "start", "length"))]))
+
+    def unpacked(prints: bytes, lengths: bytes) -> tuple[np.ndarray, np.ndarray]:
+        length = np.frombuffer(lengths, np.int32).astype(np.int64)
+        if not rule.by_byte:
+            return np.frombuffer(prints, np.uint64, length.sum()), np.frombuffer(prints, np.uint32, offset=8 * length.sum())
+        held = length + rule.window - 1
+        return fingerprints(rule.units(prints), rule.window, spread(np.cumsum(held) - held, length))
 
     def settle(part: pa.Table) -> pa.Table:
         found = []
         for done in (True, False):
             rows = part.filter(pa.compute.equal(part["settled"], done))
-            high, low, ids, keys, start, length = (np.frombuffer(b"".join(rows[n].to_pylist()), t) for n, t in (
-                ("high", np.uint64), ("low", np.uint32), ("ids", np.int64), ("keys", np.int64), ("start", np.int32), ("length", np.int32)))
+            ids, keys, start, length = (np.frombuffer(b"".join(rows[n].to_pylist()), t) for n, t in (
+                ("ids", np.int64), ("keys", np.int64), ("start", np.int32), ("length", np.int32)))
             if not done and len(start):
+                prints = zip(*(unpacked(*row) for row in zip(rows["prints"].to_pylist(), rows["length"].to_pylist())))
+                high, low = map(np.concatenate, prints)
                 order, new = order_of(low, high)
                 run = np.repeat(np.arange(len(start)), length)
                 count = np.diff(np.append(new, len(order)))
@@ -235,8 +285,7 @@ def group_windows(texts: DataFrame, rule: Windows, slices: int) -> DataFrame:
                 else:  # an entry without a start speaks for several, settled where they were seen
                     hit[order] = np.repeat(np.add.reduceat(np.where(start[run[order]] < 0, 2, 1), new) > 1, count)
                     hit &= start[run] >= 0
-                inner = np.arange(len(run)) - np.repeat(np.cumsum(length) - length, length)
-                run, place = run[hit], (start[run] + inner)[hit]
+                run, place = run[hit], spread(start, length)[hit]
                 if not len(run):
                     continue
                 a, b = runs(run, place)
@@ -245,7 +294,7 @@ def group_windows(texts: DataFrame, rule: Windows, slices: int) -> DataFrame:
         return pa.Table.from_arrays([np.concatenate(x) for x in zip(*found)], schema=_RUN) if found else _RUN.empty_table()
 
     packed = texts.select("id", "key", "text", "anchors").mapInArrow(
-        gather, "slice int, settled boolean, high binary, low binary, ids binary, keys binary, start binary, length binary")
+        gather, "slice int, settled boolean, prints binary, ids binary, keys binary, start binary, length binary")
     return packed.groupBy("slice").applyInArrow(settle, _RUN_DDL)
 
 

@@ -48,7 +48,7 @@ def remove_earlier_text(docs: DataFrame, match: int = MATCH_BYTES, id_col: str =
     that repeat an id do not count as earlier than each other; a row without id comes
     after all others; an empty table gives no rows.
     """
-    rule = Windows(byte_values, match, min(SAMPLE_BYTES, match), True, 1 << 20)
+    rule = Windows(byte_values, True, match, min(SAMPLE_BYTES, match), True, 1 << 20)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

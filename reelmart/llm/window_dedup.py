@@ -53,7 +53,7 @@ def remove_repeated_words(docs: DataFrame, window: int = WINDOW_WORDS, id_col: s
     lose all windows; an empty table gives no rows.
     """
     gram = min(ANCHOR_WORDS, window)
-    rule = Windows(word_hashes, window, gram, False, 2 << 20)
+    rule = Windows(word_hashes, False, window, gram, False, 2 << 20)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
