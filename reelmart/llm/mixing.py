@@ -116,7 +116,7 @@ def with_mix_slots(docs: DataFrame, weights: Mapping[str, float] | None = None,
     taken = F.size("_slots")
     return (placed.join(F.broadcast(plan), (source == F.col("_of")) & (block >= F.col("_first")) & (block < F.col("_until")))
             .withColumn(slot, F.col("_start") + F.floor(at / taken) * F.col("_length")
-                        + F.element_at("_slots", (at % taken + 1).cast("int")))
+                        + F.get("_slots", (at % taken).cast("int")))
             .select(*docs.columns, slot, place))
 
 
