@@ -29,7 +29,7 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 #: Chunks are about ``1 << CHUNK_BITS`` characters long and at least ``CHUNK_LEAST``.
 CHUNK_BITS, CHUNK_LEAST = 10, 256
 #: Characters of distinct chunks that a task remembers before it starts afresh.
-REMEMBERED = 24 << 20
+REMEMBERED = 8 << 20
 
 
 def byte_letters() -> dict[str, int]:

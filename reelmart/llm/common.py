@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,10 +27,8 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: int = 1,
                 most: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in slices of about ``most`` bytes of text, one row at least."""
     for batch in batches:
-        sizes = batch.column(column).to_pylist()
         start = total = 0
-        for i, value in enumerate(sizes):
-            size = len(value)
+        for i, size in enumerate(pc.binary_length(batch.column(column)).to_pylist()):
             if total and total + size > most:
                 yield batch.slice(start, i - start)
                 start, total = i, 0

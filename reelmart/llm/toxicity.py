@@ -32,7 +32,7 @@ MAX_ROWS, MAX_TERMS = 16_000, 1_000
 MIN_DOCUMENTS, MIN_GAIN = 4, 6.0
 THRESHOLD = 0.5
 #: Words whose weight a task remembers.
-_REMEMBERED = 300_000
+_REMEMBERED = 100_000
 
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _WORD = re.compile(r"[^\W\d_]+")
