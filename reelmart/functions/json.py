@@ -14,8 +14,16 @@ from reelmart.functions.text import ColumnOrName, _col
 
 
 def parse_json_text(c: ColumnOrName) -> Column:
-    """Parse JSON text into a VARIANT; null for null or unreadable text."""
-    return F.try_parse_json(_col(c))
+    """Parse JSON text into a VARIANT; null for null or unreadable text.
+
+    The parser stops after the first value, so the text is also read as the only element
+    of an array and as the value of a key: anything after the value makes both unreadable
+    or adds an element. Objects that repeat a key need the setting
+    ``spark.sql.variant.allowDuplicateKeys``, which reading a table turns on."""
+    text = _col(c)
+    elements = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    keyed = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
+    return F.when((F.size(elements) == 1) & keyed.isNotNull(), F.get(elements, F.lit(0)))
 
 
 def variant_kind(v: ColumnOrName) -> Column:

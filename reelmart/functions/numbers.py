@@ -23,6 +23,11 @@ def _try_cast(c: Column, dtype: str) -> Column:
     return c.try_cast(dtype)
 
 
+def _finite(c: Column) -> Column:
+    """Numbers too large for their type read as infinity; they are null here."""
+    return F.when(F.abs(c) < float("inf"), c)
+
+
 def lenient_integer(c: ColumnOrName, dtype: str = "int") -> Column:
     """The integer part of ``' 2009 '``, ``'+7.9'`` or ``'-3'``; null for anything
     else (``'2011–2014'``, ``'1e3'``, empty) and for values outside ``dtype``."""
@@ -47,17 +52,20 @@ def plain_decimal(c: ColumnOrName, dtype: str = "double") -> Column:
     """Read space-trimmed text that is a plain decimal number (no exponent, no
     thousands separator); anything else is null."""
     trimmed = F.trim(_col(c))
-    return F.when(trimmed.rlike(_PLAIN_DECIMAL), _try_cast(trimmed, dtype))
+    return F.when(trimmed.rlike(_PLAIN_DECIMAL), _finite(_try_cast(trimmed, dtype)))
 
 
 def to_float32(c: ColumnOrName) -> Column:
     """A 32-bit float from numeric text; null when the text is not a number
     (including ``'NaN'`` and ``'Infinity'``)."""
     col = _col(c)
-    return F.when(col.rlike(_FLOAT_TEXT), _try_cast(col, "float"))
+    return F.when(col.rlike(_FLOAT_TEXT), _finite(_try_cast(col, "float")))
 
 
 def number_text(c: ColumnOrName) -> Column:
     """A number written as text: integers in plain decimal, floating point values
-    as the shortest decimal that reads back to the same value."""
-    return _col(c).cast("string")
+    as the shortest plain decimal that reads back to the same value (beyond 20 digits
+    before or 18 after the point with an exponent)."""
+    text = _col(c).cast("string")
+    plain = F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), r"(\.[0-9]+?)0+$", "$1")
+    return F.when(text.contains("E"), F.coalesce(plain, text)).otherwise(text)

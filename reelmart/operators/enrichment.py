@@ -41,8 +41,10 @@ def response_outcome(body: ColumnOrName, flag: str = "Response") -> Column:
     """Classify a lookup answer: ``'empty'`` (null or blank), ``'not_json'`` (not
     a JSON object), ``'no_flag'`` (flag missing or null), ``'rejected'`` (flag
     not ``true`` in any case) or ``'valid'``."""
-    text = _col(body)
-    doc = parse_json_text(text)
+    return _outcome(_col(body), parse_json_text(body), flag)
+
+
+def _outcome(text: Column, doc: Column, flag: str) -> Column:
     flag_text = field_text(doc, flag)
     return (F.when(text.isNull() | (strip_whitespace(text) == ""), F.lit("empty"))
             .when(~is_json_object(doc), F.lit("not_json"))
@@ -53,9 +55,11 @@ def response_outcome(body: ColumnOrName, flag: str = "Response") -> Column:
 
 def with_payload(df: DataFrame, body: str, fields: Sequence[str], flag: str = "Response") -> DataFrame:
     """Add ``outcome`` and the listed payload fields (as text) of a JSON body."""
-    doc = parse_json_text(body)
-    return df.select("*", response_outcome(body, flag).alias("outcome"),
-                     *[field_text(doc, f).alias(f) for f in fields])
+    # Generated, so that filters on the outcome stay above the parse and a body is parsed once.
+    parsed = df.select("*", F.explode(F.array(parse_json_text(body))).alias("_doc"))
+    doc = F.col("_doc")
+    return parsed.select(*df.columns, _outcome(_col(body), doc, flag).alias("outcome"),
+                         *[field_text(doc, f).alias(f) for f in fields])
 
 
 def valid_responses(df: DataFrame, body: str, fields: Sequence[str], flag: str = "Response") -> DataFrame:

@@ -71,6 +71,7 @@ JOBS = {
     "listing_genre_coverage": listings.listing_genre_coverage,
     # landing and cross checks
     "land_credit_exports": landing.land_credit_exports,
+    "land_series_export": landing.land_series_export,
     "land_detail_responses": landing.land_detail_responses,
     "film_cast_with_details": crosscheck.film_cast_with_details,
     "rating_source_gap": crosscheck.rating_source_gap,

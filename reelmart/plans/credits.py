@@ -20,7 +20,7 @@ from reelmart.plans.schemas import (
 )
 from reelmart.sinks.key_list import write_key_list
 from reelmart.sinks.parquet import write_single_file
-from reelmart.sources.delimited import field_count, parse_delimited
+from reelmart.sources.delimited import bind_fields, field_count, parse_delimited, split_fields
 from reelmart.sources.tables import read_table
 
 HEADER_LINE = 1
@@ -44,7 +44,9 @@ def split_lines_frame(lines: DataFrame, keep: list[str] | None = None) -> DataFr
     """Data lines split into the fifteen credits fields, all as text."""
     keep = keep if keep is not None else ["file_name", "line_no"]
     data = data_lines_frame(lines)
-    parsed = data.select(*keep, parse_delimited("text", CREDIT_COLUMNS, CREDIT_SEPARATOR).alias("_f"))
+    # Generated, so that filters on a field stay above the split and a line is split once.
+    split = data.select(*keep, F.explode(F.array(split_fields("text", CREDIT_SEPARATOR))).alias("_s"))
+    parsed = split.select(*keep, bind_fields("_s", CREDIT_COLUMNS).alias("_f"))
     return parsed.select(*keep, *[F.col("_f")[c].alias(c) for c in CREDIT_COLUMNS])
 
 

@@ -20,7 +20,10 @@ from reelmart.operators.ordering import batch_number, slice_positions, with_posi
 from reelmart.plans.schemas import COLLECTION_SLICE, DEFAULT_SLICE, DETAIL_FIELDS, MAX_BATCH_RECORDS
 from reelmart.sinks import versioned
 from reelmart.sinks.json_batches import write_json_batches
-from reelmart.sources.tables import read_table
+from reelmart.sources.tables import files_fingerprint, read_table
+
+#: Slices that a resumable collection publishes together.
+SLICES_PER_WAVE = 4
 
 COLLECTED_COLUMNS = ["seq", "batch", "position", *DETAIL_FIELDS]
 
@@ -101,14 +104,13 @@ def run_collect_details(spark: SparkSession, tables_dir: str, output_root: str,
 
 
 def collect_details_resumable(spark: SparkSession, tables_dir: str, output_root: str | None = None,
-                              slice_size: int = COLLECTION_SLICE, slices_per_wave: int | None = None,
-                              stop_after_waves: int | None = None, max_waves: int = 64) -> DataFrame:
+                              slice_size: int = COLLECTION_SLICE, slices_per_wave: int = SLICES_PER_WAVE,
+                              stop_after_waves: int | None = None) -> DataFrame:
     """Detail collection over the whole key list in consecutive position slices
     of ``slice_size`` keys, resumable after a stop.
 
-    Slices are processed in waves of ``slices_per_wave`` (by default enough for
-    at most ``max_waves`` waves, so the number of jobs and progress markers
-    stays bounded however long the key list grows), one Spark job each.
+    Slices are processed in waves of ``slices_per_wave``, whatever the
+    length of the key list, so a stop never costs more than that many slices.
     A wave writes its records (partitioned by slice, replacing only those slice
     partitions), the JSON batch files of each of its slices
     (``batch_files/slice=<s>/batch=<b>/``; a batch that spans two slices has a
@@ -131,8 +133,6 @@ def collect_details_resumable(spark: SparkSession, tables_dir: str, output_root:
     done = _finished_waves(spark, progress_path)
     next_slice = max((w["last_slice"] + 1 for w in done), default=0)
     offset = sum(w["records"] for w in done)
-    if slices_per_wave is None:
-        slices_per_wave = max(1, -(-n_slices // max_waves))
     # One answer per key, computed once per run and pinned (checkpointed) so
     # every wave joins the same answers without re-reading all responses.
     latest = _latest_valid(spark, tables_dir)
@@ -170,11 +170,8 @@ def write_collected_batch_files(spark: SparkSession, collected: DataFrame, path:
 
 
 def _fingerprint(spark: SparkSession, tables_dir: str) -> str:
-    """A stable folder name for one input: a hash of the input files it reads."""
-    import hashlib
-    files = sorted(key_lines(spark, tables_dir).inputFiles()
-                   + read_table(spark, tables_dir, "detail_responses").inputFiles())
-    return hashlib.sha1("\n".join(files).encode()).hexdigest()[:16]
+    """A folder name for one state of the input: it changes when a file is replaced."""
+    return files_fingerprint(key_lines(spark, tables_dir), read_table(spark, tables_dir, "detail_responses"))
 
 
 def _finished_waves(spark: SparkSession, progress_path: str) -> list[dict]:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.dates import utc_date
+from reelmart.session import work_path
 from reelmart.sinks.raw_zone import land_raw
 from reelmart.sources.tables import read_table
 
@@ -37,6 +38,13 @@ def land_detail_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return responses_frame(read_table(spark, tables_dir, "detail_responses"))
 
 
+def land_series_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the series catalogue export in the raw zone under the shared work folder,
+    beside the film credits, and return the landed lines with their ``run_date``."""
+    path = run_land_series_export(spark, read_table(spark, tables_dir, "series_lines"), work_path(spark, "raw"))
+    return read_landed(spark, path)
+
+
 def write_export_lines(lines: DataFrame, raw_root: str, dataset: str, origin: str = "local",
                        fmt: str = "csv") -> str:
     """Land export lines under ``<raw_root>/<origin>/<fmt>/<dataset>/run_date=<d>/``."""

@@ -12,7 +12,6 @@ eight tables as an uninterrupted run. Outputs are replaced, never appended.
 
 from __future__ import annotations
 
-import hashlib
 import posixpath
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -27,16 +26,15 @@ from reelmart.plans.details import clean_details_frame, detail_batches, explode_
 from reelmart.plans.schemas import LIST_SEPARATOR, STAR_ID, STAR_KEY, STARS
 from reelmart.sinks import versioned
 from reelmart.sinks.parquet import write_n_files, write_parquet
+from reelmart.sources.tables import files_fingerprint
 
 PUBLISHED = ["trusted_credits", "trusted_details", "box_office_fact", "box_office_director_dim",
              "ratings_fact", "ratings_director_dim", "country_bridge", "language_bridge"]
 
 
 def input_fingerprint(spark: SparkSession, tables_dir: str) -> str:
-    """A stable name for the raw input: a hash of the files the run reads."""
-    files = sorted(credit_lines(spark, tables_dir).inputFiles()
-                   + detail_batches(spark, tables_dir).inputFiles())
-    return hashlib.sha1("\n".join(files).encode()).hexdigest()[:16]
+    """A name for one state of the raw input: it changes when a file is replaced."""
+    return files_fingerprint(credit_lines(spark, tables_dir), detail_batches(spark, tables_dir))
 
 
 class _Stages:

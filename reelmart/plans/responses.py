@@ -80,7 +80,7 @@ def count_lookup_successes(spark: SparkSession, tables_dir: str) -> DataFrame:
     joined = per_key.join(valid.withColumnRenamed("request_key", "key"), "key", "left")
     blank = F.col("key") == ""
     return joined.agg(
-        F.sum("_lines").cast("bigint").alias("key_lines"),
+        F.coalesce(F.sum("_lines"), F.lit(0)).cast("bigint").alias("key_lines"),
         F.coalesce(F.sum(F.when(blank, F.col("_lines"))), F.lit(0)).cast("bigint").alias("blank_keys"),
         F.coalesce(F.sum(F.when(~blank & F.col("_hit"), F.col("_lines"))), F.lit(0)).cast("bigint").alias("succeeded"),
         F.coalesce(F.sum(F.when(~blank & F.col("_hit").isNull(), F.col("_lines"))), F.lit(0))

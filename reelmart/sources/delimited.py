@@ -1,8 +1,8 @@
 """Delimited text: typed CSV scans of files and position-bound parsing of landed lines.
 
-Lines are split by Spark's own CSV parser (``from_csv``), so a field wrapped in
-double quotes keeps any separator inside it, missing trailing fields are null and
-extra fields are ignored. Fields are read as text and typed afterwards with the
+One expression splits lines, for parsing and for counting: a field wrapped in double
+quotes keeps any separator inside it, a quote that is never closed is ordinary text,
+missing trailing fields are null and extra fields are ignored. Fields are read as text and typed afterwards with the
 lenient expressions of :mod:`reelmart.functions.numbers`.
 """
 
@@ -18,8 +18,10 @@ from pyspark.sql.types import StructType
 from reelmart.functions.text import ColumnOrName, _col
 
 
-def _string_schema(names: Sequence[str]) -> str:
-    return ", ".join(f"`{n}` string" for n in names)
+def split_fields(line: ColumnOrName, sep: str = "|") -> Column:
+    """The fields of one line as an array of text, wrapping quotes included."""
+    s = re.escape(sep)
+    return F.regexp_extract_all(F.concat(_col(line), F.lit(sep)), F.lit(f'("[^"]*"|[^{s}]*){s}'), F.lit(1))
 
 
 def parse_delimited(line: ColumnOrName, names: Sequence[str], sep: str = "|") -> Column:
@@ -27,14 +29,20 @@ def parse_delimited(line: ColumnOrName, names: Sequence[str], sep: str = "|") ->
 
     An empty field is null; quotes around a field are removed.
     """
-    return F.from_csv(_col(line), _string_schema(names), {"sep": sep, "mode": "PERMISSIVE"})
+    return bind_fields(split_fields(line, sep), names)
+
+
+def bind_fields(fields: ColumnOrName, names: Sequence[str]) -> Column:
+    """The struct of :func:`parse_delimited` from an array of split fields."""
+    def value(i: int) -> Column:
+        field = F.get(_col(fields), F.lit(i))
+        return F.nullif(F.regexp_replace(field, r'(?s)^"(.*)"$', "$1"), F.lit(""))
+    return F.struct(*[value(i).alias(n) for i, n in enumerate(names)])
 
 
 def field_count(line: ColumnOrName, sep: str = "|") -> Column:
     """Number of fields in a line, not counting separators inside a quoted field."""
-    s = re.escape(sep)
-    unquoted = F.regexp_replace(_col(line), f'(^|{s})"[^"]*"(?={s}|$)', "$1")
-    return F.size(F.split(unquoted, s, -1))
+    return F.size(split_fields(line, sep))
 
 
 def scan_delimited(spark: SparkSession, path: str, schema: StructType, sep: str = "|",

@@ -61,9 +61,11 @@ def stream_candidate_ids(spark: SparkSession, tables_dir: str, output_root: str
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
         firsts = batch.groupBy("id").agg(F.min("landed_at").alias("first_seen"))
-        known = read_batches(spark, ids_root, CANDIDATE_SCHEMA, before=batch_id).select("id")
-        fresh = firsts.join(known, firsts["id"].eqNullSafe(known["id"]), "left_anti")
+        known = read_batches(spark, ids_root, CANDIDATE_SCHEMA, before=batch_id)
+        # A file that landed earlier may arrive in a later batch: its time then replaces the known one.
+        fresh = firsts.join(known, firsts["id"].eqNullSafe(known["id"])
+                            & (known["first_seen"] <= firsts["first_seen"]), "left_anti")
         fresh.write.mode("overwrite").parquet(batch_folder(ids_root, batch_id))
 
     run_until_caught_up(passing.writeStream.foreachBatch(append_new), posixpath.join(root, "_checkpoint"))
-    return read_batches(spark, ids_root, CANDIDATE_SCHEMA)
+    return read_batches(spark, ids_root, CANDIDATE_SCHEMA).groupBy("id").agg(F.min("first_seen").alias("first_seen"))

@@ -28,6 +28,7 @@ JOBS = {
     "missing_detail_keys": responses.missing_detail_keys,
     "unmapped_listing_films": listings.unmapped_listing_films,
     "land_credit_exports": landing.land_credit_exports,
+    "land_series_export": landing.land_series_export,
     "land_detail_responses": landing.land_detail_responses,
     "parse_credit_lines": credits.parse_credit_lines,
     "key_list_entries": keys.key_list_entries,
