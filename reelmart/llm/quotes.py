@@ -81,16 +81,18 @@ def reply_places(ids: DataFrame, parents: DataFrame) -> DataFrame:
     """``id``, ``conversation_id`` (first message up the chain of replies) and ``depth``.
 
     Chains are followed by doubling: each round replaces a message's known ancestor by
-    that one's ancestor, so a chain of a thousand replies takes ten rounds."""
-    known = (ids.join(parents, "id", "left")
-             .select("id", F.coalesce("parent_id", "id").alias("top"), F.col("parent_id").isNotNull().cast("bigint").alias("depth"))
-             .checkpoint())
-    while True:
-        above = known.where("depth > 0").select(F.col("id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"))
-        if not known.join(above, "top", "left_semi").take(1):
-            return known.select("id", F.col("top").alias("conversation_id"), "depth")
-        known = known.join(above, "top", "left").select(
-            "id", F.coalesce("next", "top").alias("top"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")).checkpoint()
+    that one's ancestor, so a chain of a thousand replies takes about ten rounds. Only
+    messages that have not reached the first one take part in a round."""
+    known = ids.join(parents, "id", "left").select(
+        "id", F.coalesce("parent_id", "id").alias("top"), F.col("parent_id").isNotNull().cast("bigint").alias("depth"),
+        F.col("parent_id").isNull().alias("done")).checkpoint()
+    while known.where("not done").take(1):
+        above = known.select(F.col("id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"),
+                             F.col("done").alias("ended"))
+        moved = known.where("not done").select("id", "top", "depth").join(above, "top").select(
+            "id", F.col("next").alias("top"), (F.col("depth") + F.col("more")).alias("depth"), F.col("ended").alias("done"))
+        known = known.where("done").unionByName(moved).checkpoint()
+    return known.select("id", F.col("top").alias("conversation_id"), "depth")
 
 
 def build_conversations(messages: DataFrame, thread_col: str = "thread_id", id_col: str = "message_id",
