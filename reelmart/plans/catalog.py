@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from reelmart.plans import credits, crosscheck, details, keys, landing, listings, marts, profiles, refresh, responses
+from reelmart.plans import credits, crosscheck, details, keys, listings, marts, profiles, published, refresh, responses
 from reelmart.streaming import credits as stream_credits
 from reelmart.streaming import details as stream_details
 from reelmart.streaming import listings as stream_listings
@@ -11,23 +11,23 @@ from reelmart.streaming import responses as stream_responses
 JOBS = {
     # details
     "explode_detail_batches": details.explode_detail_batches,
-    "batch_file_quarantine": details.batch_file_quarantine,
+    "batch_file_quarantine": published.batch_file_quarantine,
     "batch_file_sizes": details.batch_file_sizes,
-    "trusted_details": details.trusted_details,
-    "trusted_details_narrow": details.trusted_details_narrow,
+    "trusted_details": published.trusted_details,
+    "trusted_details_narrow": published.trusted_details_narrow,
     "detail_snapshot_conflicts": details.detail_snapshot_conflicts,
     # marts
-    "box_office_fact": marts.box_office_fact,
-    "box_office_director_dim": marts.box_office_director_dim,
+    "box_office_fact": published.box_office_fact,
+    "box_office_director_dim": published.box_office_director_dim,
     "box_office_fact_int32": marts.box_office_fact_int32,
-    "ratings_fact": marts.ratings_fact,
-    "ratings_director_dim": marts.ratings_director_dim,
-    "complete_fact": marts.complete_fact,
-    "complete_director_dim": marts.complete_director_dim,
-    "country_bridge": marts.country_bridge,
-    "country_bridge_by_id": marts.country_bridge_by_id,
-    "language_bridge": marts.language_bridge,
-    "language_bridge_by_id": marts.language_bridge_by_id,
+    "ratings_fact": published.ratings_fact,
+    "ratings_director_dim": published.ratings_director_dim,
+    "complete_fact": published.complete_fact,
+    "complete_director_dim": published.complete_director_dim,
+    "country_bridge": published.country_bridge,
+    "country_bridge_by_id": published.country_bridge_by_id,
+    "language_bridge": published.language_bridge,
+    "language_bridge_by_id": published.language_bridge_by_id,
     "box_office_with_director": marts.box_office_with_director,
     "box_office_by_country": marts.box_office_by_country,
     "box_office_by_year": marts.box_office_by_year,
@@ -43,8 +43,8 @@ JOBS = {
     "table_column_info": profiles.table_column_info,
     # credits
     "parse_credit_lines": credits.parse_credit_lines,
-    "trusted_credits": credits.trusted_credits,
-    "candidate_film_ids": credits.candidate_film_ids,
+    "trusted_credits": published.trusted_credits,
+    "candidate_film_ids": published.candidate_film_ids,
     "approx_candidate_id_count": credits.approx_candidate_id_count,
     "genre_filter_mismatch": credits.genre_filter_mismatch,
     "credit_line_quality": credits.credit_line_quality,
@@ -53,26 +53,26 @@ JOBS = {
     "describe_parsed_credits": credits.describe_parsed_credits,
     # lookups
     "latest_valid_responses": responses.latest_valid_responses,
-    "response_quarantine": responses.response_quarantine,
+    "response_quarantine": published.response_quarantine,
     "count_lookup_successes": responses.count_lookup_successes,
     "missing_detail_keys": responses.missing_detail_keys,
     "lookup_refetch_changes": responses.lookup_refetch_changes,
-    "upsert_current_details": responses.upsert_current_details,
+    "upsert_current_details": published.upsert_current_details,
     "key_list_entries": keys.key_list_entries,
     "key_slice": keys.key_slice,
-    "collect_details": keys.collect_details,
+    "collect_details": published.collect_details,
     "collect_details_resumable": keys.collect_details_resumable,
     # listings
     "listing_results": listings.listing_results,
     "resolve_listing_ids": listings.resolve_listing_ids,
     "unmapped_listing_films": listings.unmapped_listing_films,
-    "enrich_genre_listing": listings.enrich_genre_listing,
-    "enrich_listing_six_pages": listings.enrich_listing_six_pages,
+    "enrich_genre_listing": published.enrich_genre_listing,
+    "enrich_listing_six_pages": published.enrich_listing_six_pages,
     "listing_genre_coverage": listings.listing_genre_coverage,
     # landing and cross checks
-    "land_credit_exports": landing.land_credit_exports,
-    "land_series_export": landing.land_series_export,
-    "land_detail_responses": landing.land_detail_responses,
+    "land_credit_exports": published.land_credit_exports,
+    "land_series_export": published.land_series_export,
+    "land_detail_responses": published.land_detail_responses,
     "film_cast_with_details": crosscheck.film_cast_with_details,
     "rating_source_gap": crosscheck.rating_source_gap,
     # end to end and streaming

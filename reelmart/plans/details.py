@@ -104,14 +104,14 @@ def detail_snapshot_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame
     columns disagree (null counts as a value)."""
     trusted = trusted_details(spark, tables_dir).where(F.col("imdbID").isNotNull())
     others = [c for c in DETAIL_FIELDS if c != "imdbID"]
-    # A null-safe distinct count per column: count distinct of (is null, value).
+    # A column differs when its least and greatest values do, or when only some are null.
     agg = trusted.groupBy("imdbID").agg(
         F.count(F.lit(1)).alias("versions"),
         F.min("imdbVotes").alias("min_votes"), F.max("imdbVotes").alias("max_votes"),
-        *[F.count_distinct(F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v"))).alias(f"_d_{c}")
+        *[((F.min(c) != F.max(c)) | (F.count(c).between(1, F.count(F.lit(1)) - 1))).alias(f"_d_{c}")
           for c in others])
     differing = F.filter(
-        F.array(*[F.when(F.col(f"_d_{c}") > 1, F.lit(c)) for c in sorted(others)]),
+        F.array(*[F.when(F.col(f"_d_{c}"), F.lit(c)) for c in sorted(others)]),
         lambda x: x.isNotNull())
     return agg.where(F.col("versions") >= 2).select(
         "imdbID", "versions", "min_votes", "max_votes", differing.alias("differing"))

@@ -95,7 +95,11 @@ def run_collect_details(spark: SparkSession, tables_dir: str, output_root: str,
 
     Returns the number of successful lookups (records written).
     """
-    collected = collect_details(spark, tables_dir)
+    return write_collected(spark, collect_details(spark, tables_dir), output_root, run_date)
+
+
+def write_collected(spark: SparkSession, collected: DataFrame, output_root: str, run_date: str) -> dict:
+    """Write collected records as :func:`run_collect_details` does."""
     target = posixpath.join(output_root, f"run_date={run_date}")
     write_json_batches(collected, target, "batch", "seq", DETAIL_FIELDS)
     counted = spark.read.text(target).select(
@@ -164,11 +168,6 @@ def collect_details_resumable(spark: SparkSession, tables_dir: str, output_root:
             .select(*COLLECTED_COLUMNS))
 
 
-def write_collected_batch_files(spark: SparkSession, collected: DataFrame, path: str) -> None:
-    """Write collected records as one JSON array file per batch."""
-    write_json_batches(collected, path, "batch", "seq", DETAIL_FIELDS)
-
-
 def _fingerprint(spark: SparkSession, tables_dir: str) -> str:
     """A folder name for one state of the input: it changes when a file is replaced."""
     return files_fingerprint(key_lines(spark, tables_dir), read_table(spark, tables_dir, "detail_responses"))

@@ -8,10 +8,8 @@ in the same date partitions, and a rerun replaces exactly the dates it carries.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelmart.functions.dates import utc_date
-from reelmart.session import work_path
 from reelmart.sinks.raw_zone import land_raw
 from reelmart.sources.tables import read_table
 
@@ -38,13 +36,6 @@ def land_detail_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return responses_frame(read_table(spark, tables_dir, "detail_responses"))
 
 
-def land_series_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Land the series catalogue export in the raw zone under the shared work folder,
-    beside the film credits, and return the landed lines with their ``run_date``."""
-    path = run_land_series_export(spark, read_table(spark, tables_dir, "series_lines"), work_path(spark, "raw"))
-    return read_landed(spark, path)
-
-
 def write_export_lines(lines: DataFrame, raw_root: str, dataset: str, origin: str = "local",
                        fmt: str = "csv") -> str:
     """Land export lines under ``<raw_root>/<origin>/<fmt>/<dataset>/run_date=<d>/``."""
@@ -68,10 +59,3 @@ def run_land_detail_responses(spark: SparkSession, tables_dir: str, raw_root: st
     partitioned by fetch date; late answers go to their own fetch date."""
     frame = land_detail_responses(spark, tables_dir)
     return land_raw(frame, raw_root, "omdb", "json", None, "fetch_date")
-
-
-def read_landed(spark: SparkSession, path: str, dates: list | None = None,
-                date_column: str = "run_date") -> DataFrame:
-    """Read a landed dataset, optionally only some dates (partition pruning)."""
-    df = spark.read.parquet(path)
-    return df.where(F.col(date_column).isin(dates)) if dates else df

@@ -17,7 +17,7 @@ from reelmart.functions.json import array_elements, is_json_object, parse_json_t
 from reelmart.functions.text import year_prefix
 from reelmart.operators.enrichment import enrich_optional, latest_per_key, resolve_ids
 from reelmart.plans.schemas import (
-    LISTING_GENRES, LISTING_PAGE_CAP, LOCAL_LISTING_GENRES, LOCAL_LISTING_PAGE_CAP,
+    LISTING_GENRES, LISTING_PAGE_CAP,
 )
 from reelmart.sinks.json_batches import write_json_batches
 from reelmart.sources.tables import read_table
@@ -83,10 +83,14 @@ def resolved_rows_frame(pages: DataFrame, crosswalk: DataFrame, cap: int | None
 
 def listing_records_frame(pages: DataFrame, crosswalk: DataFrame, responses: DataFrame,
                           genres: list[int], cap: int) -> DataFrame:
-    """The seven-field listing record per listed result of the chosen genres."""
+    """The seven-field listing record per listed result of the chosen genres.
+
+    Only answers to listed ids are parsed, and only for the three fields used."""
     from reelmart.plans.responses import latest_valid_frame
     resolved = resolved_rows_frame(pages, crosswalk, cap, genres)
-    answers = latest_valid_frame(responses).select(
+    listed = resolved.select(F.col("imdb_id").alias("request_key")).distinct()
+    answers = latest_valid_frame(responses.join(listed, "request_key", "left_semi"),
+                                 ["Director", "BoxOffice", "Runtime"]).select(
         "request_key", F.col("Director").alias("director"), F.col("BoxOffice").alias("box_office"),
         F.col("Runtime").alias("runtime"))
     enriched = enrich_optional(resolved, answers, "imdb_id", "request_key",
@@ -124,20 +128,16 @@ def unmapped_listing_films(spark: SparkSession, tables_dir: str) -> DataFrame:
         "tmdb_id", "listings", F.coalesce("has_crosswalk", F.lit(False)).alias("has_crosswalk"))
 
 
-def enrich_genre_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Listing records of Fantasy (14) and Sci-Fi (878) films, up to page 3."""
+def listing_records(spark: SparkSession, tables_dir: str, genres: list[int], cap: int) -> DataFrame:
+    """Listing records of the chosen genres up to page ``cap``, with page and position."""
     from reelmart.plans.responses import detail_responses
     return listing_records_frame(listing_pages(spark, tables_dir), id_crosswalk(spark, tables_dir),
-                                 detail_responses(spark, tables_dir), LISTING_GENRES,
-                                 LISTING_PAGE_CAP).select(*RECORD_COLUMNS)
+                                 detail_responses(spark, tables_dir), genres, cap)
 
 
-def enrich_listing_six_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The local variant: Fantasy listings only, up to page 6."""
-    from reelmart.plans.responses import detail_responses
-    return listing_records_frame(listing_pages(spark, tables_dir), id_crosswalk(spark, tables_dir),
-                                 detail_responses(spark, tables_dir), LOCAL_LISTING_GENRES,
-                                 LOCAL_LISTING_PAGE_CAP).select(*RECORD_COLUMNS)
+def enrich_genre_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listing records of Fantasy (14) and Sci-Fi (878) films, up to page 3."""
+    return listing_records(spark, tables_dir, LISTING_GENRES, LISTING_PAGE_CAP).select(*RECORD_COLUMNS)
 
 
 def listing_genre_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -164,9 +164,13 @@ def run_genre_listing(spark: SparkSession, tables_dir: str, output_root: str, ru
     ``batch_size`` records, one dataset per genre and run date:
     ``<output_root>/genre=<g>/run_date=<d>/batch=<n>/``. Rerunning a date
     replaces that genre's date only."""
-    from reelmart.plans.responses import detail_responses
-    records = listing_records_frame(listing_pages(spark, tables_dir), id_crosswalk(spark, tables_dir),
-                                    detail_responses(spark, tables_dir), genres, cap)
+    records = listing_records(spark, tables_dir, genres, cap).checkpoint()
+    return write_genre_listing(spark, records, output_root, run_date, genres, batch_size)
+
+
+def write_genre_listing(spark: SparkSession, records: DataFrame, output_root: str, run_date: str,
+                        genres: list[int], batch_size: int = 100) -> dict:
+    """Write pinned listing records as :func:`run_genre_listing` does; returns records per genre."""
     counts = {}
     for genre in genres:
         mine = records.where(F.col("genre") == genre)

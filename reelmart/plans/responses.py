@@ -29,13 +29,13 @@ def detail_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- frames
 
-def latest_valid_frame(responses: DataFrame) -> DataFrame:
+def latest_valid_frame(responses: DataFrame, fields: list[str] = DETAIL_FIELDS) -> DataFrame:
     """Per request key, the valid answer with the latest ``fetched_at`` (ties to
-    the larger ``response_id``), with the ten detail fields as text."""
+    the larger ``response_id``), with the listed detail fields as text."""
     valid = valid_responses(responses.select("request_key", "response_id", "fetched_at", "body"),
-                            "body", DETAIL_FIELDS).drop("body")
+                            "body", fields).drop("body")
     return latest_per_key(valid, ["request_key"], ANSWER_ORDER).select(
-        "request_key", "response_id", "fetched_at", *DETAIL_FIELDS)
+        "request_key", "response_id", "fetched_at", *fields)
 
 
 def valid_keys_frame(responses: DataFrame) -> DataFrame:

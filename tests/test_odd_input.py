@@ -12,7 +12,7 @@ from reelmart.functions.json import field_text, parse_json_text
 from reelmart.functions.numbers import number_text, plain_decimal, to_float32
 from reelmart.operators.enrichment import with_payload
 from reelmart.plans.credits import candidate_ids_frame
-from reelmart.plans.landing import land_series_export
+from reelmart.plans.published import land_series_export
 from reelmart.sources.delimited import field_count, parse_delimited
 from reelmart.sources.tables import files_fingerprint
 

@@ -5,20 +5,21 @@ from __future__ import annotations
 
 import pytest
 
-from registry import JOBS
+from reelmart.plans import credits, crosscheck, details, listings, marts, responses
 
-PLAN_CHECKED = ["trusted_details", "box_office_fact", "country_bridge", "latest_valid_responses",
-                "parse_credit_lines", "trusted_credits", "listing_results", "film_cast_with_details",
-                "count_lookup_successes", "describe_trusted_credits"]
+PLAN_CHECKED = [details.trusted_details, marts.box_office_fact, marts.country_bridge, responses.latest_valid_responses,
+                credits.parse_credit_lines, credits.trusted_credits, listings.listing_results,
+                crosscheck.film_cast_with_details, responses.count_lookup_successes, credits.describe_trusted_credits,
+                listings.enrich_genre_listing]
 
 
 def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", PLAN_CHECKED)
-def test_no_python_evaluation(spark, sf001, name):
-    plan = plan_text(JOBS[name](spark, sf001))
+@pytest.mark.parametrize("query", PLAN_CHECKED)
+def test_no_python_evaluation(spark, sf001, query):
+    plan = plan_text(query(spark, sf001))
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert node not in plan
 
@@ -40,11 +41,19 @@ def test_star_filter_pushes_into_the_trusted_scan(spark, sf001, scratch):
 
 def test_bridges_need_no_shuffle(spark, sf001):
     # The bridge adds no exchange to those trusted details already needs.
-    bridge = plan_text(JOBS["country_bridge"](spark, sf001))
-    trusted = plan_text(JOBS["trusted_details"](spark, sf001))
+    bridge = plan_text(marts.country_bridge(spark, sf001))
+    trusted = plan_text(details.trusted_details(spark, sf001))
     assert bridge.count("Exchange") == trusted.count("Exchange")
 
 
+def test_only_answers_to_listed_films_are_parsed(spark, sf001):
+    plan = listings.enrich_genre_listing(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    semi_join = plan.index("Join LeftSemi")
+    # The answers are parsed above the semi-join, so after it.
+    assert "Response" in plan[:semi_join]
+    assert "Response" not in plan[semi_join:]
+
+
 def test_hot_key_join_is_split(spark):
     from pyspark.sql import functions as F
     from reelmart.plans.keys import found_records_frame
