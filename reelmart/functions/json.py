@@ -26,12 +26,6 @@ def parse_json_text(c: ColumnOrName) -> Column:
     return F.when((F.size(elements) == 1) & keyed.isNotNull(), F.get(elements, F.lit(0)))
 
 
-def variant_kind(v: ColumnOrName) -> Column:
-    """``'OBJECT'``, ``'ARRAY'``, ``'STRING'``, ``'VOID'`` (JSON null), a number or
-    boolean type name, or null when ``v`` is null."""
-    return F.regexp_extract(F.schema_of_variant(_col(v)), r"^([A-Z]+)", 1)
-
-
 def is_json_object(v: ColumnOrName) -> Column:
     """True when the VARIANT holds a JSON object."""
     return F.coalesce(F.schema_of_variant(_col(v)).startswith("OBJECT"), F.lit(False))

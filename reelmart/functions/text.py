@@ -43,12 +43,6 @@ def drop_trailing_cr(c: ColumnOrName) -> Column:
     return F.when(col.endswith("\r"), col.substr(F.lit(1), F.length(col) - 1)).otherwise(col)
 
 
-def blank_to_null(c: ColumnOrName) -> Column:
-    """Null for null, empty or whitespace-only text; otherwise unchanged."""
-    col = _col(c)
-    return F.when(strip_whitespace(col) == "", F.lit(None).cast("string")).otherwise(col)
-
-
 def split_list(c: ColumnOrName, sep: str) -> Column:
     """Split packed multi-valued text on the literal separator ``sep``.
 

@@ -11,13 +11,6 @@ from pyspark.sql import functions as F
 from reelmart.functions.text import ColumnOrName, _col, null_if, split_list
 
 
-def project(df: DataFrame, columns: Sequence[ColumnOrName] | Mapping[str, ColumnOrName]) -> DataFrame:
-    """Select, reorder and rename columns. A mapping gives ``{output: input}``."""
-    if isinstance(columns, Mapping):
-        return df.select(*[_col(src).alias(out) for out, src in columns.items()])
-    return df.select(*columns)
-
-
 def contains_any(c: ColumnOrName, terms: Sequence[str]) -> Column:
     """Case-sensitive substring test on any of ``terms``; null never passes."""
     col = _col(c)
@@ -31,16 +24,6 @@ def has_token(c: ColumnOrName, tokens: Sequence[str], sep: str = ",") -> Column:
                       F.lit(False))
 
 
-def filter_contains_any(df: DataFrame, column: str, terms: Sequence[str]) -> DataFrame:
-    """Keep rows whose ``column`` contains any of ``terms`` as a substring."""
-    return df.where(contains_any(column, terms))
-
-
-def filter_has_token(df: DataFrame, column: str, tokens: Sequence[str], sep: str = ",") -> DataFrame:
-    """Keep rows whose ``column`` has one of ``tokens`` as a whole element."""
-    return df.where(has_token(column, tokens, sep))
-
-
 def all_present(columns: Sequence[str]) -> Column:
     """True when every listed column is non-null."""
     return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns])

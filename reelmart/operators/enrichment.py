@@ -29,14 +29,6 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column
     return picked.select(*keys, *[F.col("_row")[c].alias(c) for c in others])
 
 
-def earliest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName]) -> DataFrame:
-    """One row per ``keys`` value: the row that is least in ``order_by``."""
-    others = [c for c in df.columns if c not in keys]
-    order = F.struct(*[_col(c) for c in order_by])
-    picked = df.groupBy(*keys).agg(F.min_by(F.struct(*others), order).alias("_row"))
-    return picked.select(*keys, *[F.col("_row")[c].alias(c) for c in others])
-
-
 def response_outcome(body: ColumnOrName, flag: str = "Response") -> Column:
     """Classify a lookup answer: ``'empty'`` (null or blank), ``'not_json'`` (not
     a JSON object), ``'no_flag'`` (flag missing or null), ``'rejected'`` (flag

@@ -98,12 +98,6 @@ def slice_positions(df: DataFrame, position: str, start: int, stop: int) -> Data
     return df.where((F.col(position) >= F.lit(start)) & (F.col(position) < F.lit(stop)))
 
 
-def slice_rows(df: DataFrame, order_by: Sequence[ColumnOrName], start: int, stop: int,
-               position: str = "position") -> DataFrame:
-    """The half-open range ``[start, stop)`` of rows in ``order_by`` order."""
-    return slice_positions(with_positions(df, order_by, position), position, start, stop)
-
-
 def preview(df: DataFrame, n: int, order_by: Sequence[ColumnOrName]) -> DataFrame:
     """The first ``n`` rows in a stated order (a top-k: each task keeps ``n`` rows)."""
     return df.orderBy(*[_col(c) for c in order_by]).limit(n)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from reelmart.plans import credits, crosscheck, details, keys, listings, marts, profiles, published, refresh, responses
+from reelmart.plans import (
+    cast_star, collection, credits, crosscheck, details, history, keys, listings, marts, profiles, published, refresh,
+    responses,
+)
 from reelmart.streaming import credits as stream_credits
 from reelmart.streaming import details as stream_details
 from reelmart.streaming import listings as stream_listings
@@ -36,11 +39,13 @@ JOBS = {
     "director_rating_totals": marts.director_rating_totals,
     "rating_by_language": marts.rating_by_language,
     "describe_complete_fact": marts.describe_complete_fact,
+    "star_preview": marts.star_preview,
     # profiles
     "profile_trusted_details": profiles.profile_trusted_details,
     "approx_details_profile": profiles.approx_details_profile,
     "approx_films_per_country": profiles.approx_films_per_country,
     "table_column_info": profiles.table_column_info,
+    "describe_detail_tables": profiles.describe_detail_tables,
     # credits
     "parse_credit_lines": credits.parse_credit_lines,
     "trusted_credits": published.trusted_credits,
@@ -51,6 +56,7 @@ JOBS = {
     "credits_per_film": credits.credits_per_film,
     "describe_trusted_credits": credits.describe_trusted_credits,
     "describe_parsed_credits": credits.describe_parsed_credits,
+    "credits_star": cast_star.credits_star,
     # lookups
     "latest_valid_responses": responses.latest_valid_responses,
     "response_quarantine": published.response_quarantine,
@@ -62,6 +68,8 @@ JOBS = {
     "key_slice": keys.key_slice,
     "collect_details": published.collect_details,
     "collect_details_resumable": keys.collect_details_resumable,
+    "collect_details_by_run_date": collection.collect_details_by_run_date,
+    "film_detail_history": history.film_detail_history,
     # listings
     "listing_results": listings.listing_results,
     "resolve_listing_ids": listings.resolve_listing_ids,
@@ -75,8 +83,10 @@ JOBS = {
     "land_detail_responses": published.land_detail_responses,
     "film_cast_with_details": crosscheck.film_cast_with_details,
     "rating_source_gap": crosscheck.rating_source_gap,
+    "recover_unmapped_listing_ids": crosscheck.recover_unmapped_listing_ids,
     # end to end and streaming
     "refresh_film_marts": refresh.refresh_film_marts,
+    "refresh_marts_from_credits": collection.refresh_marts_from_credits,
     "stream_trusted_credits": stream_credits.stream_trusted_credits,
     "stream_candidate_ids": stream_credits.stream_candidate_ids,
     "stream_trusted_details": stream_details.stream_trusted_details,

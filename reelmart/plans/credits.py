@@ -63,10 +63,14 @@ def genre_token_test():
     return has_token("genero", CANDIDATE_GENRES, GENRE_SEPARATOR)
 
 
+def kept_credits_frame(lines: DataFrame) -> DataFrame:
+    """Fantasy or Sci-Fi rows (substring test), typed, repeats included."""
+    return typed_credits_frame(lines, keep=[]).where(genre_substring_test())
+
+
 def trusted_credits_frame(lines: DataFrame) -> DataFrame:
     """Fantasy or Sci-Fi rows (substring test), typed, exact duplicates removed."""
-    typed = typed_credits_frame(lines, keep=[])
-    return dedup_rows(typed.where(genre_substring_test()))
+    return dedup_rows(kept_credits_frame(lines))
 
 
 def candidate_ids_frame(lines: DataFrame) -> DataFrame:

@@ -32,18 +32,20 @@ def explode_batches_frame(batches: DataFrame) -> DataFrame:
     return explode_json_arrays(batches, "content", DETAIL_FIELDS, keep=["file_path"])
 
 
-def clean_details_frame(records: DataFrame, box_office_type: str = "bigint",
-                        fields: list[str] | None = None) -> DataFrame:
-    """Sentinel nulls, digit stripping and lenient casts, then whole-row dedup.
+def typed_details_frame(records: DataFrame, box_office_type: str = "bigint",
+                        fields: list[str] = DETAIL_FIELDS) -> DataFrame:
+    """Sentinel nulls, digit stripping and lenient casts; other columns stay as they are.
 
     ``N/A`` is nulled while every field is still text, so typing never meets it.
     """
-    fields = fields or DETAIL_FIELDS
     typing = {k: v for k, v in detail_typing(box_office_type).items() if k in fields}
-    rows = records.select(*fields)
-    rows = nullify_sentinels(rows, fields, DETAIL_SENTINEL)
-    rows = coerce_columns(rows, typing)
-    return dedup_rows(rows)
+    return coerce_columns(nullify_sentinels(records, fields, DETAIL_SENTINEL), typing)
+
+
+def clean_details_frame(records: DataFrame, box_office_type: str = "bigint",
+                        fields: list[str] = DETAIL_FIELDS) -> DataFrame:
+    """The typed fields of the records, each distinct row once."""
+    return dedup_rows(typed_details_frame(records.select(*fields), box_office_type, fields))
 
 
 def batch_file_report_frame(batches: DataFrame) -> DataFrame:

@@ -117,7 +117,7 @@ def collect_details_resumable(spark: SparkSession, tables_dir: str, output_root:
     length of the key list, so a stop never costs more than that many slices.
     A wave writes its records (partitioned by slice, replacing only those slice
     partitions), the JSON batch files of each of its slices
-    (``batch_files/slice=<s>/batch=<b>/``; a batch that spans two slices has a
+    (``batch_files/slice=<s>/``; a batch that spans two slices has a
     part in each) and then a progress row naming its slices and record count.
     A restart reads the progress rows, skips finished slices and continues the
     record numbering where they stopped, so no record is written twice and none

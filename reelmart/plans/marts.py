@@ -8,15 +8,22 @@ list is one member) and swaps the director text in the fact for that id.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmart.operators.cleaning import require_non_null
 from reelmart.operators.modeling import build_bridge, build_dimension, build_star, distinct_elements
+from reelmart.operators.ordering import with_positions
 from reelmart.operators.profiling import describe_columns
 from reelmart.plans.details import trusted_details, trusted_details_int32
 from reelmart.plans.schemas import LIST_SEPARATOR, STAR_ID, STAR_KEY, STARS
 
+# The order in which fact rows are listed.
+PREVIEW_ORDER = ["imdbID", "Title", "Year", "Runtime", "Country", "Language", STAR_ID, "BoxOffice", "imdbRating",
+                 "imdbVotes"]
+
 
 def star_frames(trusted: DataFrame, star: str, pin: bool = True) -> tuple[DataFrame, DataFrame]:
     """``(fact, dimension)`` of the named star over a trusted-details frame
@@ -103,6 +110,22 @@ def box_office_with_director(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fact.join(dim, STAR_ID, "inner").select("imdbID", "Title", "Year", "Director", "BoxOffice")
 
 
+def star_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact rows of all three stars with their directors, numbered from 1 within each
+    star in one stated order, so that a page is a range of positions."""
+    trusted = trusted_details(spark, tables_dir).checkpoint()
+    parts = []
+    for star in STARS:
+        rows = star_rows(trusted, star)
+        members = build_dimension(rows, STAR_KEY, STAR_ID)
+        listed = rows.join(members, STAR_KEY, "left")
+        order = [c for c in PREVIEW_ORDER if c in listed.columns]
+        parts.append(with_positions(listed, order, "_position").withColumn("star", F.lit(star)))
+    listed = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return listed.select("star", (F.col("_position") + 1).alias("position"), "imdbID", "Title", "Year", "Runtime",
+                         "Country", "Language", STAR_ID, STAR_KEY, "BoxOffice", "imdbRating", "imdbVotes")
+
+
 # ---------------------------------------------------------------- bridges
 
 def country_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,14 +3,17 @@ column inventory and approximate films per country."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.operators.cleaning import require_non_null
-from reelmart.operators.profiling import approximate_profile, column_info, numeric_profile
+from reelmart.operators.profiling import approximate_profile, column_info, describe_columns, numeric_profile
 from reelmart.functions.text import split_list
 from reelmart.plans.details import trusted_details
-from reelmart.plans.schemas import DETAIL_NUMERIC_COLUMNS, LIST_SEPARATOR
+from reelmart.plans.marts import star_frames
+from reelmart.plans.schemas import DETAIL_NUMERIC_COLUMNS, LIST_SEPARATOR, NARROW_DETAIL_FIELDS
 
 
 def profile_trusted_details(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,6 +31,17 @@ def approx_details_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approximate_profile(trusted_details(spark, tables_dir), DETAIL_NUMERIC_COLUMNS)
 
 
+def describe_detail_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean, standard deviation, min and max of every column of trusted details, of
+    their six-column variant and of the complete star's director dimension."""
+    trusted = trusted_details(spark, tables_dir).checkpoint()
+    tables = {"trusted_details": trusted,
+              "trusted_details_narrow": trusted.select(*NARROW_DETAIL_FIELDS).distinct(),
+              "complete_director_dim": star_frames(trusted, "complete", pin=False)[1]}
+    parts = [describe_columns(table).select(F.lit(name).alias("table_name"), "*") for name, table in tables.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def table_column_info(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each trusted-details column's type and non-null count beside the row count."""
     return column_info(trusted_details(spark, tables_dir))

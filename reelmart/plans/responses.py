@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.operators.cleaning import coerce_columns, nullify_sentinels
 from reelmart.operators.enrichment import (
     VALID, latest_per_key, response_outcome, valid_responses, with_payload,
 )
 from reelmart.functions.numbers import digits_to_integer
+from reelmart.plans.details import typed_details_frame
 from reelmart.plans.keys import key_entries_frame
-from reelmart.plans.schemas import DETAIL_FIELDS, DETAIL_SENTINEL, detail_typing
+from reelmart.plans.schemas import DETAIL_FIELDS
 from reelmart.sources.tables import read_table
 
 ANSWER_ORDER = ["fetched_at", "response_id"]
@@ -44,13 +44,16 @@ def valid_keys_frame(responses: DataFrame) -> DataFrame:
     return responses.where(outcome == VALID).select("request_key").distinct()
 
 
-def current_details_frame(responses: DataFrame) -> DataFrame:
-    """Valid answers cleaned like trusted details, newest per cleaned ``imdbID``."""
+def identified_details_frame(responses: DataFrame) -> DataFrame:
+    """Valid answers cleaned like trusted details, those with an ``imdbID``."""
     valid = valid_responses(responses.select("response_id", "fetched_at", "body"), "body",
                             DETAIL_FIELDS).drop("body")
-    cleaned = coerce_columns(nullify_sentinels(valid, DETAIL_FIELDS, DETAIL_SENTINEL), detail_typing())
-    cleaned = cleaned.where(F.col("imdbID").isNotNull())
-    latest = latest_per_key(cleaned, ["imdbID"], ANSWER_ORDER)
+    return typed_details_frame(valid).where(F.col("imdbID").isNotNull())
+
+
+def current_details_frame(responses: DataFrame) -> DataFrame:
+    """Valid answers cleaned like trusted details, newest per cleaned ``imdbID``."""
+    latest = latest_per_key(identified_details_frame(responses), ["imdbID"], ANSWER_ORDER)
     return latest.select("imdbID", "response_id", "fetched_at",
                          *[c for c in DETAIL_FIELDS if c != "imdbID"])
 

@@ -23,13 +23,15 @@ def batch_payloads(df: DataFrame, batch: str, order: str, fields: Sequence[str],
 
 def write_json_batches(df: DataFrame, path: str, batch: str, order: str, fields: Sequence[str],
                        groups: Sequence[str] = ()) -> None:
-    """Write one JSON array file per batch, in folders ``[<group>=<g>/]<batch>=<n>``.
+    """Write one JSON array file per batch.
 
-    Without ``groups`` the whole of ``path`` is replaced; with them, only the
-    group folders this data carries are (dynamic partition overwrite).
+    Without ``groups`` the whole of ``path`` is replaced by folders ``<batch>=<n>``. With
+    them, files lie in folders ``<group>=<g>``, and each group that the data carries is
+    replaced as a whole, so a shorter rerun leaves no batch of an earlier one behind.
     """
-    keys = [*groups, batch]
-    writer = batch_payloads(df, batch, order, fields, groups).repartition(*keys).write.mode("overwrite")
+    payloads = batch_payloads(df, batch, order, fields, groups).repartition(*groups, batch)
     if groups:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*keys).text(path)
+        (payloads.drop(batch).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .option("maxRecordsPerFile", 1).partitionBy(*groups).text(path))
+    else:
+        payloads.write.mode("overwrite").partitionBy(batch).text(path)

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import posixpath
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 
 
@@ -26,15 +23,3 @@ def write_n_files(df: DataFrame, path: str, files: int) -> None:
 def write_single_file(df: DataFrame, path: str) -> None:
     """Replace the table at ``path`` with a single Parquet file."""
     write_n_files(df, path, 1)
-
-
-def publish_tables(tables: Mapping[str, DataFrame], root: str) -> dict[str, str]:
-    """Write each named table to ``root/<name>`` in the given order (dimension
-    before fact). Plain Parquet has no multi-table commit: a failure between
-    writes leaves the earlier tables replaced until the job is rerun."""
-    paths = {}
-    for name, df in tables.items():
-        path = posixpath.join(root, name)
-        write_parquet(df, path)
-        paths[name] = path
-    return paths

@@ -13,9 +13,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from reelmart.functions.text import ColumnOrName, _col
+from reelmart.functions.text import ColumnOrName, _col, drop_trailing_cr
 
 
 def split_fields(line: ColumnOrName, sep: str = "|") -> Column:
@@ -34,10 +33,12 @@ def parse_delimited(line: ColumnOrName, names: Sequence[str], sep: str = "|") ->
 
 def bind_fields(fields: ColumnOrName, names: Sequence[str]) -> Column:
     """The struct of :func:`parse_delimited` from an array of split fields."""
-    def value(i: int) -> Column:
-        field = F.get(_col(fields), F.lit(i))
-        return F.nullif(F.regexp_replace(field, r'(?s)^"(.*)"$', "$1"), F.lit(""))
-    return F.struct(*[value(i).alias(n) for i, n in enumerate(names)])
+    return F.struct(*[unquoted(F.get(_col(fields), F.lit(i))).alias(n) for i, n in enumerate(names)])
+
+
+def unquoted(field: Column) -> Column:
+    """A split field without the quotes around it; null when empty."""
+    return F.nullif(F.regexp_replace(field, r'(?s)^"(.*)"$', "$1"), F.lit(""))
 
 
 def field_count(line: ColumnOrName, sep: str = "|") -> Column:
@@ -45,18 +46,41 @@ def field_count(line: ColumnOrName, sep: str = "|") -> Column:
     return F.size(split_fields(line, sep))
 
 
-def scan_delimited(spark: SparkSession, path: str, schema: StructType, sep: str = "|",
-                   header: bool = True) -> DataFrame:
-    """Typed scan of delimited files, bound by position to ``schema``.
+def _data_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``file`` and ``line`` of the files at ``path``, without each file's first line and
+    without blank lines. Only a newline ends a line, even within quotes."""
+    # Read as a table of one column: no line holds the separator and nothing is quoted.
+    return spark.read.schema("line string, file string").options(
+        header="true", sep="\x01", quote="", escape="", lineSep="\n", maxCharsPerColumn="-1").csv(path)
+
+
+def scan_text(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of the files at ``path``, first and blank ones included, with ``file``,
+    whether the line belongs to the file's first block (``leading``) and an id that rises
+    within a block (``place``)."""
+    lines = spark.read.schema("line string, file string").option("lineSep", "\n").text(path)
+    return lines.select("file", "line", (F.col("_metadata.file_block_start") == 0).alias("leading"),
+                        F.monotonically_increasing_id().alias("place"))
 
-    Unparseable fields become null, short rows are padded with null and extra
-    fields are dropped.
+
+def scan_delimited(spark: SparkSession, path: str, names: Sequence[str], sep: str = "|") -> DataFrame:
+    """``file`` and the text fields of delimited files, bound by position to ``names``.
+
+    ``path`` holds each file in a folder ``file=<name>``. First lines are headers and are
+    dropped; fields are split as in :func:`parse_delimited`, and blank lines give no row.
     """
-    return (spark.read.schema(schema)
-            .options(sep=sep, header=str(header).lower(), mode="PERMISSIVE")
-            .csv(path))
+    fields = _data_lines(spark, path).select("file", parse_delimited(drop_trailing_cr("line"), names, sep).alias("_f"))
+    return fields.select("file", "_f.*")
+
 
+def scan_with_header(spark: SparkSession, path: str, names: Sequence[str], sep: str = "|") -> DataFrame:
+    """As :func:`scan_delimited`, with the columns ``names`` found by their name in each file's
+    first line; a name that a file lacks gives null."""
+    def fields(line: str) -> Column:
+        return F.transform(split_fields(drop_trailing_cr(line), sep), unquoted)
 
-def scan_with_header(spark: SparkSession, path: str, sep: str = "|") -> DataFrame:
-    """Delimited files with column names from the header and every value as text."""
-    return spark.read.options(header="true", sep=sep, inferSchema="false").csv(path)
+    headers = scan_text(spark, path).where("leading").groupBy("file").agg(
+        F.min_by("line", "place").alias("_header")).select("file", fields("_header").alias("_names"))
+    split = _data_lines(spark, path).select("file", fields("line").alias("_fields")).join(headers, "file")
+    return split.select("file", *[
+        F.get("_fields", F.nullif(F.array_position("_names", n), F.lit(0)).cast("int") - 1).alias(n) for n in names])

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from reelmart.functions.json import array_elements, field_text, is_json_object, parse_json_text
 
@@ -27,11 +26,8 @@ def explode_json_arrays(df: DataFrame, content: str, fields: Sequence[str],
                     *[field_text("_value", f).alias(f) for f in fields]))
 
 
-def scan_json_batches(spark: SparkSession, path: str, fields: Sequence[str],
-                      multiline: bool = False) -> DataFrame:
-    """Read JSON batch files with every listed field as text; other keys are ignored.
-
-    ``multiline`` must be set for files whose array spans several lines.
-    """
-    schema = StructType([StructField(f, StringType(), True) for f in fields])
-    return spark.read.schema(schema).option("multiLine", str(multiline).lower()).json(path)
+def scan_json_batches(spark: SparkSession, path: str, fields: Sequence[str]) -> DataFrame:
+    """``file``, ``element`` and the text fields of JSON batch files, compact or indented, as
+    :func:`explode_json_arrays` reads them. ``path`` holds each file in a folder ``file=<name>``."""
+    contents = spark.read.schema("content string, file string").text(path, wholetext=True)
+    return explode_json_arrays(contents, "content", fields, keep=["file"])
