@@ -2,7 +2,8 @@
 
 Toxic documents go first, then exact copies, then near copies; what is left is mixed so
 that sources take equal shares, and encoded. Every stage takes ``(spark, docs, tables_dir)``
-and returns a DataFrame; all but the last keep the columns of ``documents``.
+and returns a DataFrame; all but the last keep the columns of ``documents``. Mixing adds
+``mix_slot`` and ``mix_place``, and sorting the result by them gives the mixed order.
 """
 
 from __future__ import annotations
@@ -40,12 +41,13 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents in an order that gives every source the same share of the text."""
-    return mix_sources(docs)
+    return mix_sources(docs, keep_order=True)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of every document, with digests of the ids and of the text they decode to."""
-    return encode_documents(docs, default_tokenizer())
+    """Token ids of every document, with digests of the ids and of the text they decode to,
+    and the document's place in the mix."""
+    return encode_documents(docs, default_tokenizer(), keep=["mix_slot", "mix_place"])
 
 
 STAGES: list[tuple[str, Stage]] = [

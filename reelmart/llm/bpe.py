@@ -15,7 +15,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -131,9 +131,10 @@ _LOADED: dict[str, Tokenizer] = {}
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
-                     with_ids: bool = True) -> DataFrame:
+                     with_ids: bool = True, keep: Sequence[str] = ()) -> DataFrame:
     """Encode and decode every document: ``id_col``, ``n_tokens``, ``ids_sha256`` (of the
-    decimal ids joined by commas), ``decoded_sha256`` and, unless left out, ``ids``.
+    decimal ids joined by commas), ``decoded_sha256`` and, unless left out, ``ids``. The
+    columns named in ``keep`` follow as they are.
 
     ``tokenizer_file`` is read once, by the caller's process, and sent to the tasks. Null
     and empty texts have no tokens. Repeated rows give repeated results, rows without id
@@ -161,7 +162,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id
         yield columns
 
     schema = "id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * with_ids
-    return map_texts(docs, id_col, text_col, schema, work).withColumnRenamed("id", id_col)
+    return map_texts(docs, id_col, text_col, schema, work, keep=keep).withColumnRenamed("id", id_col)
 
 
 def default_tokenizer() -> str:

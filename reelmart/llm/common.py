@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -38,15 +38,20 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: int = 1,
 
 
 def map_texts(docs: DataFrame, id_col: str, text_col: str, schema: str,
-              work: Callable[[list, list], Iterator[dict]], most: int = BATCH_BYTES) -> DataFrame:
-    """Apply ``work(ids, texts)`` to slices of all documents; it yields dicts of columns."""
+              work: Callable[[list, list], Iterator[dict]], most: int = BATCH_BYTES,
+              keep: Sequence[str] = ()) -> DataFrame:
+    """Apply ``work(ids, texts)`` to slices of all documents; it yields dicts of columns.
+
+    Columns named in ``keep`` follow unchanged; ``work`` then yields once, a row for each text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, most=most):
             for columns in work(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                yield pa.RecordBatch.from_pydict(columns)
+                kept = {name: batch.column(i) for i, name in enumerate(keep, 2)}
+                yield pa.RecordBatch.from_pydict(columns | kept)
 
-    rows = docs.select(F.col(id_col).cast("bigint").alias("id"), text_bytes(text_col).alias("text"))
-    return rows.mapInArrow(run, schema)
+    rows = docs.select(F.col(id_col).cast("bigint").alias("id"), text_bytes(text_col).alias("text"), *keep)
+    kinds = "".join(f", `{name}` {docs.schema[name].dataType.simpleString()}" for name in keep)
+    return rows.mapInArrow(run, schema + kinds)
 
 
 def free_name(df: DataFrame, stem: str) -> str:

@@ -121,12 +121,16 @@ def with_mix_slots(docs: DataFrame, weights: Mapping[str, float] | None = None,
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, id_col: str = "doc_id",
-                text_col: str = "text", source_col: str = "source") -> DataFrame:
+                text_col: str = "text", source_col: str = "source", keep_order: bool = False) -> DataFrame:
     """All of ``docs``, its columns as they were, sorted into the mixed order across and
-    within partitions, so that files written from it are read back in that order."""
-    slot, place = free_name(docs, "mix_slot"), free_name(docs, "mix_place")
+    within partitions.
+
+    Spark reads several files back in an order of its own. With ``keep_order`` the columns
+    ``mix_slot`` and ``mix_place`` are added, and sorting by them restores the mixed order."""
+    slot, place = ("mix_slot", "mix_place") if keep_order else (free_name(docs, "mix_slot"), free_name(docs, "mix_place"))
     mixed = with_mix_slots(docs, weights, id_col, text_col, source_col, slot, place)
-    return mixed.repartitionByRange(slot, place).sortWithinPartitions(slot, place).drop(slot, place)
+    ordered = mixed.repartitionByRange(slot, place).sortWithinPartitions(slot, place)
+    return ordered if keep_order else ordered.drop(slot, place)
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

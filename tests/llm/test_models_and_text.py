@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 
@@ -9,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from reelmart.llm import ball_tree, bpe, mixing, quality, quotes, toxicity
 
 DOCS = "doc_id long, text string, source string, score string"
@@ -73,6 +75,21 @@ def test_mix_keeps_every_row_and_follows_weights(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mixed_order_outlives_files_of_unequal_size(spark, scratch):
+    # Documents made up for the test: the later ones are longer, so later files are larger.
+    rows = [(i, f"{i} " * (20 + i), "abc"[i % 3], "") for i in range(900)] + [(None, None, None, "")] * 2
+    docs = spark.createDataFrame(rows, DOCS)
+    expected = [r.doc_id for r in mixing.with_mix_slots(docs).orderBy("slot", "place").collect()]
+    mixed = corpus_pipeline.mix(spark, docs, "").repartitionByRange(7, F.sqrt("mix_slot"), "mix_place")
+    mixed.write.parquet(f"{scratch}/mixed")
+    encoded = corpus_pipeline.encode(spark, spark.read.parquet(f"{scratch}/mixed"), "")
+    encoded.write.parquet(f"{scratch}/encoded")
+    found = spark.read.parquet(f"{scratch}/encoded").orderBy("mix_slot", "mix_place").collect()
+    assert [r.doc_id for r in found] == expected
+    texts = {r[0]: r[1] or "" for r in rows}
+    assert all(r.decoded_sha256 == hashlib.sha256(texts[r.doc_id].encode()).hexdigest() for r in found)
+
+
 def labelled(spark, bad: str):
     rng = random.Random(9)
     rows = []
