@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -54,19 +55,33 @@ def test_documents_are_encoded_with_nulls_and_repeats(spark):
     assert [(r.doc_id, r.n_tokens, len(r.ids)) for r in found] == [(None, 0, 0), (1, 2, 2), (1, 2, 2)]
 
 
-def test_cycle_stays_within_a_block_of_its_target():
-    shares = mixing.whole_shares({"a": 5, "b": 1.3, "c": 0.01, "d": 2}, 200)
-    given = mixing.schedule_cycle(shares)
-    assert sorted(s for slots in given.values() for s in slots) == list(range(200))
-    for source, slots in given.items():
-        for now in range(201):
-            assert abs(sum(s < now for s in slots) - now * shares[source] / 200) < 1
+@pytest.mark.parametrize("weights", [
+    {"a": 5, "b": 1.3, "c": 0.01, "d": 2}, dict.fromkeys("abc", 1), dict.fromkeys("abcdefghijklmnopqrs", 0.1),
+    {"a": 0.9999, "b": 0.0001}, {"a": 1 / 3, "b": 0.123456789, "c": 2 ** 0.5}])
+def test_mix_stays_within_a_block_of_the_exact_weights(weights):
+    total, many = sum(map(Fraction, map(str, weights.values()))), 20000
+    owners = {}
+    for source, first, until, start, length, slots in mixing.schedule_phases(dict.fromkeys(weights, many), weights):
+        for at in range(until - first):
+            slot = start + at // len(slots) * length + slots[at % len(slots)]
+            assert owners.setdefault(slot, source) == source
+    assert sorted(owners) == list(range(many * len(weights)))
+    placed = dict.fromkeys(weights, 0)
+    for now in range(many):  # no source can have ended yet
+        placed[owners[now]] += 1
+        if now % 7 == 0 or now > many - 100:
+            assert all(abs(n - (now + 1) * Fraction(str(weights[s])) / total) < 1 for s, n in placed.items())
+
+
+def test_sources_without_weight_come_last():
+    rows = mixing.schedule_phases({"a": 3, "b": 2, "c": 0}, {"a": 0, "b": 1, "c": 1})
+    assert [(r[0], r[2] - r[1], r[3]) for r in rows] == [("b", 2, 0), ("a", 3, 2)]
 
 
 def test_mix_keeps_every_row_and_follows_weights(spark):
     rows = [(i, "x" * 99, "big" if i % 3 else "small", "") for i in range(3000)] + [(None, None, None, ""), (None, None, None, "")]
     docs = spark.createDataFrame(rows, DOCS)
-    placed = mixing.with_mix_slots(docs, {"big": 3, "small": 1}, block_bytes=1000, cycle_slots=40)
+    placed = mixing.with_mix_slots(docs, {"big": 3, "small": 1}, block_bytes=1000)
     slots = placed.where("source is not null and slot < 200").groupBy("source").agg(F.count_distinct("slot")).collect()
     shares = dict(map(tuple, slots))
     assert placed.count() == 3002 and abs(shares["big"] / shares["small"] - 3) < 1
