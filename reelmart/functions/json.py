@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.text import ColumnOrName, _col
 
+#: Settings with which ``from_json`` takes only standard JSON.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
+
 
 def parse_json_text(c: ColumnOrName) -> Column:
     """Parse JSON text into a VARIANT; null for null or unreadable text.
@@ -26,16 +29,28 @@ def parse_json_text(c: ColumnOrName) -> Column:
     return F.when((F.size(elements) == 1) & keyed.isNotNull(), F.get(elements, F.lit(0)))
 
 
+def is_json_text(c: ColumnOrName) -> Column:
+    """True when the text is one whole JSON value, of any size.
+
+    The text is read, without being kept, as the value of a key and as the only element of
+    an array. Both reach the key behind it only if nothing follows the value."""
+    reaches_end = lambda before, after: F.coalesce(F.from_json(
+        F.concat(F.lit(before), _col(c), F.lit(after)), "done int", _STRICT)["done"] == 1, F.lit(False))
+    return reaches_end('{"value":', ',"done":1}') & reaches_end('{"value":[', '],"done":1}')
+
+
+def parse_json_array(c: ColumnOrName) -> Column:
+    """The elements of a text that is one JSON array, as ``array<variant>``; null for
+    anything else. Elements are parsed one by one, so VARIANT's size limit holds for each
+    of them and not for the text."""
+    return F.when(is_json_text(c), F.from_json(_col(c), "array<variant>", _STRICT))
+
+
 def is_json_object(v: ColumnOrName) -> Column:
     """True when the VARIANT holds a JSON object."""
     return F.coalesce(F.schema_of_variant(_col(v)).startswith("OBJECT"), F.lit(False))
 
 
-def is_json_array(v: ColumnOrName) -> Column:
-    """True when the VARIANT holds a JSON array."""
-    return F.coalesce(F.schema_of_variant(_col(v)).startswith("ARRAY"), F.lit(False))
-
-
 def array_elements(v: ColumnOrName) -> Column:
     """The elements of a JSON array as ``array<variant>``; null for anything else."""
     return F.try_variant_get(_col(v), "$", "array<variant>")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.functions.json import array_elements, field_text, is_json_object, parse_json_text
+from reelmart.functions.json import field_text, is_json_object, parse_json_array
 
 
 def explode_json_arrays(df: DataFrame, content: str, fields: Sequence[str],
@@ -19,7 +19,7 @@ def explode_json_arrays(df: DataFrame, content: str, fields: Sequence[str],
     that does not parse, or is not an array, yields no rows; non-object elements
     are skipped but keep their place in the numbering.
     """
-    parsed = df.select(*keep, F.posexplode(array_elements(parse_json_text(content)))
+    parsed = df.select(*keep, F.posexplode(parse_json_array(content))
                        .alias("_pos", "_value"))
     return (parsed.where(is_json_object("_value"))
             .select(*keep, F.col("_pos").cast("int").alias(element),

@@ -12,6 +12,7 @@ from reelmart.functions.json import field_text, parse_json_text
 from reelmart.functions.numbers import number_text, plain_decimal, to_float32
 from reelmart.operators.enrichment import with_payload
 from reelmart.plans.credits import candidate_ids_frame
+from reelmart.plans.details import batch_file_report_frame, explode_batches_frame
 from reelmart.plans.published import land_series_export
 from reelmart.sources.delimited import field_count, parse_delimited
 from reelmart.sources.tables import files_fingerprint
@@ -47,6 +48,28 @@ def test_json_text_is_one_whole_value(spark):
     assert [(r.outcome, r.b) for r in outcomes.collect()] == [("not_json", None), ("valid", "2")]
 
 
+def test_batch_files_are_whole_arrays_of_any_kind(spark):
+    # Files made up for the test.
+    contents = ['[{"imdbID":"1"}]', ' [{"imdbID":"1","imdbID":"2"}, 5, null, "{\\"imdbID\\":\\"3\\"}", [1]] ', "[]", '{"imdbID":"1"}', "5", "null",
+                '[{"imdbID":"1"}] junk', '[{"imdbID":"1"}]]', '[{"imdbID":"1"}]}', '[{"imdbID":"1"}],[]', '[{"imdbID":"1"}],"done":1}',
+                '[{"imdbID":"1"}]],"done":1}', '[{"imdbID":"1"}],"a":1', "[{'imdbID':1}]", '[{"imdbID":', "[NaN]", "", None]
+    files = texts(spark, *contents).select(F.col("i").cast("string").alias("file_path"), F.lit(None).alias("landed_at"), F.col("v").alias("content"))
+    report = {int(r.file_path): (r.reason, r.records, r.objects) for r in batch_file_report_frame(files).collect()}
+    assert [report[i] for i in range(3)] == [(None, 1, 1), (None, 5, 1), (None, 0, 0)]
+    assert [report[i][0] for i in range(3, len(contents))] == ["not_array"] * 3 + ["not_json"] * (len(contents) - 6)
+    assert [(r.file_path, r.element, r.imdbID) for r in explode_batches_frame(files).orderBy("file_path").collect()] == [("0", 0, "1"), ("1", 0, "2")]
+
+
+def test_a_batch_file_above_the_variant_limit_keeps_its_records(spark):
+    # One made-up file of 140 MB.
+    record = F.concat(F.lit(',{"imdbID":"tt1","Plot":"'), F.repeat(F.lit("x"), (F.col("id") + 1_000_000).cast("int")), F.lit('"}'))
+    files = spark.range(1).select(F.lit("f").alias("file_path"), F.lit(None).alias("landed_at"), F.concat(
+        F.lit('[{"imdbID":"tt0"}'), F.repeat(record, (F.col("id") + 140).cast("int")), F.lit("]")).alias("content"))
+    assert explode_batches_frame(files).groupBy("imdbID").count().orderBy("imdbID").collect() == [("tt0", 1), ("tt1", 140)]
+    report = batch_file_report_frame(files).first()
+    assert (report.reason, report.records, report.objects) == (None, 141, 141) and report.chars > 128 << 20
+
+
 def test_numbers_beyond_their_type_are_null_and_small_ones_plain(spark):
     row = texts(spark, "9" * 400).select(plain_decimal("v"), to_float32("v")).first()
     assert tuple(row) == (None, None)
