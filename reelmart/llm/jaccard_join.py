@@ -37,8 +37,12 @@ from reelmart.session import ensure_checkpoint_dir, work_root
 SHINGLE_WORDS, PERCENT = 3, 90
 #: Coordinates of a point, points in a leaf, and members of a list that are searched together.
 GROUPS, LEAF, BLOCK = 64, 32, 1024
+#: 64-bit words of the bitmap that tells which texts are read again: a broadcast of about 1 MB.
+BITMAP_WORDS = 1 << 16
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 NO_ID = 2 ** 63 - 1
+#: A digest of the n-grams; texts with the same ones are one point.
+_SET = ["high", "low"]
 
 
 def shingle_hashes(text: bytes, words: int) -> np.ndarray:
@@ -121,6 +125,17 @@ def bounded_pairs(pairs: DataFrame, points: DataFrame, percent: int) -> DataFram
     return pairs.select("a", "b", "counts_a", "counts_b").mapInArrow(keep, "a bigint, b bigint")
 
 
+def marked_rows(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows whose ``id`` is one of ``ids``, and a few others that share its bit of a bitmap.
+
+    This spares most texts the shuffle of an exact join. With very many ids all rows pass."""
+    word = F.pmod(F.shiftright(F.xxhash64("id"), 6), F.lit(BITMAP_WORDS))
+    flag = F.expr("shiftleft(1L, cast(xxhash64(id) & 63 as int))")
+    bitmap = ids.groupBy(word.alias("word")).agg(F.bit_or(flag).alias("bits"))
+    return (rows.withColumn("word", word).join(F.broadcast(bitmap), "word")
+            .where(F.col("bits").bitwiseAND(flag) != 0).drop("word", "bits"))
+
+
 def verified_pairs(pairs: DataFrame, points: DataFrame, docs: DataFrame, words: int, percent: int,
                    id_col: str, text_col: str) -> DataFrame:
     """Those of ``pairs`` that share enough n-grams, compared one by one. Only texts in a pair are read again."""
@@ -141,9 +156,9 @@ def verified_pairs(pairs: DataFrame, points: DataFrame, docs: DataFrame, words:
                 passed.append(bool(enough(overlap, len(a) + len(b), percent)))
             yield batch.select([0, 1]).filter(pa.array(passed, pa.bool_()))
 
-    named = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(points, "node")
+    named = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(points, "node").select("id", "node", *_SET)
     texts = docs.select(F.coalesce(F.col(id_col).cast("bigint"), F.lit(NO_ID)).alias("id"), text_bytes(text_col).alias("text"))
-    sets = (texts.join(named.select("id", "node", "high", "low"), "id").select("node", "high", "low", "text")
+    sets = (marked_rows(texts, named).join(named, "id").select("node", *_SET, "text")
             .mapInArrow(rebuild, "node bigint, hashes binary").dropDuplicates(["node"]))
     for side in ("a", "b"):
         pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("hashes").alias(f"hashes_{side}")), side)
@@ -202,12 +217,10 @@ def join_similar(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PER
     ensure_checkpoint_dir(spark, work_root(spark))
     indexed = (index_texts(docs, words, percent, id_col, text_col).withColumn("id", F.coalesce("id", F.lit(NO_ID)))
                .withColumn("row", F.monotonically_increasing_id()).checkpoint())
-    # Texts with the same n-grams are one point.
-    same = ["high", "low"]
-    points = indexed.where("size > 0").groupBy(*same).agg(
+    points = indexed.where("size > 0").groupBy(*_SET).agg(
         F.min(F.struct("row", "id")).alias("of"), F.min("id").alias("least"), F.first("size").alias("size"),
         F.first("counts").alias("counts"), F.first("keys").alias("keys")).select(
-        F.col("of.row").alias("node"), F.col("of.id").alias("id"), "least", "size", *same, "counts", "keys")
+        F.col("of.row").alias("node"), F.col("of.id").alias("id"), "least", "size", *_SET, "counts", "keys")
     postings = points.select("node", F.explode("keys").alias("key"))
     points = points.drop("keys").checkpoint()
     hubs = postings.groupBy("key").agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("length")).where("length > 1")
@@ -216,10 +229,10 @@ def join_similar(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PER
     links = verify(bounded_pairs(lists.select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct(), points, percent)).checkpoint()
     between = pairs_between_components(lists.where("length > 2"), connected_components(links), points, percent)
     roots = connected_components(links.unionByName(verify(between)))
-    rooted = points.select("node", "least", *same).join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    rooted = points.select("node", "least", *_SET).join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     components = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    of_set = rooted.join(components, "root").select(*same, "component_id")
-    return indexed.select("id", "size", *same).join(of_set, same, "left").select(
+    of_set = rooted.join(components, "root").select(*_SET, "component_id")
+    return indexed.select("id", "size", *_SET).join(of_set, _SET, "left").select(
         F.nullif("id", F.lit(NO_ID)).alias(id_col), F.col("size").alias("n_shingles"),
         F.nullif(F.coalesce("component_id", "id"), F.lit(NO_ID)).alias("component_id"))
 
