@@ -73,6 +73,31 @@ def with_cumulative(df: DataFrame, order_by: Sequence[ColumnOrName], weight: Col
             .drop("_part", "_local", "_offset", "_w"))
 
 
+def with_earlier(df: DataFrame, group: Sequence[str], order_by: Sequence[str], value: Column, name: str) -> DataFrame:
+    """Add ``name``, the latest non-null ``value`` among the rows before each row in its
+    ``group``, in ascending order of ``order_by`` (null where there is none).
+
+    Each range partition looks back by itself. What its first group needs from before is
+    handed over: the table of partition ends has two rows for each partition, so a group
+    that fills many partitions is never gathered in one task.
+    """
+    pinned = sort_and_pin(df.withColumn("_value", value), [*group, *order_by])
+    tagged = pinned.withColumn("_part", F.spark_partition_id())
+    before = Window.partitionBy(*group, "_part").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
+    local = tagged.withColumn(name, F.last("_value", ignorenulls=True).over(before))
+    ends = tagged.groupBy("_part").agg(
+        F.min(F.struct(*group)).alias("_asks"),
+        F.max(F.when(F.col("_value").isNotNull(), F.struct(F.struct(*group).alias("g"), F.struct(*order_by).alias("o"),
+                                                           F.col("_value").alias("v")))).alias("_held"))
+    handed = (ends.select("_part", F.lit(0).alias("_turn"), F.col("_asks").alias("_group"), F.lit(None).alias("_given"))
+              .unionByName(ends.select("_part", F.lit(1).alias("_turn"), F.col("_held.g").alias("_group"), F.col("_held.v").alias("_given"))))
+    so_far = Window.partitionBy("_group").orderBy("_part", "_turn").rowsBetween(Window.unboundedPreceding, -1)
+    handed = handed.withColumn("_given", F.last("_given", ignorenulls=True).over(so_far)).where("_turn = 0")
+    return (local.join(F.broadcast(handed.drop("_turn")), "_part")
+            .withColumn(name, F.coalesce(name, F.when(F.struct(*group).eqNullSafe(F.col("_group")), F.col("_given"))))
+            .drop("_value", "_part", "_group", "_given"))
+
+
 def assign_ids(df: DataFrame, order_by: Sequence[ColumnOrName], id_name: str,
                partitions: int | None = None) -> DataFrame:
     """A unique, dense long id per row, from 0, in the order ``order_by``."""

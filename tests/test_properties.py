@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import random
+
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from reelmart.operators.ordering import assign_batches, with_positions
+from reelmart.operators.ordering import assign_batches, with_earlier, with_positions
 from reelmart.plans import credits, keys, marts
 from reelmart.plans.details import trusted_details
 from reelmart.plans.schemas import STARS
@@ -96,3 +99,20 @@ def test_latest_per_key_with_a_hot_key(spark):
     got = {r.key: (r.ts, r.value) for r in latest_per_key(df, ["key"], ["ts"]).collect()}
     assert got["hot"] == (2999, "v2999")
     assert len(got) == 501 and got["k7"] == (5507, "w5507")
+
+
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_latest_earlier_value_is_handed_from_partition_to_partition(spark, partitions):
+    rng = random.Random(partitions)
+    rows = [(rng.choice([None, 1, 1, 1, 1, 2, 3]), i, rng.choice([None, None, i])) for i in range(400)]
+    rng.shuffle(rows)
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        df = spark.createDataFrame(rows, "g int, t int, v int")
+        found = {(r.g, r.t): r.earlier for r in with_earlier(df, ["g"], ["t"], F.col("v"), "earlier").collect()}
+        assert with_earlier(df.limit(0), ["g"], ["t"], F.col("v"), "earlier").count() == 0
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", 8)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert found == {(g, t): max((v for h, s, v in rows if h == g and s < t and v is not None), default=None) for g, t, _ in rows}
