@@ -28,7 +28,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: int = 1,
     """The same rows in slices of about ``most`` bytes of text, one row at least."""
     for batch in batches:
         start = total = 0
-        for i, size in enumerate(pc.binary_length(batch.column(column)).to_pylist()):
+        for i, size in enumerate(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()):
             if total and total + size > most:
                 yield batch.slice(start, i - start)
                 start, total = i, 0

@@ -96,9 +96,13 @@ def with_mix_slots(docs: DataFrame, weights: Mapping[str, Real] | None = None, i
     sources it leaves out get the mean of those given. A null source counts as an empty
     name, a null text as empty. Repeated rows keep their own places. The calling process sees
     the table of sources and one cycle of the schedule, or a number for each block of the mix
-    where the weights do not repeat within it.
+    where the weights do not repeat within it. Columns of ``docs`` named as ``slot`` or
+    ``place`` are replaced.
     """
-    names = {k: free_name(docs, f"mix_{k}") for k in ("source", "size", "hash", "group", "before", "groups", "end")}
+    docs = docs.drop(slot, place)
+    names = {k: free_name(docs, f"mix_{k}_") for k in (
+        "source", "size", "hash", "group", "before", "groups", "end", "of", "first", "until", "start", "length", "taken",
+        "planned", "phase", "row", "slots")}
     source, size, order, group = (F.col(names[k]) for k in ("source", "size", "hash", "group"))
     sized = docs.withColumns({
         names["source"]: F.coalesce(F.col(source_col).cast("string"), F.lit("")),
@@ -124,19 +128,19 @@ def with_mix_slots(docs: DataFrame, weights: Mapping[str, Real] | None = None, i
               .join(before, [names["source"], names["group"]])
               .withColumn(place, F.col(place) + F.col(names["before"])))
     spans = spark.createDataFrame([(*phase[:5], len(phase[5])) for phase in phases],
-                                  "_of string, _first bigint, _until bigint, _start bigint, _length bigint, _taken bigint")
+                                  "{of} string, {first} bigint, {until} bigint, {start} bigint, {length} bigint, {taken} bigint".format(**names))
     plan = spark.createDataFrame(
         [(source, first, at // ROW_SLOTS, slots[at:at + ROW_SLOTS])
          for source, first, _, _, _, slots in phases for at in range(0, len(slots), ROW_SLOTS)],
-        "_source string, _phase bigint, _row bigint, _slots array<bigint>")
+        "{planned} string, {phase} bigint, {row} bigint, {slots} array<bigint>".format(**names))
     block = F.floor(F.col(place) / block_bytes)
-    at = block - F.col("_first")
-    turn = at % F.col("_taken")
-    return (placed.join(F.broadcast(spans), (source == F.col("_of")) & (block >= F.col("_first")) & (block < F.col("_until")))
-            .join(F.broadcast(plan), (source == F.col("_source")) & (F.col("_first") == F.col("_phase"))
-                  & (F.floor(turn / ROW_SLOTS) == F.col("_row")))
-            .withColumn(slot, F.col("_start") + F.floor(at / F.col("_taken")) * F.col("_length")
-                        + F.get("_slots", (turn % ROW_SLOTS).cast("int")))
+    at = block - F.col(names["first"])
+    turn = at % F.col(names["taken"])
+    return (placed.join(F.broadcast(spans), (source == F.col(names["of"])) & (block >= F.col(names["first"])) & (block < F.col(names["until"])))
+            .join(F.broadcast(plan), (source == F.col(names["planned"])) & (F.col(names["first"]) == F.col(names["phase"]))
+                  & (F.floor(turn / ROW_SLOTS) == F.col(names["row"])))
+            .withColumn(slot, F.col(names["start"]) + F.floor(at / F.col(names["taken"])) * F.col(names["length"])
+                        + F.get(names["slots"], (turn % ROW_SLOTS).cast("int")))
             .select(*docs.columns, slot, place))
 
 

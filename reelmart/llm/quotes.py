@@ -4,7 +4,7 @@ A reply carries what it answers as quoted lines, and what that answered as lines
 twice, and so on. The text of a message is parsed into passages: stretches of lines of
 one quote level, ended by a blank line or a change of level. Passages are normalised
 (markers, letter case and spacing do not count) and hashed. Every quoted passage is
-joined to the message that first wrote the same passage in the same thread. The first
+joined to the last message before it that wrote the same passage in the same thread. The first
 quote level names the message that is answered; deeper levels stand in where it is not
 found. What is left is each message's own text and its place in a tree of replies.
 """
@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.operators.ordering import with_earlier
 from reelmart.session import ensure_checkpoint_dir, work_root
 
 _MARKERS = re.compile(r"(?:[ \t]*>)+[ \t]?")
@@ -47,34 +48,33 @@ def passage_hash(passage: str) -> tuple[int, int]:
     return int.from_bytes(digest[:8], "big", signed=True), int.from_bytes(digest[8:], "big", signed=True)
 
 
-def parse_messages(messages: DataFrame, thread_col: str, id_col: str, text_col: str) -> DataFrame:
-    """``thread``, ``id``, ``own_text`` (without quotes) and the hashed ``passages`` of every message."""
+def parse_messages(messages: DataFrame) -> DataFrame:
+    """``thread``, ``id``, ``role``, ``own_text`` (without quotes) and the hashed ``passages`` of every message."""
     kind = pa.list_(pa.struct([("level", pa.int32()), ("place", pa.int32()), ("hash_high", pa.int64()), ("hash_low", pa.int64())]))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parsed = [parse_quotes(t or "") for t in batch.column(2).to_pylist()]
+            parsed = [parse_quotes(t or "") for t in batch.column(3).to_pylist()]
             own = ["\n\n".join(p for level, p in ps if not level) for ps in parsed]
             passages = [[dict(zip(("level", "place", "hash_high", "hash_low"), (level, i, *passage_hash(p))))
                          for i, (level, p) in enumerate(ps)] for ps in parsed]
             yield pa.RecordBatch.from_pydict({
-                "thread": batch.column(0), "id": batch.column(1), "own_text": pa.array(own, pa.string()),
+                "thread": batch.column(0), "id": batch.column(1), "role": batch.column(2), "own_text": pa.array(own, pa.string()),
                 "passages": pa.array(passages, kind)})
 
-    rows = messages.where(F.col(id_col).isNotNull()).select(
-        F.col(thread_col).cast("bigint").alias("thread"), F.col(id_col).cast("bigint").alias("id"),
-        F.col(text_col).cast("string").alias("text"))
-    return rows.mapInArrow(parse, f"thread bigint, id bigint, own_text string, passages {_PASSAGES}")
+    return messages.select("thread", "id", "role", "text").mapInArrow(
+        parse, f"thread bigint, id bigint, role string, own_text string, passages {_PASSAGES}")
 
 
 def link_quotations(parsed: DataFrame) -> DataFrame:
     """``id``, ``level``, ``place`` and ``quoted_id`` of every quoted passage whose author
-    message is found: the first of the same thread that wrote it, before the quoting one."""
-    passages = parsed.select("thread", "id", F.explode("passages").alias("p")).select("thread", "id", "p.*")
-    key = ["thread", "hash_high", "hash_low"]
-    authors = passages.where("level = 0").groupBy(*key).agg(F.min("id").alias("quoted_id"))
-    return (passages.where("level > 0").join(authors, key).where("quoted_id < id")
-            .select("id", "level", "place", "quoted_id"))
+    message is found: the last of the same thread that wrote it, before the quoting one."""
+    passages = (parsed.where("thread is not null").select("thread", "id", F.explode("passages").alias("p"))
+                .select("thread", "id", "p.*").withColumn("own", F.col("level") == 0))
+    # Of one message, what it quotes comes before what it writes: it doesn't quote itself.
+    found = with_earlier(passages, ["thread", "hash_high", "hash_low"], ["id", "own", "place"],
+                         F.when(F.col("own"), F.col("id")), "quoted_id")
+    return found.where("not own and quoted_id is not null").select("id", "level", "place", "quoted_id")
 
 
 def reply_places(ids: DataFrame, parents: DataFrame) -> DataFrame:
@@ -109,16 +109,15 @@ def build_conversations(messages: DataFrame, thread_col: str = "thread_id", id_c
     """
     spark = messages.sparkSession
     ensure_checkpoint_dir(spark, work_root(spark))
-    once = messages.groupBy(F.col(id_col).cast("bigint").alias("message_id")).agg(F.min(F.struct(
-        F.col(thread_col).alias("thread"), F.col(role_col).alias("role"), F.col(text_col).alias("text"))).alias("m"))
-    once = once.select("message_id", "m.*")
-    parsed = parse_messages(once, "thread", "message_id", "text").checkpoint()
+    once = messages.where(F.col(id_col).isNotNull()).groupBy(F.col(id_col).cast("bigint").alias("id")).agg(F.min(F.struct(
+        F.col(thread_col).cast("bigint").alias("thread"), F.col(role_col).cast("string").alias("role"),
+        F.col(text_col).cast("string").alias("text"))).alias("m"))
+    parsed = parse_messages(once.select("id", "m.*")).checkpoint()
     links = link_quotations(parsed).groupBy("id").agg(
         F.min(F.struct("level", -F.col("quoted_id"))).alias("first"), F.sort_array(F.collect_set("quoted_id")).alias("quoted_ids"))
     links = links.select("id", (-F.col("first.col2")).alias("parent_id"), "quoted_ids").checkpoint()
     places = reply_places(parsed.select("id"), links.select("id", "parent_id"))
-    roles = once.select(F.col("message_id").alias("id"), "role")
-    return (parsed.select("id", "own_text").join(places, "id").join(links, "id", "left").join(roles, "id")
+    return (parsed.select("id", "role", "own_text").join(places, "id").join(links, "id", "left")
             .select("conversation_id", "depth", F.col("id").alias("message_id"), "parent_id", "role",
                     F.col("own_text").alias("text"), F.coalesce("quoted_ids", F.array().cast("array<bigint>")).alias("quoted_ids"))
             .sort("conversation_id", "depth", "message_id"))

@@ -17,7 +17,7 @@ variants, which finds exactly the pairs within two bits at a cost linear in the
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -57,13 +57,13 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``id`` and ``fp``, the fingerprint as a signed long, of every document."""
+                 shingle_words: int = SHINGLE_WORDS, keep: Sequence[str] = ()) -> DataFrame:
+    """``id`` and ``fp``, the fingerprint as a signed long, of every document, and its columns ``keep``."""
     def work(ids: list, texts: list) -> Iterator[dict]:
         values = np.array([fingerprint(t, shingle_words) for t in texts], np.uint64)
         yield {"id": pa.array(ids, pa.int64()), "fp": pa.array(values.view(np.int64))}
 
-    return map_texts(docs, id_col, text_col, "id bigint, fp bigint", work)
+    return map_texts(docs, id_col, text_col, "id bigint, fp bigint", work, keep=keep)
 
 
 def _byte(fp: Column, position: int) -> Column:
@@ -98,6 +98,19 @@ def near_links(distinct: DataFrame) -> DataFrame:
     return pairs.unionByName(variants.join(hubs, "variant").select("a", F.col("fp").alias("b")).where("a <> b"))
 
 
+def _with_components(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, keep: Sequence[str] = ()) -> DataFrame:
+    """``id``, ``fp``, ``root`` (names its component) and ``component_id`` of every row, and its columns ``keep``."""
+    spark = docs.sparkSession
+    ensure_checkpoint_dir(spark, work_root(spark))
+    marked = fingerprints(docs, id_col, text_col, shingle_words, keep).checkpoint()
+    distinct = marked.groupBy("fp").agg(F.min("id").alias("least")).checkpoint()
+    roots = connected_components(near_links(distinct))
+    rooted = (distinct.join(roots.withColumnRenamed("node", "fp"), "fp", "left")
+              .select("fp", "least", F.coalesce("root", "fp").alias("root")))
+    components = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
+    return marked.join(rooted.select("fp", "root").join(components, "root"), "fp")
+
+
 def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``id_col``, ``fingerprint`` (16 hex digits) and ``component_id``, the smallest id
@@ -107,26 +120,26 @@ def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     any other. Repeated rows give repeated results. Rows without id take part, but a
     component made of them alone has no id. An empty table gives no rows.
     """
-    spark = docs.sparkSession
-    ensure_checkpoint_dir(spark, work_root(spark))
-    marked = fingerprints(docs, id_col, text_col, shingle_words).checkpoint()
-    distinct = marked.groupBy("fp").agg(F.min("id").alias("least")).checkpoint()
-    roots = connected_components(near_links(distinct))
-    rooted = (distinct.join(roots.withColumnRenamed("node", "fp"), "fp", "left")
-              .select("fp", "least", F.coalesce("root", "fp").alias("root")))
-    components = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    of_fp = rooted.select("fp", "root").join(components, "root").select("fp", "component_id")
-    return marked.join(of_fp, "fp").select(
+    return _with_components(docs, id_col, text_col, shingle_words).select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with the document of the smallest id left of each component."""
-    found = find_near_duplicates(docs, id_col, text_col)
-    gone = free_name(docs, "dropped_id")
-    dropped = (found.where(~F.col(id_col).eqNullSafe(F.col("component_id")))
-               .select(F.col(id_col).alias(gone)).distinct())
-    return docs.join(dropped, F.col(id_col).cast("bigint").eqNullSafe(F.col(gone)), "left_anti")
+    """``docs`` with one row left of each component, all columns as they were.
+
+    The row with the smallest id stays; of texts that share it, the one with the smallest
+    SHA-256. A row without id stays only if no row of its component has one. Rows are told
+    apart by id and text, so a row never goes because of another one with its id.
+    """
+    digest = free_name(docs, "text_digest")
+    tagged = docs.withColumn(digest, F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256))
+    found = _with_components(tagged, id_col, text_col, SHINGLE_WORDS, [digest])
+    keepers = found.groupBy("root").agg(F.min(F.struct(F.col("id").isNull(), "id", F.col(digest).alias("sha"))).alias("k"))
+    keepers = keepers.select(F.col("k.id").alias("keeper"), F.col("k.sha").alias("sha"))
+    kept = tagged.join(keepers, F.col(id_col).cast("bigint").eqNullSafe(F.col("keeper"))
+                       & (F.col(digest) == F.col("sha")), "left_semi")
+    # Only rows that repeat an id together with its text are still more than one here.
+    return kept.dropDuplicates([id_col, digest]).drop(digest)
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.llm.common import free_name, map_texts, read_table
+from reelmart.llm.common import map_texts, read_table, text_slices
 from reelmart.llm.samples import held_out, labelled_sample
 
 #: Labelled documents that a model is fitted on at most, and terms it weighs at most.
@@ -176,12 +176,9 @@ def score_toxicity(docs: DataFrame, model: SentenceModel, id_col: str = "doc_id"
     edge = float(np.log(THRESHOLD / (1 - THRESHOLD)))
 
     def work(ids: list, texts: list) -> Iterator[dict]:
-        global _LOADED
-        if _LOADED is None or _LOADED.weights != weights or _LOADED.bias != bias:
-            _LOADED = SentenceModel(weights, bias)
-        scores, spans = [], []
+        scores, spans, loaded = [], [], _loaded(weights, bias)
         for text in texts:
-            found = _LOADED.sentences(text.decode("utf-8", "replace"))
+            found = loaded.sentences(text.decode("utf-8", "replace"))
             scores.append(noisy_or(np.array([s[2] for s in found])))
             spans.append([{"start": a, "end": b, "score": float(1 / (1 + np.exp(-z)))} for a, b, z in found if z >= edge])
         yield {"id": pa.array(ids, pa.int64()), "score": pa.array(scores, pa.float64()), "offending": pa.array(
@@ -197,12 +194,29 @@ def score_toxicity(docs: DataFrame, model: SentenceModel, id_col: str = "doc_id"
 _LOADED: SentenceModel | None = None
 
 
+def _loaded(weights: dict[str, float], bias: float) -> SentenceModel:
+    """This worker's model with these weights."""
+    global _LOADED
+    if _LOADED is None or _LOADED.weights != weights or _LOADED.bias != bias:
+        _LOADED = SentenceModel(weights, bias)
+    return _LOADED
+
+
 def drop_toxic(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without those whose toxicity score reaches the threshold."""
-    toxic = score_toxicity(docs, train_toxicity(docs, labels, id_col, text_col), id_col, text_col)
-    gone = free_name(docs, "toxic_id")
-    dropped = toxic.where("predicted = 1").select(F.col(id_col).alias(gone)).distinct()
-    return docs.join(dropped, F.col(id_col).cast("bigint").eqNullSafe(F.col(gone)), "left_anti")
+    """``docs`` without those whose toxicity score reaches the threshold, all columns as they were.
+
+    Each row is judged by its own text and nothing else, so rows without id or with a repeated
+    one stay or go by themselves. Null and empty texts stay."""
+    model = train_toxicity(docs, labels, id_col, text_col)
+    weights, bias, at = model.weights, model.bias, docs.columns.index(text_col)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        loaded = _loaded(weights, bias)
+        for batch in text_slices(batches, at):
+            scores = [noisy_or(np.array([s[2] for s in loaded.sentences(t or "")])) for t in batch.column(at).to_pylist()]
+            yield batch.filter(pa.array([s < THRESHOLD for s in scores], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -97,6 +97,13 @@ def test_near_duplicates_keep_every_row_and_drop_all_but_one(docs):
     assert {r.component_id for r in found.values()} == {r.doc_id for r in left.collect() if r.doc_id is not None}
 
 
+def test_near_duplicates_go_by_row_and_not_by_id(spark):
+    text = lambda word: " ".join(f"{word}{i}" for i in range(40))
+    rows = [(1, text("a")), (1, text("b")), (1, text("b")), (2, text("a")), (None, text("a")), (None, text("c")), (None, text("d")), (3, text("d"))]
+    left = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(((r.doc_id or 0), r.text) for r in left) == [(0, text("c")), (1, text("a")), (1, text("b")), (3, text("d"))]
+
+
 def test_repeated_word_windows_match_brute_force(docs):
     count, split = Counter(), {i: (t or "").encode().split() for i, t in made_up_texts()}
     windows = lambda w: [tuple(w[k:k + 35]) for k in range(len(w) - 34)]

@@ -90,6 +90,15 @@ def test_mix_keeps_every_row_and_follows_weights(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mix_leaves_columns_with_its_own_names_alone(spark):
+    rows = [(i, "x" * 99, "ab"[i % 2], i, i, i, i) for i in range(50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _first int, mix_source int, slot int, mix_slot int")
+    mixed = mixing.mix_sources(docs)
+    assert mixed.columns == docs.columns and sorted(map(tuple, mixed.collect())) == rows
+    assert sorted(mixing.mix_sources(docs, keep_order=True).columns) == sorted([*docs.columns, "mix_place"])
+    assert mixing.with_mix_slots(docs).columns == [*(c for c in docs.columns if c != "slot"), "slot", "place"]
+
+
 def test_mixed_order_outlives_files_of_unequal_size(spark, scratch):
     # Documents made up for the test: the later ones are longer, so later files are larger.
     rows = [(i, f"{i} " * (20 + i), "abc"[i % 3], "") for i in range(900)] + [(None, None, None, "")] * 2
@@ -133,6 +142,15 @@ def test_toxic_sentences_are_found_from_document_labels(spark):
     assert toxicity.score_toxicity(docs.limit(0), toxicity.SentenceModel({}, -9.0)).count() == 0
 
 
+def test_toxic_rows_go_by_themselves(spark):
+    docs, labels = labelled(spark, "grobian")  # a made-up insult
+    bad, good = "ven. tes grobian pan. mi", "ven. tes quo pan. mi"
+    odd = [(None, bad), (None, good), (None, None), (7, bad), (7, good), (7, good)]
+    rows = spark.createDataFrame([(i, t, "s", "") for i, t in odd], DOCS)
+    assert [r.text for r in toxicity.drop_toxic(docs.unionByName(rows), labels).where("doc_id is null or doc_id = 7").collect()
+            if r.text is None or r.text.startswith("ven. tes")] == [good, None, good, good]
+
+
 def test_quality_trees_learn_the_shape_of_texts(spark):
     docs, labels = labelled(spark, "#### $$$$ ####")
     scored = quality.score_quality(docs, quality.train_quality(docs, labels)).collect()
@@ -155,6 +173,25 @@ def test_quotes_lead_to_their_authors(spark):
     assert quotes.build_conversations(messages.limit(0)).count() == 0
 
 
+def test_quotes_lead_to_the_latest_earlier_author(spark):
+    # Messages made up for the test: few sentences, often repeated, in one long and some short threads.
+    rng = random.Random(4)
+    rows = []
+    for i in range(300):
+        quoted = [f"{'> ' * rng.randint(1, 2)}say {rng.randrange(9)}" for _ in range(rng.randrange(3))]
+        rows.append((rng.choice([1, 1, 1, 2, 3]), i, "u", "\n\n".join([*quoted, f"Say  {rng.randrange(9)}"])))
+    rng.shuffle(rows)
+    found = quotes.build_conversations(spark.createDataFrame(rows, "thread_id long, message_id long, role string, text string"))
+    parent = {}
+    for thread, i, _, text in rows:
+        links = []
+        for passage in text.split("\n\n")[:-1]:
+            said = [j for other, j, _, t in rows if other == thread and j < i and t.split("\n\n")[-1][-1] == passage[-1]]
+            links += [(passage.count(">"), -max(said))] if said else []
+        parent[i] = -min(links)[1] if links else None
+    assert {r.message_id: r.parent_id for r in found.collect()} == parent
+
+
 def test_long_reply_chains_are_followed(spark):
     ids = spark.range(0, 40).select("id")
     parents = spark.range(1, 40).select("id", (F.col("id") - 1).alias("parent_id"))
