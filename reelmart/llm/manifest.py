@@ -84,8 +84,10 @@ def resume(state, replacement: str, after: str) -> str:
 
 def _subtrees(nodes: DataFrame, height: int) -> DataFrame:
     """One row per subtree of ``nodes`` (``tree``, ``place``, ``total`` and ``node``), leaves in order."""
-    return (nodes.groupBy("tree", F.floor(F.col("place") / ARITY ** height).alias("place"))
-            .agg(F.first("total").alias("total"), F.lit(height).alias("height"), F.sort_array(F.collect_list(F.struct("place", "node"))).alias("nodes")))
+    # One key of both parts: rows that a join has dealt by tree alone are dealt anew.
+    return (nodes.groupBy(F.struct("tree", F.floor(F.col("place") / ARITY ** height).alias("place")).alias("at"))
+            .agg(F.first("total").alias("total"), F.lit(height).alias("height"),
+                 F.sort_array(F.collect_list(F.struct("place", "node"))).alias("nodes")).select("at.*", "total", "height", "nodes"))
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
