@@ -11,6 +11,7 @@ from reelmart.operators.ordering import assign_ids
 from reelmart.plans.credits import trusted_credits
 from reelmart.plans.published import job_path
 from reelmart.sinks.parquet import write_parquet
+from reelmart.sinks.releases import release
 
 #: Per dimension, its id and the credits columns whose combinations are its members.
 DIMENSIONS = {
@@ -40,5 +41,6 @@ def publish_cast_star(spark: SparkSession, credits: DataFrame, root: str) -> dic
 
 def credits_star(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish trusted credits as a cast fact with a film and an artist dimension; returns the fact."""
-    paths = publish_cast_star(spark, trusted_credits(spark, tables_dir), job_path(spark, tables_dir, "credits_star"))
+    with release(spark, job_path(spark, tables_dir, "credits_star")) as folder:
+        paths = publish_cast_star(spark, trusted_credits(spark, tables_dir), folder)
     return spark.read.parquet(paths["cast_fact"])

@@ -23,6 +23,7 @@ from reelmart.plans.schemas import DETAIL_FIELDS, LIST_SEPARATOR, MAX_BATCH_RECO
 from reelmart.sinks.json_batches import write_json_batches
 from reelmart.sinks.key_list import write_key_list
 from reelmart.sinks.parquet import write_parquet, write_single_file
+from reelmart.sinks.releases import release
 
 
 def collect_details_by_run_date(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,11 +53,15 @@ def refresh_marts_from_credits(spark: SparkSession, tables_dir: str) -> DataFram
     """From the credits export to the marts: list the candidate films, collect their details,
     clean them and publish two stars and both bridges; returns what became of every film id.
 
-    All outputs lie in the job's folder and are replaced: ``key_list``, ``batches`` (JSON files
-    of 100 records), ``trusted_details``, the box-office and ratings stars, each dimension
-    before its fact, ``country_bridge`` and ``language_bridge``.
+    All outputs are published as one release: ``key_list``, ``batches`` (JSON files of 100
+    records), ``trusted_details``, the box-office and ratings stars, each dimension before its
+    fact, ``country_bridge`` and ``language_bridge``.
     """
-    root = job_path(spark, tables_dir, "refresh_marts_from_credits")
+    with release(spark, job_path(spark, tables_dir, "refresh_marts_from_credits")) as folder:
+        return _publish_from_credits(spark, tables_dir, folder)
+
+
+def _publish_from_credits(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
     path = lambda name: posixpath.join(root, name)
     ids = candidate_film_ids(spark, tables_dir).where("id IS NOT NULL").checkpoint()
     write_key_list(ids, "id", path("key_list"))

@@ -1,9 +1,10 @@
 """Jobs that publish their tables and files and return the rows they published.
 
 Each job owns a folder under the shared work folder, named for the job and for where its
-input tables live, so a run replaces its own earlier output and never the files of another
-job. Results are read back from what was written; where the files hold less than the
-result (a key list, JSON batches), the pinned rows that were written are returned.
+input tables live. A run publishes its tables as a new release there (see
+``reelmart.sinks.releases``), so what an earlier run returned stays readable. Results are
+read back from what was written; where the files hold less than the result (a key list,
+JSON batches), the pinned rows that were written are returned.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ from reelmart.plans.schemas import (
 )
 from reelmart.session import work_path
 from reelmart.sinks.key_list import write_key_list
-from reelmart.sinks.parquet import write_parquet
 from reelmart.sinks.raw_zone import land_raw
+from reelmart.sinks.releases import publish_table, release
 from reelmart.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -69,26 +70,28 @@ def land_detail_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- trusted tables
 
 def trusted_credits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replace the trusted credits table, a single file, and return it."""
-    path = job_path(spark, tables_dir, "trusted_credits")
-    credits.publish_trusted_credits(spark, tables_dir, path)
+    """Publish the trusted credits table, a single file, and return it."""
+    with release(spark, job_path(spark, tables_dir, "trusted_credits")) as folder:
+        path = posixpath.join(folder, "trusted")
+        credits.publish_trusted_credits(spark, tables_dir, path)
     return spark.read.parquet(path)
 
 
 def trusted_details(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replace the trusted details table, a single file, and return it. Unreadable batch
+    """Publish the trusted details table, a single file, and return it. Unreadable batch
     files are listed in the table ``unreadable`` beside it and counted in the log."""
-    root = job_path(spark, tables_dir, "trusted_details")
-    path = posixpath.join(root, "trusted")
-    result = details.publish_trusted_details(spark, tables_dir, path, posixpath.join(root, "unreadable"))
+    with release(spark, job_path(spark, tables_dir, "trusted_details")) as folder:
+        path = posixpath.join(folder, "trusted")
+        result = details.publish_trusted_details(spark, tables_dir, path, posixpath.join(folder, "unreadable"))
     log.info("%d batch files could not be read", result["quarantined_files"])
     return spark.read.parquet(path)
 
 
 def trusted_details_narrow(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replace the six-column trusted details table, four files, and return it."""
-    path = job_path(spark, tables_dir, "trusted_details_narrow")
-    details.publish_trusted_details_narrow(spark, tables_dir, path)
+    """Publish the six-column trusted details table, four files, and return it."""
+    with release(spark, job_path(spark, tables_dir, "trusted_details_narrow")) as folder:
+        path = posixpath.join(folder, "trusted")
+        details.publish_trusted_details_narrow(spark, tables_dir, path)
     return spark.read.parquet(path)
 
 
@@ -97,7 +100,8 @@ def trusted_details_narrow(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _star(spark: SparkSession, tables_dir: str, star: str, table: str) -> DataFrame:
     """Publish the dimension, then the fact joined to it, and return one of them."""
     trusted = details.trusted_details(spark, tables_dir).checkpoint()
-    paths = marts.publish_star(spark, trusted, star, job_path(spark, tables_dir, f"{star}_{table}"))
+    with release(spark, job_path(spark, tables_dir, f"{star}_{table}")) as folder:
+        paths = marts.publish_star(spark, trusted, star, folder)
     return spark.read.parquet(paths[table])
 
 
@@ -131,30 +135,25 @@ def complete_director_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _star(spark, tables_dir, "complete", "dimension")
 
 
-def _replaced(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    write_parquet(rows, path)
-    return spark.read.parquet(path)
-
-
 def country_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replace the bridge from film titles to production countries and return it."""
-    return _replaced(spark, marts.country_bridge(spark, tables_dir), job_path(spark, tables_dir, "country_bridge"))
+    """Publish the bridge from film titles to production countries and return it."""
+    return publish_table(spark, marts.country_bridge(spark, tables_dir), job_path(spark, tables_dir, "country_bridge"))
 
 
 def country_bridge_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replace the country bridge keyed by title id as well and return it."""
-    return _replaced(spark, marts.country_bridge_by_id(spark, tables_dir),
+    """Publish the country bridge keyed by title id as well and return it."""
+    return publish_table(spark, marts.country_bridge_by_id(spark, tables_dir),
                      job_path(spark, tables_dir, "country_bridge_by_id"))
 
 
 def language_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replace the bridge from film titles to spoken languages and return it."""
-    return _replaced(spark, marts.language_bridge(spark, tables_dir), job_path(spark, tables_dir, "language_bridge"))
+    """Publish the bridge from film titles to spoken languages and return it."""
+    return publish_table(spark, marts.language_bridge(spark, tables_dir), job_path(spark, tables_dir, "language_bridge"))
 
 
 def language_bridge_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replace the language bridge keyed by title id as well and return it."""
-    return _replaced(spark, marts.language_bridge_by_id(spark, tables_dir),
+    """Publish the language bridge keyed by title id as well and return it."""
+    return publish_table(spark, marts.language_bridge_by_id(spark, tables_dir),
                      job_path(spark, tables_dir, "language_bridge_by_id"))
 
 
@@ -164,7 +163,8 @@ def candidate_film_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the candidate ids as a key list, one per line, and return them. A missing id
     is part of the result but not of the list."""
     ids = credits.candidate_film_ids(spark, tables_dir).checkpoint()
-    write_key_list(ids, "id", job_path(spark, tables_dir, "candidate_film_ids"))
+    with release(spark, job_path(spark, tables_dir, "candidate_film_ids")) as folder:
+        write_key_list(ids, "id", posixpath.join(folder, "key_list"))
     return ids
 
 
@@ -187,17 +187,17 @@ def upsert_current_details(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def response_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write unusable answers apart from valid ones and return them with the reason."""
-    root = job_path(spark, tables_dir, "response_quarantine")
-    path = posixpath.join(root, "quarantine")
-    responses.publish_response_quarantine(spark, tables_dir, posixpath.join(root, "valid"), path)
+    with release(spark, job_path(spark, tables_dir, "response_quarantine")) as folder:
+        path = posixpath.join(folder, "quarantine")
+        responses.publish_response_quarantine(spark, tables_dir, posixpath.join(folder, "valid"), path)
     return spark.read.parquet(path).drop("body")
 
 
 def batch_file_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Copy unreadable batch files aside from the readable ones and list them with the reason."""
-    root = job_path(spark, tables_dir, "batch_file_quarantine")
-    path = posixpath.join(root, "quarantine")
-    details.publish_batch_file_quarantine(spark, tables_dir, posixpath.join(root, "readable"), path)
+    with release(spark, job_path(spark, tables_dir, "batch_file_quarantine")) as folder:
+        path = posixpath.join(folder, "quarantine")
+        details.publish_batch_file_quarantine(spark, tables_dir, posixpath.join(folder, "readable"), path)
     return spark.read.parquet(path).select("file_path", "landed_at", "reason", "chars")
 
 

@@ -68,6 +68,18 @@ def next_version_path(spark: SparkSession, root: str) -> str:
     return posixpath.join(root, f"v={(found[-1] + 1) if found else 0}")
 
 
+def create_new(spark: SparkSession, path: str) -> bool:
+    """Create an empty file at ``path``; False if there is one already."""
+    fs, hpath, _ = _fs(spark, path)
+    return bool(fs.createNewFile(hpath))
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling run has made."""
+    fs, hpath, _ = _fs(spark, path)
+    fs.delete(hpath, True)
+
+
 def write_marker(spark: SparkSession, path: str, content: dict) -> None:
     """Write a small JSON marker file (one object) at ``path``, replacing it.
 

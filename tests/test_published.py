@@ -8,8 +8,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from reelmart.plans import published
+from reelmart.plans import cast_star, collection, history, published
 from reelmart.plans.listings import RECORD_COLUMNS
+from reelmart.sinks.releases import current_release, publish_table, release
 
 
 def files(path, ending=".parquet"):
@@ -23,6 +24,44 @@ def same_rows(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def published_at(spark, folder, job):
+    """The current release of a job."""
+    return current_release(spark, published.job_path(spark, folder, job))
+
+
+@pytest.mark.parametrize("job", [
+    published.trusted_credits, published.trusted_details, published.trusted_details_narrow, published.box_office_fact,
+    published.ratings_director_dim, published.complete_fact, published.country_bridge, published.country_bridge_by_id,
+    published.language_bridge, published.language_bridge_by_id, published.candidate_film_ids, published.response_quarantine,
+    published.batch_file_quarantine, published.upsert_current_details, cast_star.credits_star, history.film_detail_history,
+    collection.refresh_marts_from_credits])
+def test_first_result_stays_readable_after_a_second_run(spark, odd, job):
+    first = job(spark, odd)
+    rows = first.count()
+    second = job(spark, odd)
+    assert rows > 0 and first.count() == rows and same_rows(first, second)
+
+
+def test_a_release_counts_once_it_is_complete(spark, scratch):
+    root = f"{scratch}/table"
+    rows = lambda n: spark.range(n)
+    first = publish_table(spark, rows(3), root)
+    with pytest.raises(ZeroDivisionError), release(spark, root) as half:
+        rows(9).write.parquet(f"{half}/table")
+        with release(spark, root) as beside:  # another run at the same time
+            rows(4).write.parquet(f"{beside}/table")
+        assert current_release(spark, root) == beside != half
+        raise ZeroDivisionError
+    assert current_release(spark, root) == beside and first.count() == 3
+    made = [beside]
+    for n in range(3):
+        with release(spark, root, keep=2) as path:
+            rows(n).write.parquet(f"{path}/table")
+        made.append(path)
+    assert current_release(spark, root) == made[-1]
+    assert [os.path.exists(p) for p in made] == [False, False, True, True] and os.path.exists(half)
+
+
 @pytest.mark.parametrize("job, zone, date", [
     (published.land_credit_exports, "local/csv/movies", "run_date"),
     (published.land_series_export, "local/csv/series", "run_date"),
@@ -44,17 +83,17 @@ def test_trusted_tables_have_the_promised_files(spark, odd):
         trusted = published.trusted_details(spark, odd).count()
         published.trusted_credits(spark, odd)
         published.trusted_details_narrow(spark, odd)
-    root = published.job_path(spark, odd, "trusted_details")
+    root = published_at(spark, odd, "trusted_details")
     assert len(files(os.path.join(root, "trusted"))) == 1 and trusted > 0
     assert spark.read.parquet(os.path.join(root, "unreadable")).count() > 0
-    assert len(files(published.job_path(spark, odd, "trusted_credits"))) == 1
-    assert len(files(published.job_path(spark, odd, "trusted_details_narrow"))) == 4
+    assert len(files(published_at(spark, odd, "trusted_credits"))) == 1
+    assert len(files(published_at(spark, odd, "trusted_details_narrow"))) == 4
 
 
 @pytest.mark.parametrize("star", ["box_office", "ratings", "complete"])
 def test_stars_agree_with_their_published_dimension(spark, odd, star):
     fact = getattr(published, f"{star}_fact")(spark, odd)
-    root = published.job_path(spark, odd, f"{star}_fact")
+    root = published_at(spark, odd, f"{star}_fact")
     dimension, table = (os.path.join(root, f"{star}_{t}") for t in ("director_dim", "fact"))
     assert fact.join(spark.read.parquet(dimension), "DirectorId", "left_anti").count() == 0
     assert os.path.getmtime(dimension + "/_SUCCESS") <= os.path.getmtime(table + "/_SUCCESS")
@@ -65,15 +104,14 @@ def test_stars_agree_with_their_published_dimension(spark, odd, star):
 
 @pytest.mark.parametrize("job", ["country_bridge", "country_bridge_by_id", "language_bridge", "language_bridge_by_id"])
 def test_bridges_replace_the_published_table(spark, odd, job):
-    path = published.job_path(spark, odd, job)
     first = getattr(published, job)(spark, odd).count()
     again = getattr(published, job)(spark, odd).count()
-    assert first == again == spark.read.parquet(path).count() > 0
+    assert first == again == spark.read.parquet(f"{published_at(spark, odd, job)}/table").count() > 0
 
 
 def test_candidate_ids_are_listed_one_per_line(spark, odd):
     ids = {r.id for r in published.candidate_film_ids(spark, odd).collect()}
-    path = published.job_path(spark, odd, "candidate_film_ids")
+    path = published_at(spark, odd, "candidate_film_ids")
     lines = [line for name in files(path, ".txt") for line in open(os.path.join(path, name), newline="\n")]
     assert len(lines) == len(ids - {None}) and {line.removesuffix("\n") for line in lines} == ids - {None}
 
@@ -105,7 +143,7 @@ def test_quarantined_rows_are_kept_apart(spark, odd):
     for job, table, good in ((published.response_quarantine, "detail_responses", "valid"),
                              (published.batch_file_quarantine, "detail_batches", "readable")):
         bad = job(spark, odd).count()
-        kept = spark.read.parquet(os.path.join(published.job_path(spark, odd, job.__name__), good)).count()
+        kept = spark.read.parquet(os.path.join(published_at(spark, odd, job.__name__), good)).count()
         assert bad + kept == spark.read.parquet(f"{odd}/{table}.parquet").count() and bad > 0 and kept > 0
 
 
