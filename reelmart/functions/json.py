@@ -1,14 +1,18 @@
-"""JSON expressions over Spark's VARIANT type.
+"""JSON expressions: text fields of objects of any size, and documents as VARIANT.
 
-Landed bodies are parsed once with ``try_parse_json`` (null when the text is not
-JSON), which keeps the whole document shape: an object is not mistaken for a
-one-element array and a batch holding one odd element still yields its objects.
+Lookup answers and batch records hold text and may be very large, so
+:func:`json_fields` and :func:`json_array_fields` read only the fields asked for. Listing
+pages hold numbers and nested results and are parsed with ``try_parse_json`` (null when
+the text is not JSON), which keeps the whole shape of a document but reads 128 MiB at most.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from reelmart.functions.text import ColumnOrName, _col
 
@@ -39,11 +43,50 @@ def is_json_text(c: ColumnOrName) -> Column:
     return reaches_end('{"value":', ',"done":1}') & reaches_end('{"value":[', '],"done":1}')
 
 
-def parse_json_array(c: ColumnOrName) -> Column:
-    """The elements of a text that is one JSON array, as ``array<variant>``; null for
-    anything else. Elements are parsed one by one, so VARIANT's size limit holds for each
-    of them and not for the text."""
-    return F.when(is_json_text(c), F.from_json(_col(c), "array<variant>", _STRICT))
+#: Put around a number so that Spark reads its digits as text; this code point is never part of one.
+_MARK = "\ufdd0"
+_NUMBER = "-?[0-9][0-9.eE+-]*"
+#: Strings and whatever else precedes the next number. Every match starts where the last one ended.
+_BEFORE_NUMBER = r'''(?s)\G((?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"0-9-])*+)'''
+
+
+def _with_literal_numbers(text: Column) -> Column:
+    """JSON text with its numbers as marked strings. Spark would write 7.50 as 7.5."""
+    marked = F.regexp_replace(text, F.lit(f"{_BEFORE_NUMBER}({_NUMBER})"), F.lit(f'$1"{_MARK}$2{_MARK}"'))
+    return F.when(text.rlike(rf"[:\[,]\s*{_NUMBER}"), marked).otherwise(text)
+
+
+def _literal(value: Column) -> Column:
+    """A value that was read from marked text, as it stood there."""
+    return F.when(value.contains(_MARK), F.regexp_replace(value, f'"?{_MARK}({_NUMBER}){_MARK}"?', "$1")).otherwise(value)
+
+
+def _starts_with(text: Column, bracket: str) -> Column:
+    return text.rlike(rf"^[ \t\r\n]*\{bracket}")
+
+
+def json_fields(c: ColumnOrName, keys: Sequence[str]) -> Column:
+    """The values under ``keys`` (exact, case-sensitive) of a text that is one JSON object of
+    any size, as a struct of texts; null for any other text.
+
+    A string is taken verbatim, JSON null or a missing key is null, and any other value is
+    its JSON text, numbers with all their digits. Of a repeated key the last value counts."""
+    text = _col(c)
+    names = list(dict.fromkeys(keys))
+    record = F.from_json(_with_literal_numbers(text), StructType([StructField(k, StringType()) for k in names]), _STRICT)
+    # Generated, so that the record is read once and not for each field.
+    return F.when(_starts_with(text, "{") & is_json_text(text), F.transform(
+        F.array(record), lambda r: F.struct(*[_literal(r[k]).alias(k) for k in names]))[0])
+
+
+def json_array_fields(c: ColumnOrName, keys: Sequence[str]) -> Column:
+    """The elements of a text that is one JSON array, each as the struct of :func:`json_fields`,
+    null where an element is not an object; null for any text that is not an array. Elements
+    are parsed one by one, so VARIANT's size limit holds for each of them and not for the text."""
+    text = _col(c)
+    elements = F.from_json(_with_literal_numbers(text), "array<variant>", _STRICT)
+    fields = lambda e: F.when(is_json_object(e), F.struct(*[_literal(field_text(e, k)).alias(k) for k in dict.fromkeys(keys)]))
+    return F.when(_starts_with(text, "[") & is_json_text(text), F.transform(elements, fields))
 
 
 def is_json_object(v: ColumnOrName) -> Column:

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.functions.json import field_text, is_json_object, parse_json_text
+from reelmart.functions.json import json_fields
 from reelmart.functions.text import ColumnOrName, _col, is_true_flag, strip_whitespace
 
 VALID = "valid"
@@ -33,13 +33,13 @@ def response_outcome(body: ColumnOrName, flag: str = "Response") -> Column:
     """Classify a lookup answer: ``'empty'`` (null or blank), ``'not_json'`` (not
     a JSON object), ``'no_flag'`` (flag missing or null), ``'rejected'`` (flag
     not ``true`` in any case) or ``'valid'``."""
-    return _outcome(_col(body), parse_json_text(body), flag)
+    return _outcome(_col(body), json_fields(body, [flag]), flag)
 
 
 def _outcome(text: Column, doc: Column, flag: str) -> Column:
-    flag_text = field_text(doc, flag)
+    flag_text = doc[flag]
     return (F.when(text.isNull() | (strip_whitespace(text) == ""), F.lit("empty"))
-            .when(~is_json_object(doc), F.lit("not_json"))
+            .when(doc.isNull(), F.lit("not_json"))
             .when(flag_text.isNull(), F.lit("no_flag"))
             .when(~is_true_flag(flag_text), F.lit("rejected"))
             .otherwise(F.lit(VALID)))
@@ -48,10 +48,10 @@ def _outcome(text: Column, doc: Column, flag: str) -> Column:
 def with_payload(df: DataFrame, body: str, fields: Sequence[str], flag: str = "Response") -> DataFrame:
     """Add ``outcome`` and the listed payload fields (as text) of a JSON body."""
     # Generated, so that filters on the outcome stay above the parse and a body is parsed once.
-    parsed = df.select("*", F.explode(F.array(parse_json_text(body))).alias("_doc"))
+    parsed = df.select("*", F.explode(F.array(json_fields(body, [*fields, flag]))).alias("_doc"))
     doc = F.col("_doc")
     return parsed.select(*df.columns, _outcome(_col(body), doc, flag).alias("outcome"),
-                         *[field_text(doc, f).alias(f) for f in fields])
+                         *[doc[f].alias(f) for f in fields])
 
 
 def valid_responses(df: DataFrame, body: str, fields: Sequence[str], flag: str = "Response") -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.dates import path_run_date
-from reelmart.functions.json import is_json_object, is_json_text, parse_json_array
+from reelmart.functions.json import is_json_text, json_array_fields
 from reelmart.operators.cleaning import coerce_columns, dedup_rows, nullify_sentinels
 from reelmart.plans.schemas import (
     DETAIL_BATCH_PREFIX, DETAIL_FIELDS, DETAIL_SENTINEL, MAX_BATCH_RECORDS, NARROW_DETAIL_FIELDS,
@@ -51,7 +51,7 @@ def clean_details_frame(records: DataFrame, box_office_type: str = "bigint",
 def batch_file_report_frame(batches: DataFrame) -> DataFrame:
     """Per file: parse status, element and object counts (arrays only)."""
     parsed = batches.select("file_path", "landed_at", "content",
-                            parse_json_array("content").alias("_elements"))
+                            json_array_fields("content", ["imdbID"]).alias("_elements"))
     elements = F.col("_elements")
     return parsed.select(
         "file_path", "landed_at",
@@ -59,7 +59,7 @@ def batch_file_report_frame(batches: DataFrame) -> DataFrame:
                .otherwise(F.lit("not_json"))).alias("reason"),
         F.coalesce(F.char_length("content"), F.lit(0)).cast("bigint").alias("chars"),
         F.size(elements).alias("records"),
-        F.size(F.filter(elements, lambda e: is_json_object(e))).alias("objects"))
+        F.size(F.filter(elements, lambda e: e.isNotNull())).alias("objects"))
 
 
 # ---------------------------------------------------------------- queries

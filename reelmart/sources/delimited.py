@@ -49,9 +49,9 @@ def field_count(line: ColumnOrName, sep: str = "|") -> Column:
 def _data_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file`` and ``line`` of the files at ``path``, without each file's first line and
     without blank lines. Only a newline ends a line, even within quotes."""
-    # Read as a table of one column: no line holds the separator and nothing is quoted.
-    return spark.read.schema("line string, file string").options(
-        header="true", sep="\x01", quote="", escape="", lineSep="\n", maxCharsPerColumn="-1").csv(path)
+    lines = scan_text(spark, path)
+    first = lines.where("leading").groupBy("file").agg(F.min("place").alias("place"))  # one row for each file
+    return lines.join(first, ["file", "place"], "left_anti").where("line <> ''").select("file", "line")
 
 
 def scan_text(spark: SparkSession, path: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.functions.json import field_text, is_json_object, parse_json_array
+from reelmart.functions.json import json_array_fields
 
 
 def explode_json_arrays(df: DataFrame, content: str, fields: Sequence[str],
@@ -15,15 +15,13 @@ def explode_json_arrays(df: DataFrame, content: str, fields: Sequence[str],
     """One row per object element of the JSON array held in column ``content``.
 
     ``element`` is the element's 0-based index in its array. Each of ``fields`` is
-    taken by exact key (see :func:`reelmart.functions.json.field_text`). Content
+    taken by exact key (see :func:`reelmart.functions.json.json_fields`). Content
     that does not parse, or is not an array, yields no rows; non-object elements
     are skipped but keep their place in the numbering.
     """
-    parsed = df.select(*keep, F.posexplode(parse_json_array(content))
-                       .alias("_pos", "_value"))
-    return (parsed.where(is_json_object("_value"))
-            .select(*keep, F.col("_pos").cast("int").alias(element),
-                    *[field_text("_value", f).alias(f) for f in fields]))
+    parsed = df.select(*keep, F.posexplode(json_array_fields(content, fields)).alias("_pos", "_value"))
+    return (parsed.where(F.col("_value").isNotNull())
+            .select(*keep, F.col("_pos").cast("int").alias(element), *[F.col("_value")[f].alias(f) for f in fields]))
 
 
 def scan_json_batches(spark: SparkSession, path: str, fields: Sequence[str]) -> DataFrame:

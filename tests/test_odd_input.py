@@ -14,7 +14,8 @@ from reelmart.operators.enrichment import with_payload
 from reelmart.plans.credits import candidate_ids_frame
 from reelmart.plans.details import batch_file_report_frame, explode_batches_frame
 from reelmart.plans.published import land_series_export
-from reelmart.sources.delimited import field_count, parse_delimited
+from reelmart.sources.json_batches import explode_json_arrays
+from reelmart.sources.delimited import field_count, parse_delimited, scan_delimited
 from reelmart.sources.tables import files_fingerprint
 
 
@@ -70,6 +71,37 @@ def test_a_batch_file_above_the_variant_limit_keeps_its_records(spark):
     assert (report.reason, report.records, report.objects) == (None, 141, 141) and report.chars > 128 << 20
 
 
+def test_values_keep_their_digits(spark):
+    # Records made up for the test.
+    body = ('{"Response" : "True", "a":7.50,"b" : 1e3, "c":-0.10, "d":[1.50, {"x":2.0}], "e":"7.50 : 1.0", "f":"say \\"5\\": 6.0",'
+            '"g":123456789012345678901234567890.10, "h":null, "j":true, "k":"", "l": 5}')
+    expected = ("7.50", "1e3", "-0.10", '[1.50,{"x":2.0}]', "7.50 : 1.0", 'say "5": 6.0', "123456789012345678901234567890.10", None, "true", "", "5")
+    keys = list("abcdefghjkl")
+    assert tuple(with_payload(texts(spark, body), "v", keys).select(*keys).first()) == expected
+    files = texts(spark, f"[{body}]").select(F.lit("f").alias("file_path"), F.col("v").alias("content"))
+    assert tuple(explode_json_arrays(files, "content", keys).select(*keys).first()) == expected
+
+
+def test_an_answer_above_the_variant_limit_gives_its_fields(spark):
+    # One made-up answer of 140 MB.
+    body = F.concat(F.lit('{"Title":"long","Year":2001,"Plot":"'), F.repeat(F.lit('x \\" 5'), (F.col("id") + 20_000_000).cast("int")),
+                    F.lit('","imdbVotes":"1,234","Response":"True"}'))
+    found = with_payload(spark.range(1).select(body.alias("v")), "v", ["Title", "Year", "imdbVotes", "Director"]).drop("v").first()
+    assert tuple(found) == ("valid", "long", "2001", "1,234", None)
+
+
+def test_only_the_first_line_of_a_file_is_dropped(spark, scratch):
+    os.makedirs(f"{scratch}/file=odd")
+    with open(f"{scratch}/file=odd/part-0.txt", "w", newline="") as f:
+        f.write('id|name\ntt1|a\x01b\n\nid|name\ntt2|"c\n' + "".join(f"tt{i}|\x00\x01{i}\n" for i in range(3, 3000)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")  # the file is read in several blocks
+    try:
+        found = {(r.x, r.y) for r in scan_delimited(spark, scratch, ["x", "y"]).collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert found == {("tt1", "a\x01b"), ("id", "name"), ("tt2", '"c')} | {(f"tt{i}", f"\x00\x01{i}") for i in range(3, 3000)}
+
+
 def test_numbers_beyond_their_type_are_null_and_small_ones_plain(spark):
     row = texts(spark, "9" * 400).select(plain_decimal("v"), to_float32("v")).first()
     assert tuple(row) == (None, None)
