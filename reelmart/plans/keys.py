@@ -22,8 +22,8 @@ from reelmart.sinks import versioned
 from reelmart.sinks.json_batches import write_json_batches
 from reelmart.sources.tables import files_fingerprint, read_table
 
-#: Slices that a resumable collection publishes together.
-SLICES_PER_WAVE = 4
+#: Slices whose keys a resumable collection looks up together, before it publishes them one by one.
+SLICES_PER_WAVE = 8
 
 COLLECTED_COLUMNS = ["seq", "batch", "position", *DETAIL_FIELDS]
 
@@ -109,19 +109,17 @@ def write_collected(spark: SparkSession, collected: DataFrame, output_root: str,
 
 def collect_details_resumable(spark: SparkSession, tables_dir: str, output_root: str | None = None,
                               slice_size: int = COLLECTION_SLICE, slices_per_wave: int = SLICES_PER_WAVE,
-                              stop_after_waves: int | None = None) -> DataFrame:
+                              stop_after_waves: int | None = None, stop_after_slices: int | None = None) -> DataFrame:
     """Detail collection over the whole key list in consecutive position slices
     of ``slice_size`` keys, resumable after a stop.
 
-    Slices are processed in waves of ``slices_per_wave``, whatever the
-    length of the key list, so a stop never costs more than that many slices.
-    A wave writes its records (partitioned by slice, replacing only those slice
-    partitions), the JSON batch files of each of its slices
-    (``batch_files/slice=<s>/``; a batch that spans two slices has a
-    part in each) and then a progress row naming its slices and record count.
-    A restart reads the progress rows, skips finished slices and continues the
-    record numbering where they stopped, so no record is written twice and none
-    is skipped. ``stop_after_waves`` ends the run early (to exercise a restart).
+    Keys are looked up and records numbered in waves of ``slices_per_wave`` slices, pinned
+    for the wave. Each slice is then published by itself: its records (partition ``slice``),
+    its JSON batch files (``batch_files/slice=<s>/``; a batch that spans two slices has a
+    part in each) and last a progress marker with its record count. A restart skips every
+    slice that has a marker and continues the record numbering from there, so no finished
+    slice is redone, no record is written twice and none is left out. ``stop_after_waves``
+    and ``stop_after_slices`` end the run early (to exercise a restart).
 
     Returns the combined records, equal to :func:`collect_details`.
     """
@@ -132,39 +130,31 @@ def collect_details_resumable(spark: SparkSession, tables_dir: str, output_root:
     progress_path = posixpath.join(root, "progress")
 
     entries = key_entries_frame(key_lines(spark, tables_dir))
-    total = entries.count()
-    n_slices = (total + slice_size - 1) // slice_size
-    done = _finished_waves(spark, progress_path)
-    next_slice = max((w["last_slice"] + 1 for w in done), default=0)
-    offset = sum(w["records"] for w in done)
+    n_slices = -(-entries.count() // slice_size)
+    done = _finished_slices(spark, progress_path)
+    most = n_slices if stop_after_waves is None else len(done) + stop_after_waves * slices_per_wave
+    most = min(most, n_slices if stop_after_slices is None else len(done) + stop_after_slices)
     # One answer per key, computed once per run and pinned (checkpointed) so
     # every wave joins the same answers without re-reading all responses.
     latest = _latest_valid(spark, tables_dir)
-    if next_slice < n_slices:
+    if len(done) < min(most, n_slices):
         latest = latest.checkpoint(eager=True)
-    waves = 0
-    while next_slice < n_slices:
-        if stop_after_waves is not None and waves >= stop_after_waves:
-            break
-        last = min(next_slice + slices_per_wave, n_slices) - 1
-        part = slice_positions(entries, "position", next_slice * slice_size, (last + 1) * slice_size)
-        records = number_records(found_records_frame(part, latest), offset)
-        records = records.withColumn("slice", (F.col("position") / F.lit(slice_size)).cast("int"))
-        (records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("slice").parquet(records_path))
-        mine = spark.read.parquet(records_path).where(
-            (F.col("slice") >= next_slice) & (F.col("slice") <= last))
-        write_json_batches(mine, files_path, "batch", "seq", DETAIL_FIELDS, groups=["slice"])
-        written = mine.count()
-        _record_wave(spark, progress_path, next_slice, last, written)
-        offset += written
-        next_slice = last + 1
-        waves += 1
-    if not versioned.exists(spark, records_path):
+    while len(done) < min(most, n_slices):
+        first, last = len(done), min(len(done) + slices_per_wave, most, n_slices) - 1
+        part = slice_positions(entries, "position", first * slice_size, (last + 1) * slice_size)
+        wave = number_records(found_records_frame(part, latest), sum(done))
+        wave = wave.withColumn("slice", (F.col("position") / F.lit(slice_size)).cast("int")).checkpoint()
+        sizes = dict(wave.groupBy("slice").count().collect())  # one row for each slice of the wave
+        for number in range(first, last + 1):
+            mine = wave.where(F.col("slice") == number)
+            (mine.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("slice").parquet(records_path))
+            write_json_batches(mine, files_path, "batch", "seq", DETAIL_FIELDS, groups=["slice"])
+            done.append(sizes.get(number, 0))
+            versioned.write_marker(spark, posixpath.join(progress_path, f"slice={number:09d}.json"), {"records": done[-1]})
+    if not any(done):
         return number_records(found_records_frame(entries.limit(0), latest))
-    finished = [w["last_slice"] for w in _finished_waves(spark, progress_path)]
-    last_done = max(finished, default=-1)
-    return (spark.read.parquet(records_path).where(F.col("slice") <= last_done)
+    return (spark.read.parquet(records_path).where(F.col("slice") < len(done))
             .select(*COLLECTED_COLUMNS))
 
 
@@ -173,16 +163,12 @@ def _fingerprint(spark: SparkSession, tables_dir: str) -> str:
     return files_fingerprint(key_lines(spark, tables_dir), read_table(spark, tables_dir, "detail_responses"))
 
 
-def _finished_waves(spark: SparkSession, progress_path: str) -> list[dict]:
-    waves = []
-    for name in versioned.list_names(spark, progress_path):
-        if name.startswith("wave=") and name.endswith(".json"):
-            marker = versioned.read_marker(spark, posixpath.join(progress_path, name))
-            if marker is not None:
-                waves.append(marker)
-    return waves
-
-
-def _record_wave(spark: SparkSession, progress_path: str, first: int, last: int, records: int) -> None:
-    versioned.write_marker(spark, posixpath.join(progress_path, f"wave={first:09d}.json"),
-                           {"first_slice": first, "last_slice": last, "records": int(records)})
+def _finished_slices(spark: SparkSession, progress_path: str) -> list[int]:
+    """Record counts of the finished slices, from the first up to the first without a marker."""
+    names, counts = set(versioned.list_names(spark, progress_path)), []
+    while (name := f"slice={len(counts):09d}.json") in names:
+        marker = versioned.read_marker(spark, posixpath.join(progress_path, name))
+        if marker is None:
+            break
+        counts.append(marker["records"])
+    return counts

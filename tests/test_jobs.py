@@ -54,6 +54,22 @@ def test_collect_details_resumes_without_gaps_or_repeats(spark, odd, scratch):
     assert resumed.exceptAll(expected).count() == 0 and expected.exceptAll(resumed).count() == 0
 
 
+def test_a_finished_slice_is_never_collected_again(spark, odd, scratch):
+    root = os.path.join(scratch, "collect")
+    state = lambda: {os.path.join(folder, name): os.stat(os.path.join(folder, name)).st_mtime_ns
+                     for folder, _, names in os.walk(root) for name in names if "slice=" in os.path.join(folder, name)}
+    seen = {}
+    for slices in (1, 2, None):
+        found = keys.collect_details_resumable(spark, odd, root, slice_size=100, slices_per_wave=3, stop_after_slices=slices)
+        now = state()
+        assert seen.items() < now.items()  # more files, and those before unchanged
+        seen = now
+    expected = keys.collect_details(spark, odd)
+    assert found.exceptAll(expected).count() == 0 == expected.exceptAll(found).count()
+    keys.collect_details_resumable(spark, odd, root, slice_size=100)
+    assert state() == seen
+
+
 def test_collect_details_writes_batch_files(spark, odd, scratch):
     result = keys.run_collect_details(spark, odd, scratch, "2024-05-01")
     assert result["succeeded"] == keys.collect_details(spark, odd).count()
