@@ -7,6 +7,11 @@ checkpoint folder, so a stopped run resumes where it left off. Sinks are either
 Spark's exactly-once file sink or ``foreachBatch`` writers that name their
 output after the batch id, so a replayed batch overwrites its own output
 instead of adding to it.
+
+Kept tables are split into parts by a hash of their key. A batch reads, and where it
+replaces rows also rewrites, only the parts that its own rows fall into, so its cost
+follows the new data. The number of parts is the session's
+``spark.sql.shuffle.partitions`` when a table is started; size that to the table.
 """
 
 from __future__ import annotations
@@ -16,7 +21,9 @@ import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reelmart.functions.text import ColumnOrName
 from reelmart.operators.enrichment import latest_per_key
 from reelmart.sinks import versioned
 from reelmart.sources.tables import table_path
@@ -76,36 +83,78 @@ def batch_folder(root: str, batch_id: int) -> str:
     return posixpath.join(root, f"batch={batch_id:012d}")
 
 
-def read_batches(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame:
+def read_batches(spark: SparkSession, root: str, schema: str, before: int | None = None,
+                 parts: Sequence[int] | None = None) -> DataFrame:
     """Union of committed per-batch outputs under ``root`` (those with a batch id
-    below ``before`` when given); empty with ``schema`` when there are none."""
+    below ``before``, and the ``parts`` named, when given); empty with ``schema`` when there are none."""
     names = [n for n in versioned.list_dirs(spark, root) if n.startswith("batch=")]
     names = [n for n in names if before is None or int(n.split("=")[1]) < before]
     paths = [posixpath.join(root, n) for n in names if versioned.committed(spark, posixpath.join(root, n))]
     if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+    rows = spark.read.schema(f"{schema}, batch bigint, part int").option("basePath", root).parquet(*paths)
+    return (rows if parts is None else rows.where(F.col("part").isin(list(parts)))).drop("batch", "part")
+
+
+def _in_parts(spark: SparkSession, rows: DataFrame, root: str, keys: Sequence[str]) -> tuple[DataFrame, int, list[int]]:
+    """``rows``, pinned, with the ``part`` of the table under ``root`` that each belongs to;
+    the number of all parts, and those that occur."""
+    layout = posixpath.join(root, "_layout.json")
+    known = versioned.read_marker(spark, layout)
+    if known is None:
+        known = {"parts": int(spark.conf.get("spark.sql.shuffle.partitions"))}
+        versioned.write_marker(spark, layout, known)
+    marked = rows.withColumn("part", F.pmod(F.hash(*keys), F.lit(known["parts"]))).persist()
+    return marked, known["parts"], sorted(r[0] for r in marked.select("part").distinct().collect())
+
+
+def _write_parts(rows: DataFrame, parts: int, path: str) -> None:
+    (rows.repartition(parts, "part").write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("part").parquet(path))
+
+
+def _part_versions(spark: SparkSession, root: str, before: int | None = None) -> dict[str, int]:
+    """Which version holds each part, as of the newest one (below ``before`` when given)."""
+    numbers = sorted((int(n[2:]) for n in versioned.list_dirs(spark, root) if n.startswith("v=")), reverse=True)
+    for number in numbers:
+        if before is None or number < before:
+            held = versioned.read_marker(spark, posixpath.join(root, f"v={number}", "_parts.json"))
+            if held is not None:
+                return held
+    return {}
+
+
+def _part_paths(root: str, held: dict[str, int], parts: Sequence[int | str] | None = None) -> list[str]:
+    return [posixpath.join(root, f"v={held[p]}", f"part={p}") for p in map(str, held if parts is None else parts) if p in held]
 
 
 def merge_latest(spark: SparkSession, updates: DataFrame, root: str, batch_id: int,
-                 keys: Sequence[str], order: Sequence[str]) -> None:
-    """Upsert ``updates`` into the keyed table under ``root``: the version
-    written for ``batch_id`` holds, per key, the greatest row in ``order`` of
-    the previous version and the updates. Late rows older than what is held
-    change nothing; replaying a batch rewrites the same version."""
-    previous = [v for v in versioned.versions(spark, root) if v < batch_id]
-    combined = updates
-    if previous:
-        combined = spark.read.parquet(posixpath.join(root, f"v={previous[-1]}")).unionByName(updates)
-    merged = latest_per_key(combined, list(keys), list(order)).select(*updates.columns)
-    merged.write.mode("overwrite").parquet(posixpath.join(root, f"v={batch_id}"))
+                 keys: Sequence[str], order: Sequence[ColumnOrName]) -> None:
+    """Upsert ``updates`` into the keyed table under ``root``, which then holds, per
+    key, the greatest row in ``order`` of what it held and the updates. Late rows
+    older than what is held change nothing.
+
+    The batch writes a new version of the parts that its keys belong to, and last the list
+    of the version that holds each part. Replaying it starts from the same earlier list.
+    """
+    held = _part_versions(spark, root, before=batch_id)
+    marked, parts, touched = _in_parts(spark, updates, root, keys)
+    paths = _part_paths(root, held, touched)
+    version = posixpath.join(root, f"v={batch_id}")
+    if touched:
+        current = marked.drop("part")
+        if paths:
+            current = current.unionByName(spark.read.schema(updates.schema).parquet(*paths))
+        merged = latest_per_key(current, list(keys), list(order)).select(*updates.columns)
+        _write_parts(merged.withColumn("part", F.pmod(F.hash(*keys), F.lit(parts))), parts, version)
+    versioned.write_marker(spark, posixpath.join(version, "_parts.json"), held | {str(p): batch_id for p in touched})
+    marked.unpersist()
 
 
 def read_latest(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    path = versioned.latest_version(spark, root)
-    if path is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(path)
+    """The rows of a table that :func:`merge_latest` keeps; empty with ``schema`` when there are none."""
+    held = _part_versions(spark, root)
+    return spark.read.schema(schema).parquet(*_part_paths(root, held)) if held else spark.createDataFrame([], schema)
 
 
 def append_new_distinct(spark: SparkSession, batch: DataFrame, root: str, batch_id: int,
@@ -115,10 +164,11 @@ def append_new_distinct(spark: SparkSession, batch: DataFrame, root: str, batch_
 
     The batch is deduplicated with a hash aggregate first, so repeated copies
     collapse inside each task before any shuffle; the remaining rows are
-    anti-joined against the earlier batches' output. The batch's rows go to a
-    folder named for the batch id, so replaying a batch rewrites that folder.
+    anti-joined against what earlier batches put into the same parts. The batch's rows go
+    to a folder named for the batch id, so replaying a batch rewrites that folder.
     """
-    fresh = batch.select(*columns).dropDuplicates(list(columns))
-    seen = read_batches(spark, root, schema, before=batch_id)
-    cond = [fresh[c].eqNullSafe(seen[c]) for c in columns]
-    fresh.join(seen, cond, "left_anti").write.mode("overwrite").parquet(batch_folder(root, batch_id))
+    fresh, parts, touched = _in_parts(spark, batch.select(*columns).dropDuplicates(list(columns)), root, columns)
+    seen = read_batches(spark, root, schema, before=batch_id, parts=touched)
+    same = [fresh[c].eqNullSafe(seen[c]) for c in columns]
+    _write_parts(fresh.join(seen, same, "left_anti"), parts, batch_folder(root, batch_id))
+    fresh.unpersist()

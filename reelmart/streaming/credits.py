@@ -12,7 +12,7 @@ from reelmart.plans.credits import genre_substring_test, genre_token_test, split
 from reelmart.plans.schemas import CREDIT_COLUMNS, CREDIT_TYPING
 from reelmart.operators.cleaning import coerce_columns
 from reelmart.streaming.common import (
-    append_new_distinct, batch_folder, read_batches, run_until_caught_up, stream_root, stream_table,
+    append_new_distinct, merge_latest, read_batches, read_latest, run_until_caught_up, stream_root, stream_table,
 )
 
 CANDIDATE_SCHEMA = "id string, first_seen timestamp"
@@ -49,9 +49,9 @@ def stream_candidate_ids(spark: SparkSession, tables_dir: str, output_root: str
     """The candidate id list grown as export lines land: each Fantasy or Sci-Fi
     id is appended once, with the landing time of the file where it first passed.
 
-    Each micro-batch reduces its passing rows to one row per id (earliest
-    landing), drops ids already in the list and writes the rest to a folder
-    named for the batch, so a replayed batch replaces its own output.
+    Each micro-batch reduces its passing rows to one row per id (earliest landing) and
+    merges them into the list, so an id is listed once however often it lands. If a file
+    that landed earlier arrives in a later batch, its time replaces the one held.
     """
     root = stream_root(spark, "candidate_ids", tables_dir, ["credit_lines"], output_root)
     ids_root = posixpath.join(root, "candidate_ids")
@@ -59,13 +59,9 @@ def stream_candidate_ids(spark: SparkSession, tables_dir: str, output_root: str
     fields = split_lines_frame(lines, keep=["landed_at"])
     passing = fields.where(genre_token_test()).select("id", "landed_at")
 
-    def append_new(batch: DataFrame, batch_id: int) -> None:
+    def merge(batch: DataFrame, batch_id: int) -> None:
         firsts = batch.groupBy("id").agg(F.min("landed_at").alias("first_seen"))
-        known = read_batches(spark, ids_root, CANDIDATE_SCHEMA, before=batch_id)
-        # A file that landed earlier may arrive in a later batch: its time then replaces the known one.
-        fresh = firsts.join(known, firsts["id"].eqNullSafe(known["id"])
-                            & (known["first_seen"] <= firsts["first_seen"]), "left_anti")
-        fresh.write.mode("overwrite").parquet(batch_folder(ids_root, batch_id))
+        merge_latest(spark, firsts, ids_root, batch_id, ["id"], [-F.unix_micros("first_seen")])
 
-    run_until_caught_up(passing.writeStream.foreachBatch(append_new), posixpath.join(root, "_checkpoint"))
-    return read_batches(spark, ids_root, CANDIDATE_SCHEMA).groupBy("id").agg(F.min("first_seen").alias("first_seen"))
+    run_until_caught_up(passing.writeStream.foreachBatch(merge), posixpath.join(root, "_checkpoint"))
+    return read_latest(spark, ids_root, CANDIDATE_SCHEMA)

@@ -234,3 +234,27 @@ def test_stream_picks_up_a_later_file(spark, odd, scratch):
     assert late.count() > early_rows
     assert late.count() == expected.count()
     assert late.exceptAll(expected).count() == 0 and expected.exceptAll(late).count() == 0
+
+
+def test_a_batch_touches_only_the_parts_of_its_rows(spark, scratch):
+    from reelmart.streaming import common
+    schema, expected = "k int, t int, v string", {}
+    for batch in range(12):
+        rows = [(k, batch - 5 * (k == 3), f"{k} {batch}") for k in (batch, 3, 100)]
+        common.merge_latest(spark, spark.createDataFrame(rows, schema), f"{scratch}/merged", batch, ["k"], ["t"])
+        for k, t, v in rows:
+            expected[k] = max(expected.get(k, (t, v)), (t, v), key=lambda x: x[0])
+        written = [d for d in os.listdir(f"{scratch}/merged/v={batch}") if d.startswith("part=")]
+        assert 1 <= len(written) <= 3 and sum(len(parquet_files(f"{scratch}/merged/v={batch}/{d}")) for d in written) <= 3
+    # Replaying the last batch, and one without rows, change nothing.
+    common.merge_latest(spark, spark.createDataFrame(rows, schema), f"{scratch}/merged", 11, ["k"], ["t"])
+    common.merge_latest(spark, spark.createDataFrame([], schema), f"{scratch}/merged", 12, ["k"], ["t"])
+    found = common.read_latest(spark, f"{scratch}/merged", schema)
+    assert {r.k: (r.t, r.v) for r in found.collect()} == expected and found.count() == len(expected)
+
+    columns = ["k", "v"]
+    for batch, ks in enumerate([[1, 2, None], [2, 3, 3], [], [None, 1]]):
+        new = spark.createDataFrame([(k, "x") for k in ks], "k int, v string")
+        common.append_new_distinct(spark, new, f"{scratch}/distinct", batch, columns, "k int, v string")
+    one = common.read_batches(spark, f"{scratch}/distinct", "k int, v string", parts=[0])
+    assert one.count() < 4 == common.read_batches(spark, f"{scratch}/distinct", "k int, v string").count()
