@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from reelmart.plans import (
-    cast_star, collection, credits, crosscheck, details, history, keys, listings, marts, profiles, published, refresh,
+    cast_star, collection, credits, crosscheck, details, film_index, history, keys, listings, marts, monthly, profiles, published, refresh,
     responses,
 )
 from reelmart.streaming import credits as stream_credits
@@ -84,6 +84,12 @@ JOBS = {
     "film_cast_with_details": crosscheck.film_cast_with_details,
     "rating_source_gap": crosscheck.rating_source_gap,
     "recover_unmapped_listing_ids": crosscheck.recover_unmapped_listing_ids,
+    # films from all sources
+    "unify_title_catalogue": film_index.unify_title_catalogue,
+    "merge_linked_film_ids": film_index.merge_linked_film_ids,
+    "film_cube": film_index.film_cube,
+    "director_artist_partnerships": film_index.director_artist_partnerships,
+    "publish_monthly_releases": monthly.publish_monthly_releases,
     # end to end and streaming
     "refresh_film_marts": refresh.refresh_film_marts,
     "refresh_marts_from_credits": collection.refresh_marts_from_credits,

@@ -40,14 +40,14 @@ def data_lines_frame(lines: DataFrame) -> DataFrame:
         drop_trailing_cr("line").alias("text"))
 
 
-def split_lines_frame(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Data lines split into the fifteen credits fields, all as text."""
+def split_lines_frame(lines: DataFrame, keep: list[str] | None = None, columns: list[str] = CREDIT_COLUMNS) -> DataFrame:
+    """Data lines split into the fifteen credits fields, or other ``columns``, all as text."""
     keep = keep if keep is not None else ["file_name", "line_no"]
     data = data_lines_frame(lines)
     # Generated, so that filters on a field stay above the split and a line is split once.
     split = data.select(*keep, F.explode(F.array(split_fields("text", CREDIT_SEPARATOR))).alias("_s"))
-    parsed = split.select(*keep, bind_fields("_s", CREDIT_COLUMNS).alias("_f"))
-    return parsed.select(*keep, *[F.col("_f")[c].alias(c) for c in CREDIT_COLUMNS])
+    parsed = split.select(*keep, bind_fields("_s", columns).alias("_f"))
+    return parsed.select(*keep, *[F.col("_f")[c].alias(c) for c in columns])
 
 
 def typed_credits_frame(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:

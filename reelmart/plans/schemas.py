@@ -14,6 +14,8 @@ CREDIT_COLUMNS = [
     "notaMedia", "numeroVotos", "generoArtista", "personagem", "nomeArtista", "anoNascimento",
     "anoFalecimento", "profissao", "titulosMaisConhecidos",
 ]
+# The series export has the last year after the first.
+SERIES_COLUMNS = [*CREDIT_COLUMNS[:4], "anoTermino", *CREDIT_COLUMNS[4:]]
 CREDIT_INT_COLUMNS = ["anoLancamento", "tempoMinutos", "numeroVotos", "anoNascimento", "anoFalecimento"]
 CREDIT_DOUBLE_COLUMNS = ["notaMedia"]
 CREDIT_NUMERIC_COLUMNS = ["anoLancamento", "tempoMinutos", "notaMedia", "numeroVotos",

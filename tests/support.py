@@ -9,7 +9,7 @@ import os
 from collections import Counter
 from pathlib import Path
 
-TABLES = ["credit_lines", "detail_responses", "detail_batches", "listing_pages", "id_crosswalk", "key_lines"]
+TABLES = ["credit_lines", "detail_responses", "detail_batches", "listing_pages", "id_crosswalk", "key_lines", "series_lines"]
 
 
 def data_root() -> Path:
