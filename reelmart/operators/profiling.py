@@ -63,21 +63,28 @@ def _long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(F.inline(pairs)).where(F.col("value").isNotNull())
 
 
+def value_ranks(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``column_name``, ``value``, ``w`` (how often it occurs) and ``start`` (rows before it in
+    column and value order) of every distinct non-null value. Pinned, so ``df`` is read once."""
+    counted = _long_values(df, columns).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("w"))
+    return with_cumulative(counted, ["column_name", "value"], "w", "start").checkpoint(eager=True)
+
+
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float] = QUARTILES) -> DataFrame:
     """Exact, linearly interpolated quantiles per column: for ``n`` non-null
     values sorted ascending, quantile ``p`` interpolates between the values at
     0-based ranks ``floor(p*(n-1))`` and ``ceil(p*(n-1))``.
 
-    Values are counted per (column, value), given cumulative ranks in
-    (column, value) order and pinned; one pass gives each column's first rank
-    and size, and one broadcast join with the few wanted ranks picks the rows
-    that cover them. Returns ``(column_name, p, q)`` for every column with at
-    least one value.
+    Returns ``(column_name, p, q)`` for every column with at least one value.
     """
-    spark = df.sparkSession
-    values = _long_values(df, columns)
-    counted = values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("w"))
-    ranked = with_cumulative(counted, ["column_name", "value"], "w", "start").checkpoint(eager=True)
+    return quantiles_of_ranks(value_ranks(df, columns), probs)
+
+
+def quantiles_of_ranks(ranked: DataFrame, probs: Sequence[float] = QUARTILES) -> DataFrame:
+    """As :func:`exact_quantiles`, from :func:`value_ranks`: one pass gives each column's
+    first rank and size, and one broadcast join with the few wanted ranks picks the values
+    that cover them."""
+    spark = ranked.sparkSession
     # One row per column: where its run of ranks begins and how many values it has.
     firsts = ranked.groupBy("column_name").agg(F.min("start").alias("first"), F.sum("w").alias("n"))
     probs_df = spark.createDataFrame([(float(p),) for p in probs], "p double")
@@ -105,23 +112,24 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
 
 def numeric_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample standard deviation, min, exact quartiles and max per
-    numeric column (all null for a column without values)."""
-    aggs = []
-    for i, c in enumerate(columns):
-        v = F.col(c).cast("double")
-        aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"m{i}"), F.stddev_samp(v).alias(f"s{i}"),
-                 F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
-    wide = df.agg(*aggs)
-    stats = _unpivot_structs(wide, [F.struct(
-        F.lit(c).alias("column_name"), F.col(f"n{i}").cast("bigint").alias("count"),
-        F.col(f"m{i}").alias("mean"), F.col(f"s{i}").alias("stddev"),
-        F.col(f"lo{i}").alias("min"), F.col(f"hi{i}").alias("max")) for i, c in enumerate(columns)])
-    quantiles = exact_quantiles(df, columns, QUARTILES)
-    pivoted = quantiles.groupBy("column_name").agg(
+    numeric column (all null for a column without values).
+
+    Everything is derived from the counts of distinct values, so ``df`` is read once."""
+    ranked = value_ranks(df, columns)
+    w, value = F.col("w"), F.col("value")
+    totals = ranked.groupBy("column_name").agg(
+        F.sum("w").alias("count"), (F.sum(w * value) / F.sum("w")).alias("mean"), F.min("value").alias("min"), F.max("value").alias("max"))
+    # One row for each column, so small enough to broadcast.
+    spread = (ranked.join(F.broadcast(totals.select("column_name", "mean")), "column_name").groupBy("column_name")
+              .agg(F.sum(w * (value - F.col("mean")) ** 2).alias("squares")))
+    pivoted = quantiles_of_ranks(ranked, QUARTILES).groupBy("column_name").agg(
         *[F.max(F.when(F.col("p") == p, F.col("q"))).alias(name)
           for p, name in zip(QUARTILES, ("q25", "q50", "q75"))])
-    return stats.join(pivoted, "column_name", "left").select(
-        "column_name", "count", "mean", "stddev", "min", "q25", "q50", "q75", "max")
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return (names.join(totals, "column_name", "left").join(spread, "column_name", "left").join(pivoted, "column_name", "left")
+            .select("column_name", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"), "mean",
+                    F.when(F.col("count") > 1, F.sqrt(F.col("squares") / (F.col("count") - 1))).alias("stddev"),
+                    "min", "q25", "q50", "q75", "max"))
 
 
 def approximate_profile(df: DataFrame, columns: Sequence[str], accuracy: int = 1000,

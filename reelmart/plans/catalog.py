@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from reelmart.plans import (
-    cast_star, collection, credits, crosscheck, details, film_index, history, keys, listings, marts, monthly, profiles, published, refresh,
-    responses,
+    cast_star, collection, credits, crosscheck, details, film_index, history, keys, listings, marts, monthly, profiles,
+    published, refresh, responses,
 )
 from reelmart.streaming import credits as stream_credits
 from reelmart.streaming import details as stream_details

@@ -73,9 +73,15 @@ def recover_unmapped_listing_ids(spark: SparkSession, tables_dir: str) -> DataFr
     credited = parse_credit_lines(spark, tables_dir).select(
         "id", F.col("tituloPincipal").alias("title"), F.col("anoLancamento").alias("year")).where(
         F.col("id").isNotNull()).distinct()
-    matched = listed.join(films, "tmdb_id", "left_semi").join(credited, ["title", "year"])
-    ids = matched.select("tmdb_id", "id").distinct().groupBy("tmdb_id").agg(
-        F.count(F.lit(1)).alias("matches"), F.min("id").alias("_id"))
+    # Ids are counted per title and year first: films that share a common one then meet a single row.
+    counted = credited.groupBy("title", "year").agg(F.count(F.lit(1)).alias("matches"), F.min("id").alias("_id"))
+    wanted = listed.join(films, "tmdb_id", "left_semi").join(counted, ["title", "year"])
+    found = wanted.groupBy("tmdb_id").agg(F.count(F.lit(1)).alias("_names"), F.max("matches").alias("matches"), F.min("_id").alias("_id"))
+    # Only a film listed under several known names needs the ids themselves, to count common ones once.
+    several = (wanted.join(found.where("_names > 1").select("tmdb_id"), "tmdb_id", "left_semi").select("tmdb_id", "title", "year")
+               .join(credited, ["title", "year"]).select("tmdb_id", "id").distinct()
+               .groupBy("tmdb_id").agg(F.count(F.lit(1)).alias("matches"), F.min("id").alias("_id")))
+    ids = found.where("_names = 1").select("tmdb_id", "matches", "_id").unionByName(several)
     return films.join(ids, "tmdb_id", "left").select(
         "tmdb_id", F.coalesce("matches", F.lit(0)).cast("bigint").alias("matches"),
         F.when(F.col("matches") == 1, F.col("_id")).alias("imdb_id"))
