@@ -72,10 +72,10 @@ def recover_unmapped_listing_ids(spark: SparkSession, tables_dir: str) -> DataFr
         "tmdb_id", "title", F.when(start.rlike("^[0-9]{4}$"), start.try_cast("int")).alias("year")).distinct()
     credited = parse_credit_lines(spark, tables_dir).select(
         "id", F.col("tituloPincipal").alias("title"), F.col("anoLancamento").alias("year")).where(
-        F.col("id").isNotNull()).distinct()
+        F.col("id").isNotNull()).distinct().checkpoint()
     # Ids are counted per title and year first: films that share a common one then meet a single row.
     counted = credited.groupBy("title", "year").agg(F.count(F.lit(1)).alias("matches"), F.min("id").alias("_id"))
-    wanted = listed.join(films, "tmdb_id", "left_semi").join(counted, ["title", "year"])
+    wanted = listed.join(films, "tmdb_id", "left_semi").join(counted, ["title", "year"]).checkpoint()
     found = wanted.groupBy("tmdb_id").agg(F.count(F.lit(1)).alias("_names"), F.max("matches").alias("matches"), F.min("_id").alias("_id"))
     # Only a film listed under several known names needs the ids themselves, to count common ones once.
     several = (wanted.join(found.where("_names > 1").select("tmdb_id"), "tmdb_id", "left_semi").select("tmdb_id", "title", "year")

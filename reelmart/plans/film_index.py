@@ -62,7 +62,8 @@ def unify_title_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
             .unionByName(_title_rows(series, "series", of("id"), *exported))
             .unionByName(_title_rows(listed, "listing", of("imdb_id"), "title",
                                      F.when(start.rlike("^[0-9]{4}$"), start.try_cast("int")), F.lit(None))))
-    return publish_table(spark, title_catalogue_frame(rows), job_path(spark, tables_dir, "unify_title_catalogue"))
+    # Pinned, so that every export is parsed once.
+    return publish_table(spark, title_catalogue_frame(rows.checkpoint()), job_path(spark, tables_dir, "unify_title_catalogue"))
 
 
 def merge_linked_film_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
