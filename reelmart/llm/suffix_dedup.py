@@ -1,13 +1,10 @@
 """Removing text that an earlier document already holds, byte by byte.
 
-Suffixes that share their first 50 bytes are neighbours in a suffix array. Only those
-neighbourhoods matter here, so no whole array is built: suffixes are dealt into buckets
-and one bucket is ordered at a time, in bounded memory. As in a difference-cover
-construction, a sparse cover of sample positions comes first, chosen so that any two
-equal 50-byte strings hold a sample at the same offset. Samples are chosen by content
-(see ``repeats``), which keeps them aligned between documents. Samples whose bytes occur
-once rule out every suffix that relies on them; the others name the bucket of their
-suffixes, where ties over all 50 bytes are settled by fingerprint ranks.
+Only strings of 50 bytes that occur again matter here, so no suffix array is built. A
+sparse set of sample positions comes first, chosen by content (see ``repeats``) so that any
+two equal 50-byte strings hold a sample at the same offset. Samples whose bytes occur once
+rule out every string that relies on them. The other strings are dealt into slices by
+their sample and compared there by a fingerprint of all their bytes.
 """
 
 from __future__ import annotations

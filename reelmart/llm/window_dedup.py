@@ -1,9 +1,9 @@
 """Removing passages of words that occur more than once in a corpus.
 
-A count-min prefilter keeps the exact grouping small. Every batch of documents
-contributes counts of its windows, taken by their anchors (see ``repeats``), to one
-sketch per slice of the hash space. The merged sketch never underestimates, so windows
-estimated to occur once are unique; all others are grouped exactly in a second pass.
+A prefilter keeps the exact grouping small. Windows are represented by their anchors (see
+``repeats``), whose hashes are dealt into slices. Each slice counts its own in a count-min
+sketch, which never underestimates, so windows on an anchor estimated to occur once are
+unique; all others are grouped exactly in a second pass.
 """
 
 from __future__ import annotations
