@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from reelmart.plans import (
     cast_star, collection, credits, crosscheck, details, film_index, history, keys, listings, marts, monthly, profiles,
-    published, refresh, responses,
+    published, raw_files, refresh, responses,
 )
 from reelmart.streaming import credits as stream_credits
 from reelmart.streaming import details as stream_details
@@ -81,6 +81,8 @@ JOBS = {
     "land_credit_exports": published.land_credit_exports,
     "land_series_export": published.land_series_export,
     "land_detail_responses": published.land_detail_responses,
+    "read_raw_zone_files": raw_files.read_raw_zone_files,
+    "write_raw_zone": published.write_raw_zone,
     "film_cast_with_details": crosscheck.film_cast_with_details,
     "rating_source_gap": crosscheck.rating_source_gap,
     "recover_unmapped_listing_ids": crosscheck.recover_unmapped_listing_ids,
@@ -97,6 +99,7 @@ JOBS = {
     "stream_candidate_ids": stream_credits.stream_candidate_ids,
     "stream_trusted_details": stream_details.stream_trusted_details,
     "stream_current_details": stream_responses.stream_current_details,
+    "stream_box_office_star": stream_responses.stream_box_office_star,
     "stream_lookup_outcomes": stream_responses.stream_lookup_outcomes,
     "stream_listing_enrichment": stream_listings.stream_listing_enrichment,
 }

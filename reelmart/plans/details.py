@@ -49,12 +49,12 @@ def clean_details_frame(records: DataFrame, box_office_type: str = "bigint",
 
 
 def batch_file_report_frame(batches: DataFrame) -> DataFrame:
-    """Per file: parse status, element and object counts (arrays only)."""
+    """Per file: its content, parse status, element and object counts (arrays only)."""
     parsed = batches.select("file_path", "landed_at", "content",
                             json_array_fields("content", ["imdbID"]).alias("_elements"))
     elements = F.col("_elements")
     return parsed.select(
-        "file_path", "landed_at",
+        "file_path", "landed_at", "content",
         F.when(elements.isNull(), F.when(is_json_text("content"), F.lit("not_array"))
                .otherwise(F.lit("not_json"))).alias("reason"),
         F.coalesce(F.char_length("content"), F.lit(0)).cast("bigint").alias("chars"),
@@ -155,9 +155,7 @@ def publish_batch_file_quarantine(spark: SparkSession, tables_dir: str, readable
     array go to ``readable_path``, the others (with ``reason`` and ``chars``)
     to ``quarantine_path``; both keep ``file_path``, ``landed_at`` and
     ``content`` unchanged. Returns the number of files in each."""
-    batches = detail_batches(spark, tables_dir)
-    report = batch_file_report_frame(batches).select("file_path", "reason", "chars")
-    marked = batches.join(report, "file_path", "left")
+    marked = batch_file_report_frame(detail_batches(spark, tables_dir)).drop("records", "objects").checkpoint()
     (marked.where(F.col("reason").isNull()).select("file_path", "landed_at", "content")
      .write.mode("overwrite").parquet(readable_path))
     (marked.where(F.col("reason").isNotNull()).select("file_path", "landed_at", "content", "reason", "chars")

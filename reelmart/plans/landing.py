@@ -7,9 +7,17 @@ in the same date partitions, and a rerun replaces exactly the dates it carries.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import posixpath
 
-from reelmart.functions.dates import utc_date
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reelmart.functions.dates import format_run_date, utc_date
+from reelmart.functions.text import batch_file_name
+from reelmart.operators.ordering import assign_batches
+from reelmart.plans.listings import RECORD_COLUMNS
+from reelmart.sinks.json_batches import batch_payloads
+from reelmart.sinks.named_files import count_per_file, write_named_files
 from reelmart.sinks.raw_zone import land_raw
 from reelmart.sources.tables import read_table
 
@@ -59,3 +67,29 @@ def run_land_detail_responses(spark: SparkSession, tables_dir: str, raw_root: st
     partitioned by fetch date; late answers go to their own fetch date."""
     frame = land_detail_responses(spark, tables_dir)
     return land_raw(frame, raw_root, "omdb", "json", None, "fetch_date")
+
+
+# ---------------------------------------------------------------- files at the tools' own paths
+
+def write_export_files(lines: DataFrame, root: str, dataset: str) -> None:
+    """Write export lines as the files they came from, below
+    ``<root>/Raw/Local/CSV/<dataset>/<yyyy/MM/dd>/``, dated by when they landed (UTC)."""
+    path = F.concat_ws("/", format_run_date(utc_date("landed_at")), "file_name")
+    write_named_files(lines.withColumn("path", path), posixpath.join(root, "Raw/Local/CSV", dataset), "path", "line", ["line_no"])
+
+
+def write_listing_files(records: DataFrame, root: str, genre: int, run_date: str, size: int = 100) -> None:
+    """Write one genre's listing records, by page and position, as JSON arrays of at most ``size``:
+    ``<root>/Raw/TMDB/JSON/<genre>/<yyyy_MM_dd>/batch_<n>.json``. Files of an earlier run of the
+    same date go, also where there are fewer now."""
+    folder = posixpath.join(root, "Raw/TMDB/JSON", str(genre), run_date.replace("-", "_"))
+    numbered = assign_batches(records.where(F.col("genre") == genre), ["page", "position"], size)
+    files = batch_payloads(numbered, "batch", "seq", RECORD_COLUMNS).withColumn("path", batch_file_name("batch"))
+    write_named_files(files, folder, "path", "payload", replace=True)
+
+
+def raw_file_counts(spark: SparkSession, root: str) -> DataFrame:
+    """``path`` and ``records`` of the files below ``<root>/Raw``: lines of an export (first ones
+    included), elements of a JSON array."""
+    exports = count_per_file(spark, root, "Raw/Local")
+    return exports.unionByName(count_per_file(spark, root, "Raw/TMDB", "json_array_length(value)"))

@@ -82,7 +82,7 @@ def resolved_rows_frame(pages: DataFrame, crosswalk: DataFrame, cap: int | None
 
 
 def listing_records_frame(pages: DataFrame, crosswalk: DataFrame, responses: DataFrame,
-                          genres: list[int], cap: int) -> DataFrame:
+                          genres: list[int], cap: int | None) -> DataFrame:
     """The seven-field listing record per listed result of the chosen genres.
 
     Only answers to listed ids are parsed, and only for the three fields used."""
@@ -128,8 +128,8 @@ def unmapped_listing_films(spark: SparkSession, tables_dir: str) -> DataFrame:
         "tmdb_id", "listings", F.coalesce("has_crosswalk", F.lit(False)).alias("has_crosswalk"))
 
 
-def listing_records(spark: SparkSession, tables_dir: str, genres: list[int], cap: int) -> DataFrame:
-    """Listing records of the chosen genres up to page ``cap``, with page and position."""
+def listing_records(spark: SparkSession, tables_dir: str, genres: list[int], cap: int | None) -> DataFrame:
+    """Listing records of the chosen genres up to page ``cap`` (None: all), with page and position."""
     from reelmart.plans.responses import detail_responses
     return listing_records_frame(listing_pages(spark, tables_dir), id_crosswalk(spark, tables_dir),
                                  detail_responses(spark, tables_dir), genres, cap)

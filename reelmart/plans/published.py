@@ -67,6 +67,18 @@ def land_detail_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
                    job_path(spark, tables_dir, "raw"), "omdb", "json", None, "fetch_date")
 
 
+def write_raw_zone(spark: SparkSession, tables_dir: str, run_date: str = "2024-12-31") -> DataFrame:
+    """Write film and series exports and the listing records of all pages as files at the paths
+    and names that the original tools use, and count the records of each file on disk."""
+    root = job_path(spark, tables_dir, "raw_files_by_name")
+    for table, dataset in (("credit_lines", "Movies"), ("series_lines", "Series")):
+        landing.write_export_files(read_table(spark, tables_dir, table), root, dataset)
+    records = listings.listing_records(spark, tables_dir, LISTING_GENRES, None).checkpoint()
+    for genre in LISTING_GENRES:
+        landing.write_listing_files(records, root, genre, run_date)
+    return landing.raw_file_counts(spark, root).checkpoint()
+
+
 # ---------------------------------------------------------------- trusted tables
 
 def trusted_credits(spark: SparkSession, tables_dir: str) -> DataFrame:

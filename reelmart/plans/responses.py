@@ -143,9 +143,8 @@ def merge_current_details(spark: SparkSession, updates: DataFrame, table_path: s
 
 def publish_response_quarantine(spark: SparkSession, tables_dir: str, valid_path: str,
                                 quarantine_path: str) -> dict:
-    """Write usable answers and quarantined ones to separate tables."""
-    responses = detail_responses(spark, tables_dir)
-    classified = with_payload(responses, "body", ["Error"])
+    """Write usable answers and quarantined ones to separate tables, from one parse of the bodies."""
+    classified = with_payload(detail_responses(spark, tables_dir), "body", ["Error"]).checkpoint()
     classified.where(F.col("outcome") == VALID).drop("outcome", "Error").write.mode("overwrite").parquet(valid_path)
     (classified.where(F.col("outcome") != VALID)
      .select("response_id", "request_key", "fetched_at", "body", F.col("outcome").alias("reason"),

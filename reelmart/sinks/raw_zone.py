@@ -10,6 +10,7 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def raw_path(root: str, origin: str, fmt: str, dataset: str | None = None) -> str:
@@ -21,10 +22,10 @@ def land_raw(df: DataFrame, root: str, origin: str, fmt: str, dataset: str | Non
              date_column: str) -> str:
     """Land ``df`` partitioned by ``date_column``; a rerun replaces only its own dates.
 
-    Rows are not shuffled by date: every task writes its own rows, so a date
-    holding a large share of the data is still written in parallel.
+    Rows are brought together by date first, so the number of files follows the size of the
+    data; adaptive execution splits a date with a large share of it over several tasks.
     """
     path = raw_path(root, origin, fmt, dataset)
-    (df.write.mode("overwrite")
+    (df.hint("rebalance", F.col(date_column)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(date_column).parquet(path))
     return path

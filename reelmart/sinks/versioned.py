@@ -80,6 +80,18 @@ def remove(spark: SparkSession, path: str) -> None:
     fs.delete(hpath, True)
 
 
+def rename_over(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file to ``target``, making its folders and replacing a file that is there."""
+    fs, hpath, jvm = _fs(spark, target)
+    fs.mkdirs(hpath.getParent())
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    qualified = fs.makeQualified(hpath)
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(qualified.toUri(), fs.getConf())
+    context.rename(fs.makeQualified(jvm.org.apache.hadoop.fs.Path(source)), qualified, options)
+
+
 def write_marker(spark: SparkSession, path: str, content: dict) -> None:
     """Write a small JSON marker file (one object) at ``path``, replacing it.
 

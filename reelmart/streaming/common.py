@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.text import ColumnOrName
 from reelmart.operators.enrichment import latest_per_key
+from reelmart.operators.ordering import with_positions
 from reelmart.sinks import versioned
 from reelmart.sources.tables import table_path
 
@@ -172,3 +173,23 @@ def append_new_distinct(spark: SparkSession, batch: DataFrame, root: str, batch_
     same = [fresh[c].eqNullSafe(seen[c]) for c in columns]
     _write_parts(fresh.join(seen, same, "left_anti"), parts, batch_folder(root, batch_id))
     fresh.unpersist()
+
+
+def number_new_members(spark: SparkSession, members: DataFrame, root: str, batch_id: int, key: str, order: str,
+                       id_name: str, schema: str) -> DataFrame:
+    """Add to the dimension under ``root`` the values of ``key`` that it lacks and return the ids of
+    all ``members`` (one row for each ``key``), as written.
+
+    New members continue the dense ids in the order of ``order``; ids that were given stay.
+    Replaying a batch starts from what earlier batches wrote, so it gives the same ids.
+    """
+    wanted, parts, touched = _in_parts(spark, members, root, [key])
+    known = read_batches(spark, root, schema, before=batch_id, parts=touched)
+    fresh = with_positions(wanted.join(known, key, "left_anti"), [order], id_name)
+    before = [n for n in sorted(versioned.list_dirs(spark, root)) if n.startswith("batch=") and int(n[6:]) < batch_id]
+    held = versioned.read_marker(spark, posixpath.join(root, before[-1], "_members.json"))["members"] if before else 0
+    folder = batch_folder(root, batch_id)
+    _write_parts(fresh.withColumn(id_name, F.col(id_name) + held).select(key, id_name, "part"), parts, folder)
+    versioned.write_marker(spark, posixpath.join(folder, "_members.json"), {"members": held + fresh.count()})
+    wanted.unpersist()
+    return read_batches(spark, root, schema, before=batch_id + 1, parts=touched)

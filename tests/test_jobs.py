@@ -258,3 +258,18 @@ def test_a_batch_touches_only_the_parts_of_its_rows(spark, scratch):
         common.append_new_distinct(spark, new, f"{scratch}/distinct", batch, columns, "k int, v string")
     one = common.read_batches(spark, f"{scratch}/distinct", "k int, v string", parts=[0])
     assert one.count() < 4 == common.read_batches(spark, f"{scratch}/distinct", "k int, v string").count()
+
+
+def test_director_ids_stay_as_answers_stream_in(spark, odd, scratch):
+    # Answers land in four files, one after the other; a second stream reads them all at once.
+    answers = spark.read.parquet(os.path.join(odd, "detail_responses.parquet"))
+    edges = answers.approxQuantile("response_id", [0.0, 0.3, 0.5, 0.8], 0.0) + [float("inf")]
+    tables, given = os.path.join(scratch, "landed"), {}
+    for low, high in zip(edges, edges[1:]):
+        part = answers.where((F.col("response_id") >= low) & (F.col("response_id") < high))
+        part.coalesce(1).write.mode("append").parquet(os.path.join(tables, "detail_responses.parquet"))
+        rows = s_responses.stream_box_office_star(spark, tables, os.path.join(scratch, "star")).collect()
+        for row in rows:
+            assert given.setdefault(row.Director, row.DirectorId) == row.DirectorId
+    whole = s_responses.stream_box_office_star(spark, odd, os.path.join(scratch, "whole")).collect()
+    assert sorted(rows) == sorted(whole) and len({r.DirectorId for r in whole}) == len({r.Director for r in whole}) > 50

@@ -8,8 +8,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from reelmart.plans import cast_star, collection, history, published
+from reelmart.plans import cast_star, collection, history, landing, published
 from reelmart.plans.listings import RECORD_COLUMNS
+from reelmart.sinks.raw_zone import land_raw
 from reelmart.sinks.releases import current_release, publish_table, release
 
 
@@ -161,3 +162,31 @@ def test_listing_files_hold_each_genre_and_date(spark, odd, job, genres):
         assert all(set(r) == set(RECORD_COLUMNS) for r in records)
         found[genre] = found.get(genre, 0) + len(records)
     assert sum(found.values()) == rows.count() and {int(g.split("=")[1]) for g in found} == genres
+
+
+def test_raw_files_lie_at_their_own_paths(spark, scratch):
+    lines = spark.createDataFrame(  # file names and lines made up for the test
+        [("a+b 50%.csv", 2, "x\r", "2024-02-03 23:59:59"), ("a+b 50%.csv", 1, "id|é", "2024-02-03 00:00:00"),
+         ("a+b 50%.csv", 3, "", "2024-02-04 00:00:00"), ("c.csv", 1, "y", "2024-02-04 10:00:00")],
+        "file_name string, line_no long, line string, landed_at string").withColumn("landed_at", F.to_timestamp("landed_at"))
+    record = {c: F.lit(None).cast("string") for c in RECORD_COLUMNS}
+    listed = lambda n: spark.range(n).select(F.col("id").alias("page"), F.lit(0).alias("position"), *[
+        v.alias(c) for c, v in record.items() if c != "genre"], F.lit(14).alias("genre"))
+    for records in (250, 120, 120):
+        landing.write_export_files(lines, scratch, "Movies")
+        landing.write_listing_files(listed(records), scratch, 14, "2024-12-31")
+        landing.write_listing_files(listed(records), scratch, 878, "2024-12-31")
+    csv, batches = f"{scratch}/Raw/Local/CSV/Movies", f"{scratch}/Raw/TMDB/JSON/14/2024_12_31"
+    assert open(f"{csv}/2024/02/03/a+b 50%.csv", "rb").read() == "id|é\nx\r\n".encode()
+    assert files(batches, "") == ["batch_1.json", "batch_2.json"] and not files(f"{scratch}/Raw/TMDB/JSON/878", "")
+    assert json.load(open(f"{batches}/batch_2.json"))[0] == {c: 14 if c == "genre" else None for c in RECORD_COLUMNS}
+    counts = {r.path: r.records for r in landing.raw_file_counts(spark, scratch).collect()}
+    assert counts == {"Raw/Local/CSV/Movies/2024/02/03/a+b 50%.csv": 2, "Raw/Local/CSV/Movies/2024/02/04/a+b 50%.csv": 1,
+                      "Raw/Local/CSV/Movies/2024/02/04/c.csv": 1, "Raw/TMDB/JSON/14/2024_12_31/batch_1.json": 100,
+                      "Raw/TMDB/JSON/14/2024_12_31/batch_2.json": 20}
+
+
+def test_landing_writes_few_files_for_a_date(spark, scratch):
+    rows = spark.range(0, 4000, 1, 40).withColumn("day", F.date_add(F.lit("2024-01-01").cast("date"), (F.col("id") % 3).cast("int")))
+    path = land_raw(rows, scratch, "local", "csv", None, "day")
+    assert len(files(path)) == 3 and spark.read.parquet(path).count() == 4000
