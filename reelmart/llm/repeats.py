@@ -136,12 +136,24 @@ def anchor_codes(hashes: np.ndarray, slices: int) -> tuple[np.ndarray, np.ndarra
     return own, (hashes >> np.uint64(32) << np.uint64(32)) | own
 
 
+def anchor_hashes(rule: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]]:
+    """A reader of the anchor hashes in batches of ``id``, ``key`` and ``text``."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for part in text_slices(batches, 2, rule.batch_bytes):
+            batch = Batch(rule, part.column(2).to_pylist())
+            if batch.enough:
+                yield batch.grams[batch.anchors(rule)]
+    return read
+
+
 def count_anchors(texts: DataFrame, rule: Windows, slices: int,
-                  repeated: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+                  repeated: Callable[[np.ndarray, np.ndarray], np.ndarray],
+                  candidate: Callable[[np.ndarray], np.ndarray] | None = None) -> DataFrame:
     """``id``, ``key`` and ``anchor`` (its code) of the repeated anchors of every document.
 
     ``repeated(hashes, weights)`` tells which entries of a slice occur more than once; it
-    may say so too often, never too seldom. Within a slice 32 bits of a hash are enough."""
+    may say so too often, never too seldom. Within a slice 32 bits of a hash are enough.
+    Anchors that ``candidate`` rules out are not sent there."""
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, 2, rule.batch_bytes):
             ids, keys = (part.column(i).to_numpy() for i in (0, 1))
@@ -149,6 +161,10 @@ def count_anchors(texts: DataFrame, rule: Windows, slices: int,
             if not batch.enough:
                 continue
             at = batch.anchors(rule)
+            if candidate:
+                at = at[candidate(batch.grams[at])]
+            if not len(at):
+                continue
             own, codes = anchor_codes(batch.grams[at], slices)
             doc = batch.doc[at]
             order = np.lexsort((doc, codes))
@@ -299,10 +315,14 @@ def group_windows(texts: DataFrame, rule: Windows, slices: int) -> DataFrame:
 
 
 def with_repeats(docs: DataFrame, rule: Windows, repeated: Callable[[np.ndarray, np.ndarray], np.ndarray],
-                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                 id_col: str = "doc_id", text_col: str = "text",
+                 prefilter: Callable[[DataFrame], Callable[[np.ndarray], np.ndarray]] | None = None) -> DataFrame:
     """``id``, ``text`` (bytes) and ``repeats`` of every document: stretches (``start``,
     ``stop``) of positions where a repeated window starts. The last one of a whole copy may
-    go beyond the text. A null id sorts after all others and comes back as the largest long."""
+    go beyond the text. A null id sorts after all others and comes back as the largest long.
+
+    ``prefilter`` reads all texts (``id``, ``key``, ``text``) once before the other steps and
+    gives the test for anchors that may be repeated."""
     slices = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     text = text_bytes(text_col)
     # Keys that are never null keep the shuffled texts the same, and so reused, for all three joins.
@@ -311,7 +331,8 @@ def with_repeats(docs: DataFrame, rule: Windows, repeated: Callable[[np.ndarray,
     members = texts.select("id", "key", F.octet_length("text").alias("size"))
     groups = members.groupBy("key", "size").agg(F.min("id").alias("least"), F.count(F.lit(1)).alias("copies"))
     stand_ins = groups.select(F.col("least").alias("id"), "key").distinct()
-    anchors = count_anchors(texts.join(stand_ins, ["id", "key"]), rule, slices, repeated)
+    anchors = count_anchors(texts.join(stand_ins, ["id", "key"]), rule, slices, repeated,
+                            prefilter(texts) if prefilter else None)
     of_doc = anchors.groupBy("id", "key").agg(F.collect_set("anchor").alias("anchors"))
     windows = group_windows(texts.join(of_doc, ["id", "key"]), rule, slices)
     copied = F.col("id") > F.col("least") if rule.earlier_only else F.col("copies") > 1

@@ -1,9 +1,10 @@
 """Removing passages of words that occur more than once in a corpus.
 
 A prefilter keeps the exact grouping small. Windows are represented by their anchors (see
-``repeats``), whose hashes are dealt into slices. Each slice counts its own in a count-min
-sketch, which never underestimates, so windows on an anchor estimated to occur once are
-unique; all others are grouped exactly in a second pass.
+``repeats``), and a window occurs no more often than its anchor. The first pass counts the
+anchors of every partition in a count-min sketch and merges the sketches, which never
+underestimate. The second pass sends on and groups exactly only windows whose anchor is
+estimated to be repeated, so none is lost.
 """
 
 from __future__ import annotations
@@ -18,11 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.llm.common import read_table
-from reelmart.llm.repeats import Windows, covered, with_repeats
+from reelmart.llm.count_min import CELL_BITS, maybe_repeated
+from reelmart.llm.repeats import Windows, anchor_hashes, covered, with_repeats
+from reelmart.llm.suffix_dedup import samples_repeated
 
 WINDOW_WORDS, ANCHOR_WORDS = 35, 12
-#: Rows of a sketch; each has at least four cells for every entry.
-SKETCH_ROWS = 3
 
 
 def word_hashes(text: bytes) -> np.ndarray:
@@ -30,27 +31,15 @@ def word_hashes(text: bytes) -> np.ndarray:
     return np.array([xxhash.xxh3_64_intdigest(w) for w in text.split()], np.uint64)
 
 
-def sketch_repeated(hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Which hashes a count-min sketch of all of them estimates to occur more than once."""
-    if not len(hashes):
-        return np.zeros(0, bool)
-    bits = int(4 * len(hashes) - 1).bit_length()
-    estimate = np.full(len(hashes), np.inf)
-    for row in range(SKETCH_ROWS):
-        factor = np.uint64((0x9E3779B97F4A7C15 * (2 * row + 1)) % 2 ** 64)
-        cell = ((hashes * factor) >> np.uint64(64 - bits)).astype(np.int64)
-        estimate = np.minimum(estimate, np.bincount(cell, weights, 1 << bits)[cell])
-    return estimate > 1
-
-
 def remove_repeated_words(docs: DataFrame, window: int = WINDOW_WORDS, id_col: str = "doc_id",
-                          text_col: str = "text") -> DataFrame:
+                          text_col: str = "text", cell_bits: int = CELL_BITS) -> DataFrame:
     """``id_col``, ``n_words``, ``n_removed``, ``kept_sha256`` and ``kept_text`` of every document.
 
     A word goes if a window of ``window`` words that covers it also starts anywhere else,
     in the same document or another. Kept words are joined by one space. Null and empty
     texts have no words; shorter texts than a window lose none; rows that repeat a text
-    lose all windows; an empty table gives no rows.
+    lose all windows; an empty table gives no rows. ``cell_bits`` sets the size of the sketch
+    and changes only how much work is left for the exact pass.
     """
     gram = min(ANCHOR_WORDS, window)
     rule = Windows(word_hashes, False, window, gram, False, 2 << 20)
@@ -67,7 +56,8 @@ def remove_repeated_words(docs: DataFrame, window: int = WINDOW_WORDS, id_col: s
                     out[name].append(value)
             yield pa.RecordBatch.from_pydict(out)
 
-    found = with_repeats(docs, rule, sketch_repeated, id_col, text_col)
+    found = with_repeats(docs, rule, samples_repeated, id_col, text_col,
+                         lambda texts: maybe_repeated(texts, anchor_hashes(rule), cell_bits))
     cleaned = found.mapInArrow(cut, "id bigint, n_words bigint, n_removed bigint, kept_sha256 string, kept_text string")
     return cleaned.withColumn("id", F.nullif("id", F.lit(2 ** 63 - 1))).withColumnRenamed("id", id_col)
 

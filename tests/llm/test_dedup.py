@@ -7,10 +7,12 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 
-from reelmart.llm import exact_dedup, simhash, suffix_dedup, window_dedup
+from reelmart.llm import count_min, exact_dedup, simhash, suffix_dedup, window_dedup
+from reelmart.llm.repeats import mixed
 from reelmart.operators.components import connected_components
 
 SCHEMA = "doc_id long, text string, kept string, fp long"
@@ -104,12 +106,13 @@ def test_near_duplicates_go_by_row_and_not_by_id(spark):
     assert sorted(((r.doc_id or 0), r.text) for r in left) == [(0, text("c")), (1, text("a")), (1, text("b")), (3, text("d"))]
 
 
-def test_repeated_word_windows_match_brute_force(docs):
+@pytest.mark.parametrize("cell_bits", [25, 5])
+def test_repeated_word_windows_match_brute_force(docs, cell_bits):
     count, split = Counter(), {i: (t or "").encode().split() for i, t in made_up_texts()}
     windows = lambda w: [tuple(w[k:k + 35]) for k in range(len(w) - 34)]
     for words in split.values():
         count.update(windows(words))
-    for row in window_dedup.remove_repeated_words(docs).collect():
+    for row in window_dedup.remove_repeated_words(docs, cell_bits=cell_bits).collect():
         words, gone = split[row.doc_id], set()
         for k, window in enumerate(windows(words)):
             if count[window] > 1:
@@ -118,11 +121,15 @@ def test_repeated_word_windows_match_brute_force(docs):
         assert (row.n_words, row.n_removed, row.kept_text) == (len(words), len(gone), kept.decode())
 
 
-def test_sketch_never_misses_a_repeat():
-    hashes = np.random.default_rng(1).integers(0, 500, 1000).astype(np.uint64)
-    count = Counter(hashes.tolist())
-    estimated = window_dedup.sketch_repeated(hashes, np.ones(1000, np.uint8))
-    assert all(e for h, e in zip(hashes.tolist(), estimated) if count[h] > 1)
+@pytest.mark.parametrize("bits, most_wrong", [(20, 5), (6, 20000)])
+def test_merged_sketches_never_miss_a_repeat(spark, bits, most_wrong):
+    # A value is seen in up to three of forty partitions.
+    hashes = mixed(np.random.default_rng(1).integers(0, 20000, 20000).astype(np.uint64))
+    rows = spark.createDataFrame(pd.DataFrame({"h": hashes.view(np.int64)})).repartition(40)
+    test = count_min.maybe_repeated(rows, lambda batches: (b.column(0).to_numpy().view(np.uint64) for b in batches), bits)
+    values, count = np.unique(hashes, return_counts=True)
+    estimated = test(values)
+    assert estimated[count > 1].all() and estimated[count == 1].sum() <= most_wrong
 
 
 def test_earlier_text_matches_brute_force(docs):
