@@ -7,7 +7,8 @@ A block of queries descends a tree together; branches that cannot reach a query'
 current k-th score are cut, and leaves are visited in the order of their bound.
 
 The k-th score is shared between shards: every block first searches one shard, and the
-k-th scores found there are where the search of all shards starts from.
+k-th scores found there are where the search of all shards starts from. A shard's vectors
+then travel once for many blocks, which pass by them one after the other.
 
 Components are scaled and rounded down to whole numbers first, so scores are exact.
 """
@@ -28,6 +29,8 @@ from reelmart.session import ensure_checkpoint_dir, work_root
 SCALE, NEIGHBOURS, QUERY_STEP = 64, 20, 20
 #: Vectors in a shard, queries in a block and vectors in a leaf, at most or about.
 SHARD_ROWS, BLOCK_ROWS, LEAF_ROWS = 16_384, 1024, 256
+#: Blocks that one copy of a shard serves, which bounds the work of a task.
+TURN_BLOCKS = 64
 #: Score of an unused place, below every real one.
 UNUSED = -2 ** 62
 
@@ -156,7 +159,8 @@ def nearest_by_inner_product(vectors: DataFrame, is_query: Column, id_col: str =
             pack, f"size int, {name} int, {name}_ids binary, {name}_x binary")
 
     queries = whole.where(is_query)
-    blocks = grouped(queries, max(1, -(-queries.count() // BLOCK_ROWS)), "block", False)
+    count = max(1, -(-queries.count() // BLOCK_ROWS))
+    blocks = grouped(queries, count, "block", False)
     trees = grouped(whole, shards, "shard", True).checkpoint()
 
     def first_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,13 +174,17 @@ def nearest_by_inner_product(vectors: DataFrame, is_query: Column, id_col: str =
                                                      "block_ids", pa.binary()), ("block_x", pa.binary()), ("floor", pa.binary())]))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, own, x = None, None, None
         for batch in batches:
-            for row in batch.to_pylist():
-                (ids, q), (own, x) = _unpacked(row["block_ids"], row["block_x"]), _unpacked(row["shard_ids"], row["shard_x"])
-                floor = np.frombuffer(row["floor"], np.int64).astype(np.float64)
-                best, found = search_tree(q, ids, floor, x, own, k)
-                at, place = np.nonzero(best > UNUSED)
-                yield pa.RecordBatch.from_pydict({"query_id": ids[at], "vec_id": found[at, place], "score": best[at, place]})
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
+                ids, held = _unpacked(row["ids"], row["x"])
+                if row["block"] < 0:  # a shard comes before the blocks that search it
+                    place, own, x = (row["size"], row["shard"]), ids, held
+                elif place == (row["size"], row["shard"]):
+                    best, found = search_tree(held, ids, np.frombuffer(row["floor"], np.int64).astype(np.float64), x, own, k)
+                    at, rank = np.nonzero(best > UNUSED)
+                    yield pa.RecordBatch.from_pydict({"query_id": ids[at], "vec_id": found[at, rank], "score": best[at, rank]})
 
     home = blocks.withColumn("shard", F.pmod("block", F.lit(shards)).cast("int"))
     started = home.join(trees, ["size", "shard"], "left")
@@ -184,9 +192,14 @@ def nearest_by_inner_product(vectors: DataFrame, is_query: Column, id_col: str =
     empty = F.lit(b"")
     started = started.withColumns({c: F.coalesce(c, empty) for c in ("shard_ids", "shard_x")})
     floors = started.mapInArrow(first_scores, "size int, block int, block_ids binary, block_x binary, floor binary")
-    pairs = (floors.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-             .join(trees, ["size", "shard"]).repartition("shard", "block"))
-    found = pairs.mapInArrow(search, "query_id bigint, vec_id bigint, score bigint")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    asked = floors.select("size", every(shards).alias("shard"), F.floor(F.col("block") / TURN_BLOCKS).cast("int").alias("turn"),
+                          "block", F.col("block_ids").alias("ids"), F.col("block_x").alias("x"), "floor")
+    searched = trees.select("size", "shard", every(-(-count // TURN_BLOCKS)).alias("turn"), F.lit(-1).alias("block"),
+                            F.col("shard_ids").alias("ids"), F.col("shard_x").alias("x"), F.lit(b"").alias("floor"))
+    place = ["size", "shard", "turn"]
+    passing = searched.unionByName(asked).repartition(*place).sortWithinPartitions(*place, "block")
+    found = passing.mapInArrow(search, "query_id bigint, vec_id bigint, score bigint")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")

@@ -202,6 +202,8 @@ def test_long_reply_chains_are_followed(spark):
 def test_nearest_vectors_match_brute_force(spark, monkeypatch, leaf):
     monkeypatch.setattr(ball_tree, "LEAF_ROWS", leaf)
     monkeypatch.setattr(ball_tree, "SHARD_ROWS", 60)
+    monkeypatch.setattr(ball_tree, "BLOCK_ROWS", 3)
+    monkeypatch.setattr(ball_tree, "TURN_BLOCKS", 2)
     rng = np.random.default_rng(leaf)
     vectors = np.round(rng.normal(size=(200, 5)), 1)
     vectors[50:90] = vectors[3]  # many ties
