@@ -162,6 +162,24 @@ def test_written_file_counts(spark, sf001, scratch):
     assert publish_trusted_credits(spark, sf001, credits_path) == n
 
 
+def test_single_file_reads_sorted_columns_not_rows(spark, scratch):
+    """Rows as in a credits table, made up for the test: many artists share a film's values."""
+    from reelmart.sinks.parquet import write_single_file
+    rows = spark.range(20000).selectExpr("sha2(string(id % 400), 512) AS film", "id % 7 AS part", "if(id % 5 = 0, null, id) AS votes")
+    for name, write in [("one", write_single_file)]:
+        path = os.path.join(scratch, name, "table")
+        for _ in range(2):
+            write(rows, path)
+        [file] = parquet_files(path)
+        films = [r.film for r in spark.read.parquet(path).select("film").collect()]
+        assert sum(a != b for a, b in zip(films, films[1:])) < 1000  # 400 films, some of them in two parts
+        found = spark.read.parquet(path)
+        assert found.exceptAll(rows).count() == 0 == rows.exceptAll(found).count()
+        assert os.listdir(os.path.join(scratch, name)) == ["table"]
+        write(rows.limit(0), path)
+        assert spark.read.parquet(path).columns == rows.columns and spark.read.parquet(path).count() == 0
+
+
 def test_quarantines_set_files_and_answers_apart(spark, odd, scratch):
     from reelmart.plans.details import batch_file_quarantine, publish_batch_file_quarantine
     from reelmart.plans.responses import publish_response_quarantine, response_quarantine
