@@ -64,14 +64,13 @@ class _Stages:
 
 
 def _write_counted(df: DataFrame, path: str, files: int | None = None) -> int:
-    """Write ``df`` (replacing ``path``) and return its row count, observed
-    while writing rather than by reading the output again."""
-    observation = Observation()
-    observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
+    """Write ``df`` (replacing ``path``) and return its row count, observed while writing
+    or, where rows are sorted into ``files``, taken from the footers of those files."""
     if files:
-        write_n_files(observed, path, files)
-    else:
-        write_parquet(observed, path)
+        write_n_files(df, path, files)
+        return df.sparkSession.read.parquet(path).count()
+    observation = Observation()
+    write_parquet(df.observe(observation, F.count(F.lit(1)).alias("rows")), path)
     return int(observation.get["rows"])
 
 

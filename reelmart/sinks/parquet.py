@@ -22,7 +22,10 @@ def write_n_files(df: DataFrame, path: str, files: int) -> None:
     ``repartition`` rather than ``coalesce``: the work upstream keeps its full
     parallelism and only the final write runs in ``files`` tasks.
     """
-    df.repartition(files).write.mode("overwrite").parquet(path)
+    if files == 1:
+        write_single_file(df, path)
+    else:
+        df.repartition(files).write.mode("overwrite").parquet(path)
 
 
 def write_single_file(df: DataFrame, path: str) -> None:

@@ -164,9 +164,9 @@ def test_written_file_counts(spark, sf001, scratch):
 
 def test_single_file_reads_sorted_columns_not_rows(spark, scratch):
     """Rows as in a credits table, made up for the test: many artists share a film's values."""
-    from reelmart.sinks.parquet import write_single_file
+    from reelmart.sinks.parquet import write_n_files, write_single_file
     rows = spark.range(20000).selectExpr("sha2(string(id % 400), 512) AS film", "id % 7 AS part", "if(id % 5 = 0, null, id) AS votes")
-    for name, write in [("one", write_single_file)]:
+    for name, write in (("one", write_single_file), ("n", lambda df, path: write_n_files(df, path, 1))):
         path = os.path.join(scratch, name, "table")
         for _ in range(2):
             write(rows, path)
