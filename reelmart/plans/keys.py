@@ -22,8 +22,8 @@ from reelmart.sinks import versioned
 from reelmart.sinks.json_batches import write_json_batches
 from reelmart.sources.tables import files_fingerprint, read_table
 
-#: Slices whose keys a resumable collection looks up together, before it publishes them one by one.
-SLICES_PER_WAVE = 8
+#: Most waves in which a resumable collection publishes its slices, and the fewest slices in one.
+MOST_WAVES, SLICES_PER_WAVE = 8, 8
 
 COLLECTED_COLUMNS = ["seq", "batch", "position", *DETAIL_FIELDS]
 
@@ -108,18 +108,19 @@ def write_collected(spark: SparkSession, collected: DataFrame, output_root: str,
 
 
 def collect_details_resumable(spark: SparkSession, tables_dir: str, output_root: str | None = None,
-                              slice_size: int = COLLECTION_SLICE, slices_per_wave: int = SLICES_PER_WAVE,
+                              slice_size: int = COLLECTION_SLICE, slices_per_wave: int | None = None,
                               stop_after_waves: int | None = None, stop_after_slices: int | None = None) -> DataFrame:
     """Detail collection over the whole key list in consecutive position slices
     of ``slice_size`` keys, resumable after a stop.
 
-    Keys are looked up and records numbered in waves of ``slices_per_wave`` slices, pinned
-    for the wave. Each slice is then published by itself: its records (partition ``slice``),
-    its JSON batch files (``batch_files/slice=<s>/``; a batch that spans two slices has a
-    part in each) and last a progress marker with its record count. A restart skips every
-    slice that has a marker and continues the record numbering from there, so no finished
-    slice is redone, no record is written twice and none is left out. ``stop_after_waves``
-    and ``stop_after_slices`` end the run early (to exercise a restart).
+    All keys that are left are looked up and their records numbered once. The slices are
+    then published in waves, at most ``MOST_WAVES`` unless ``slices_per_wave`` says otherwise,
+    so a long list takes no more Spark jobs than a short one: their records (partition
+    ``slice``), their JSON batch files (``batch_files/slice=<s>/``; a batch that spans two
+    slices has a part in each) and last, for each slice, a progress marker with its record
+    count. A restart skips every slice that has a marker and continues the record numbering
+    from there, so no finished slice is redone, no record is written twice and none is left
+    out. ``stop_after_waves`` and ``stop_after_slices`` end the run early (to exercise a restart).
 
     Returns the combined records, equal to :func:`collect_details`.
     """
@@ -132,24 +133,22 @@ def collect_details_resumable(spark: SparkSession, tables_dir: str, output_root:
     entries = key_entries_frame(key_lines(spark, tables_dir))
     n_slices = -(-entries.count() // slice_size)
     done = _finished_slices(spark, progress_path)
+    slices_per_wave = slices_per_wave or max(SLICES_PER_WAVE, -(-n_slices // MOST_WAVES))
     most = n_slices if stop_after_waves is None else len(done) + stop_after_waves * slices_per_wave
     most = min(most, n_slices if stop_after_slices is None else len(done) + stop_after_slices)
-    # One answer per key, computed once per run and pinned (checkpointed) so
-    # every wave joins the same answers without re-reading all responses.
     latest = _latest_valid(spark, tables_dir)
-    if len(done) < min(most, n_slices):
-        latest = latest.checkpoint(eager=True)
-    while len(done) < min(most, n_slices):
-        first, last = len(done), min(len(done) + slices_per_wave, most, n_slices) - 1
-        part = slice_positions(entries, "position", first * slice_size, (last + 1) * slice_size)
-        wave = number_records(found_records_frame(part, latest), sum(done))
-        wave = wave.withColumn("slice", (F.col("position") / F.lit(slice_size)).cast("int")).checkpoint()
-        sizes = dict(wave.groupBy("slice").count().collect())  # one row for each slice of the wave
-        for number in range(first, last + 1):
-            mine = wave.where(F.col("slice") == number)
-            (mine.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("slice").parquet(records_path))
-            write_json_batches(mine, files_path, "batch", "seq", DETAIL_FIELDS, groups=["slice"])
+    if len(done) < most:
+        left = slice_positions(entries, "position", len(done) * slice_size, most * slice_size)
+        found = number_records(found_records_frame(left, latest), sum(done))
+        found = found.withColumn("slice", (F.col("position") / F.lit(slice_size)).cast("int")).checkpoint()
+        sizes = dict(found.groupBy("slice").count().collect())  # one row for each slice
+    while len(done) < most:
+        wave = range(len(done), min(len(done) + slices_per_wave, most))
+        mine = found.where(F.col("slice").between(wave[0], wave[-1]))
+        (mine.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("slice").parquet(records_path))
+        write_json_batches(mine, files_path, "batch", "seq", DETAIL_FIELDS, groups=["slice"])
+        for number in wave:
             done.append(sizes.get(number, 0))
             versioned.write_marker(spark, posixpath.join(progress_path, f"slice={number:09d}.json"), {"records": done[-1]})
     if not any(done):

@@ -70,6 +70,26 @@ def test_a_finished_slice_is_never_collected_again(spark, odd, scratch):
     assert state() == seen
 
 
+def test_more_slices_take_no_more_jobs(spark, scratch):
+    """Answers made up for the test: every second key has one."""
+    spark.createDataFrame([("keys.txt", n, f"tt{n}") for n in range(1, 601)], "list_name string, line_no long, line string"
+                          ).write.parquet(os.path.join(scratch, "key_lines.parquet"))
+    spark.range(2, 601, 2).selectExpr(
+        "id AS response_id", "concat('tt', id) AS request_key", "timestamp_seconds(id) AS fetched_at",
+        """concat('{"Title": "Film ', id, '", "imdbID": "tt', id, '", "Response": "True"}') AS body"""
+    ).write.parquet(os.path.join(scratch, "detail_responses.parquet"))
+    jobs = {}
+    for size in (100, 20):
+        spark.sparkContext.setJobGroup(f"slices of {size} in {scratch}", "")
+        found = keys.collect_details_resumable(spark, scratch, os.path.join(scratch, str(size)), slice_size=size)
+        jobs[size] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"slices of {size} in {scratch}"))
+        assert [(r.seq, r.position) for r in found.orderBy("seq").collect()] == [(n, 2 * n + 1) for n in range(300)]
+        assert len(os.listdir(os.path.join(scratch, str(size), "progress"))) >= 600 // size
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    # 24 slices more: a few waves of two writes, not two writes for every slice.
+    assert 0 < jobs[20] < jobs[100] + 24 * 2
+
+
 def test_collect_details_writes_batch_files(spark, odd, scratch):
     result = keys.run_collect_details(spark, odd, scratch, "2024-05-01")
     assert result["succeeded"] == keys.collect_details(spark, odd).count()
