@@ -14,13 +14,15 @@ both texts pick the same one in such an arc. No pair is lost, and common words o
 alone do not bring texts together.
 
 A list of thousands of edited copies is not paired up: its members are first compared with
-one of them. Only lists whose other members then still belong to several components are
-searched with a tree, and only for pairs between components.
+one of them, its hub. Texts that share a hub and then still belong to several components are
+searched with a tree, which names just enough pairs to show which texts may belong together.
+The n-grams of those are brought together once, and only links that join components leave.
+So the rows that pass between steps grow with the texts, not with their pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +37,10 @@ from reelmart.session import ensure_checkpoint_dir, work_root
 
 #: Words of an n-gram, and the least share of the union in percent.
 SHINGLE_WORDS, PERCENT = 3, 90
-#: Coordinates of a point, points in a leaf, and members of a list that are searched together.
-GROUPS, LEAF, BLOCK = 64, 32, 1024
+#: Coordinates of a point, points in a leaf, and members of a group that are searched together.
+GROUPS, LEAF, BLOCK = 64, 32, 4096
+#: A text with more n-grams counts as several members, which bounds the memory of a search.
+MEMBER_SHINGLES = 512
 #: 64-bit words of the bitmap that tells which texts are read again: a broadcast of about 1 MB.
 BITMAP_WORDS = 1 << 16
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -91,6 +95,28 @@ def search_tree(points: np.ndarray, queries: np.ndarray, percent: int) -> Iterat
         open_nodes += [(order[:len(order) // 2], left), (order[len(order) // 2:], left)]
 
 
+def spanning_links(pairs: Iterator[tuple[np.ndarray, np.ndarray]], label: np.ndarray,
+                   related: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Those of ``pairs`` that join what no earlier pair has joined: fewer than there are labels.
+
+    Every element of ``pairs`` holds some members and one other, repeated. Members with one
+    ``label`` are joined already; the labels change with every join. ``related(one, others)``
+    tells which of the others really belong to the one."""
+    for others, same in pairs:
+        one = same[0]
+        others = others[label[others] != label[one]]
+        others = others[related(one, others)] if len(others) else others
+        if len(others):
+            joined, first = np.unique(label[others], return_index=True)
+            yield others[first], np.full(len(first), one)
+            label[np.isin(label, joined)] = label[one]
+
+
+def group_counts(hashes: np.ndarray) -> np.ndarray:
+    """The point of a text: how many of its n-grams are in each group."""
+    return np.bincount((hashes % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).astype(np.int32)
+
+
 def _numbers(column: pa.Array, kind: type) -> np.ndarray:
     """Fixed-width binary values as the rows of a matrix."""
     return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(len(column), -1)
@@ -105,7 +131,7 @@ def index_texts(docs: DataFrame, words: int, percent: int, id_col: str, text_col
         yield {"id": pa.array(ids, pa.int64()), "size": pa.array([len(s) for s in sets], pa.int64()),
                "high": pa.array([int.from_bytes(d[:8], "big", signed=True) for d in digests], pa.int64()),
                "low": pa.array([int.from_bytes(d[8:], "big", signed=True) for d in digests], pa.int64()),
-               "counts": [np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).astype(np.int32).tobytes() for s in sets],
+               "counts": [group_counts(s).tobytes() for s in sets],
                "keys": pa.array([shared_runs(s, percent).view(np.int64) for s in sets], pa.list_(pa.int64()))}
 
     return map_texts(docs, id_col, text_col,
@@ -136,9 +162,8 @@ def marked_rows(rows: DataFrame, ids: DataFrame) -> DataFrame:
             .where(F.col("bits").bitwiseAND(flag) != 0).drop("word", "bits"))
 
 
-def verified_pairs(pairs: DataFrame, points: DataFrame, docs: DataFrame, words: int, percent: int,
-                   id_col: str, text_col: str) -> DataFrame:
-    """Those of ``pairs`` that share enough n-grams, compared one by one. Only texts in a pair are read again."""
+def text_sets(nodes: DataFrame, points: DataFrame, docs: DataFrame, words: int, id_col: str, text_col: str) -> DataFrame:
+    """``node`` and ``hashes``, all its n-grams, for the distinct ``nodes``. Only their texts are read again."""
     def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
@@ -147,6 +172,14 @@ def verified_pairs(pairs: DataFrame, points: DataFrame, docs: DataFrame, words:
                 if xxhash.xxh3_128_digest(hashes) == high.to_bytes(8, "big", signed=True) + low.to_bytes(8, "big", signed=True):
                     yield pa.RecordBatch.from_pydict({"node": [node], "hashes": [hashes]})  # else another row of that id
 
+    named = nodes.join(points, "node").select("id", "node", *_SET)
+    texts = docs.select(F.coalesce(F.col(id_col).cast("bigint"), F.lit(NO_ID)).alias("id"), text_bytes(text_col).alias("text"))
+    return (marked_rows(texts, named).join(named, "id").select("node", *_SET, "text")
+            .mapInArrow(rebuild, "node bigint, hashes binary").dropDuplicates(["node"]))
+
+
+def verified_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` that share enough n-grams, compared one by one."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             passed = []
@@ -156,51 +189,82 @@ def verified_pairs(pairs: DataFrame, points: DataFrame, docs: DataFrame, words:
                 passed.append(bool(enough(overlap, len(a) + len(b), percent)))
             yield batch.select([0, 1]).filter(pa.array(passed, pa.bool_()))
 
-    named = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(points, "node").select("id", "node", *_SET)
-    texts = docs.select(F.coalesce(F.col(id_col).cast("bigint"), F.lit(NO_ID)).alias("id"), text_bytes(text_col).alias("text"))
-    sets = (marked_rows(texts, named).join(named, "id").select("node", *_SET, "text")
-            .mapInArrow(rebuild, "node bigint, hashes binary").dropDuplicates(["node"]))
     for side in ("a", "b"):
         pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("hashes").alias(f"hashes_{side}")), side)
     return pairs.select("a", "b", "hashes_a", "hashes_b").mapInArrow(compare, "a bigint, b bigint")
 
 
-def pairs_between_components(lists: DataFrame, roots: DataFrame, points: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of different components that meet in a list and pass the bound.
-
-    ``lists`` has a row (``key``, ``node``) for each member but the hub, with which all have
-    been compared."""
-    members = lists.select("key", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    # Lists with the same members would be searched again and again: one of them stays.
-    mixed_lists = (members.groupBy("key").agg(
-        F.min("root").alias("first"), F.max("root").alias("last"), F.count(F.lit(1)).alias("length"),
-        F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("who")).where("first <> last")
-        .groupBy("length", "who").agg(F.min("key").alias("key")))
+def with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """``rows`` and the ``root`` of each ``node``; a node without links is its own."""
+    return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
+def search_groups(members: DataFrame, values: DataFrame, percent: int, exact: bool) -> DataFrame:
+    """Links ``a``, ``b`` between the components of each group, just enough to join all that belong together.
+
+    ``members`` has a row (``group``, ``node``, ``root``, ``weight``) for each text of a group, and
+    ``values`` the ``size`` and ``value`` of each node: its n-grams where the search is ``exact``. Else
+    it is their counts, the links are those that the bound lets pass, and they join texts, not components."""
+    groups = members.groupBy("group").agg(F.min("root").alias("first"), F.max("root").alias("last"),
+                                          F.ceil(F.sum("weight") / BLOCK).alias("blocks")).where("first <> last")
     band = F.floor(F.log(F.col("size").cast("double")) / -np.log(percent / 100) + 1e-9)
-    rows = (members.join(mixed_lists.select("key", "length"), "key").join(points, "node")
-            .select("key", "node", "root", "counts", band.alias("band"), F.ceil(F.col("length") / BLOCK).alias("blocks")))
     own, every = F.pmod(F.xxhash64("node"), F.col("blocks")), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
-    columns = ["key", "node", "root", "counts"]
+    columns, keys = ["group", "node", "root", "value"], ["group", "band", "block", "other"]
     # A text is searched for among those of its size and a little less: both are in one band or in neighbouring ones.
-    points_of = rows.select(*columns, "band", own.alias("block"), every.alias("other"), F.lit(False).alias("asks"))
-    asking = (rows.select(*columns, F.explode(F.array("band", F.col("band") - 1)).alias("band"), "blocks")
-              .select(*columns, "band", every.alias("block"), own.alias("other"), F.lit(True).alias("asks")))
+    copies = ", ".join(f"named_struct('band', band - {less}, 'asks', {asks})" for less, asks in [(0, False), (0, True), (1, True)])
+    rows = (members.join(groups.select("group", "blocks"), "group").join(values, "node")
+            .select(*columns, band.alias("band"), own.alias("own"), every.alias("each"))
+            .selectExpr(*columns, "own", "each", f"inline(array({copies}))")
+            .selectExpr(*columns, "band", "if(asks, each, own) as block", "if(asks, own, each) as other", "asks"))
 
     def search(part: pa.Table) -> pa.Table:
         asks = part["asks"].to_numpy()
         node, root = part["node"].to_numpy(), part["root"].to_numpy()
-        counts = _numbers(part["counts"].combine_chunks(), np.int32)
         out = [np.zeros((0, 2), np.int64)]
         if asks.any() and not asks.all() and root.min() != root.max():
+            if exact:
+                sets = [np.frombuffer(v, np.uint64) for v in part["value"].to_pylist()]
+                counts = np.stack([group_counts(s) for s in sets])
+                known, codes = np.unique(np.concatenate(sets), return_inverse=True)
+                codes = np.split(codes, np.cumsum([len(s) for s in sets])[:-1])
+                label, sizes, marked = root.copy(), counts.sum(1), np.zeros(len(known), bool)
+            else:
+                counts, label = _numbers(part["value"].combine_chunks(), np.int32), node.copy()
+
+            def related(one: int, others: np.ndarray) -> np.ndarray:
+                if not exact:
+                    return root[others] != root[one]
+                marked[codes[one]] = True
+                overlap = np.array([np.count_nonzero(marked[codes[i]]) for i in others])
+                marked[codes[one]] = False
+                return enough(overlap, sizes[others] + sizes[one], percent)
+
             own, asked = np.flatnonzero(~asks), np.flatnonzero(asks)
-            for query, point in search_tree(counts[own], counts[asked], percent):
-                a, b = own[point], asked[query]
-                new = root[a] != root[b]
-                out.append(np.column_stack([np.minimum(node[a], node[b])[new], np.maximum(node[a], node[b])[new]]))
-        pairs = np.unique(np.concatenate(out), axis=0)
+            passed = ((asked[query], own[point]) for query, point in search_tree(counts[own], counts[asked], percent))
+            out += [np.column_stack([node[a], node[b]]) for a, b in spanning_links(passed, label, related)]
+        pairs = np.concatenate(out)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
-    return points_of.unionByName(asking).groupBy("key", "band", "block", "other").applyInArrow(search, "a bigint, b bigint").distinct()
+    # A little input can mean much work here, so the groups are dealt to all partitions.
+    partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, *keys).groupBy(*keys).applyInArrow(search, "a bigint, b bigint")
+
+
+def pairs_between_components(lists: DataFrame, roots: DataFrame, points: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of different components that share a hub and pass the bound: not all of
+    them, but enough to connect any two such texts, directly or through others.
+
+    ``lists`` has a row (``hub``, ``node``) for each text that met a hub, with which it has been compared."""
+    members = with_roots(lists.select(F.col("hub").alias("group"), "node").distinct(), roots).withColumn("weight", F.lit(1))
+    return search_groups(members, points.select("node", "size", F.col("counts").alias("value")), percent, exact=False)
+
+
+def links_between_components(groups: DataFrame, roots: DataFrame, points: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Verified links ``a``, ``b`` that join all components with linked texts in one of ``groups`` (``group``, ``node``)."""
+    weight = F.greatest(F.lit(1.0), F.col("size") / MEMBER_SHINGLES)
+    members = with_roots(groups.join(points.select("node", "size"), "node"), roots).select("group", "node", "root", weight.alias("weight"))
+    values = sets.select("node", (F.octet_length("hashes") / 8).alias("size"), F.col("hashes").alias("value"))
+    return search_groups(members, values, percent, exact=True)
 
 
 def join_similar(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT, id_col: str = "doc_id",
@@ -224,12 +288,15 @@ def join_similar(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PER
     postings = points.select("node", F.explode("keys").alias("key"))
     points = points.drop("keys").checkpoint()
     hubs = postings.groupBy("key").agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("length")).where("length > 1")
-    lists = postings.join(hubs, "key").where("node <> hub").checkpoint()
-    verify = lambda pairs: verified_pairs(pairs.checkpoint(), points, docs, words, percent, id_col, text_col)
-    links = verify(bounded_pairs(lists.select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct(), points, percent)).checkpoint()
-    between = pairs_between_components(lists.where("length > 2"), connected_components(links), points, percent)
-    roots = connected_components(links.unionByName(verify(between)))
-    rooted = points.select("node", "least", *_SET).join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    lists = postings.join(hubs, "key").where("node <> hub").groupBy("hub", "node").agg(F.max("length").alias("length")).checkpoint()
+    sets_of = lambda nodes: text_sets(nodes, points, docs, words, id_col, text_col)
+    pairs = bounded_pairs(lists.select(F.col("hub").alias("a"), F.col("node").alias("b")), points, percent).checkpoint()
+    links = verified_pairs(pairs, sets_of(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()), percent).checkpoint()
+    roots = connected_components(links)
+    near = connected_components(pairs_between_components(lists.where("length > 2"), roots, points, percent))
+    groups = near.select(F.col("root").alias("group"), F.explode(F.array("node", "root")).alias("node")).distinct()
+    joining = links_between_components(groups, roots, points, sets_of(groups.select("node")), percent)
+    rooted = with_roots(points.select("node", "least", *_SET), connected_components(links.unionByName(joining)))
     components = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
     of_set = rooted.join(components, "root").select(*_SET, "component_id")
     return indexed.select("id", "size", *_SET).join(of_set, _SET, "left").select(

@@ -67,6 +67,30 @@ def test_components_match_all_pairs(spark, monkeypatch, words, percent, block):
     assert sorted(((r.doc_id is not None, r.doc_id or 0), r.n_shingles, r.component_id) for r in found) == plain_components(rows, words, percent)
 
 
+def test_edits_of_one_text_are_not_paired_up(spark, monkeypatch):
+    """Each of these texts, made up for the test, is nearly close enough to every other."""
+    rng = random.Random(4)
+    base = [f"w{i}" for i in range(300)]
+    rows = []
+    for doc in range(90):
+        text = list(base)
+        for place in rng.sample(range(300), 3 + doc % 2):
+            text[place] = f"new{rng.random()}"
+        rows.append((doc, " ".join(text)))
+    search, named = jaccard_join.pairs_between_components, []
+
+    def counted(lists, *args):
+        pairs = search(lists, *args).checkpoint()
+        named.extend([pairs.count(), lists.select("hub", "node").distinct().count()])
+        return pairs
+
+    monkeypatch.setattr(jaccard_join, "pairs_between_components", counted)
+    found = jaccard_join.join_similar(spark.createDataFrame([(*r, "clash", 1, 1) for r in rows], SCHEMA)).collect()
+    assert sorted(((True, r.doc_id), r.n_shingles, r.component_id) for r in found) == plain_components(rows, 3, 90)
+    assert len({r.component_id for r in found}) > 20
+    assert 0 < named[0] < named[1] < 10 * len(rows), named  # each hub's texts are joined by fewer pairs than texts
+
+
 def test_no_rows(spark):
     assert jaccard_join.join_similar(spark.createDataFrame([], SCHEMA)).count() == 0
 
