stream_trusted_credits: write a table's first batch after one shuffle

Symptom: Catching up with landed lines moved every new row through three shuffles and read it twice from a cache, although the table held nothing yet to compare it with.
Evidence: On 1.6 million lines (0.09 GB) the stream shuffled 374 MB for 128 MB of deduplicated rows: once to deduplicate, once to join with an empty table, once to deal rows out to their parts.
Fix: The first batch skips the cache, the search for its parts and the join. Rows are grouped by the same keys that the parts are hashed by, so Spark writes them where the deduplication left them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 943 -> 635 s, shuffle 3.81 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 3.82 -> 1.43 GB, longest task 31 -> 24 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3114 -> 2503 s, shuffle 23.06 -> 15.20 GB, spill 0.00 -> 0.00 GB, read 22.90 -> 8.57 GB, longest task 34 -> 32 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 905 -> 601 s, shuffle 3.81 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 3.82 -> 1.43 GB, longest task 38 -> 23 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -84,33 +84,49 @@ def batch_folder(root: str, batch_id: int) -> str:
     return posixpath.join(root, f"batch={batch_id:012d}")
 
 
+def _batch_paths(spark: SparkSession, root: str, before: int | None = None) -> list[str]:
+    """Folders of the committed batches under ``root`` (those with an id below ``before`` when given)."""
+    names = [n for n in versioned.list_dirs(spark, root) if n.startswith("batch=")]
+    names = [n for n in names if before is None or int(n.split("=")[1]) < before]
+    return [posixpath.join(root, n) for n in names if versioned.committed(spark, posixpath.join(root, n))]
+
+
 def read_batches(spark: SparkSession, root: str, schema: str, before: int | None = None,
                  parts: Sequence[int] | None = None) -> DataFrame:
     """Union of committed per-batch outputs under ``root`` (those with a batch id
     below ``before``, and the ``parts`` named, when given); empty with ``schema`` when there are none."""
-    names = [n for n in versioned.list_dirs(spark, root) if n.startswith("batch=")]
-    names = [n for n in names if before is None or int(n.split("=")[1]) < before]
-    paths = [posixpath.join(root, n) for n in names if versioned.committed(spark, posixpath.join(root, n))]
+    paths = _batch_paths(spark, root, before)
     if not paths:
         return spark.createDataFrame([], schema)
     rows = spark.read.schema(f"{schema}, batch bigint, part int").option("basePath", root).parquet(*paths)
     return (rows if parts is None else rows.where(F.col("part").isin(list(parts)))).drop("batch", "part")
 
 
-def _in_parts(spark: SparkSession, rows: DataFrame, root: str, keys: Sequence[str]) -> tuple[DataFrame, int, list[int]]:
+def _in_parts(spark: SparkSession, rows: DataFrame, root: str, keys: Sequence[str],
+              find: bool = True) -> tuple[DataFrame, int, list[int]]:
     """``rows``, pinned, with the ``part`` of the table under ``root`` that each belongs to;
-    the number of all parts, and those that occur."""
+    the number of all parts, and those that occur.
+
+    Without ``find`` the parts that occur are not looked for (none are named), and the rows,
+    which are then needed only once, are not pinned."""
     layout = posixpath.join(root, "_layout.json")
     known = versioned.read_marker(spark, layout)
     if known is None:
         known = {"parts": int(spark.conf.get("spark.sql.shuffle.partitions"))}
         versioned.write_marker(spark, layout, known)
-    marked = rows.withColumn("part", F.pmod(F.hash(*keys), F.lit(known["parts"]))).persist()
+    marked = rows.withColumn("part", F.pmod(F.hash(*keys), F.lit(known["parts"])))
+    if not find:
+        return marked, known["parts"], []
+    marked = marked.persist()
     return marked, known["parts"], sorted(r[0] for r in marked.select("part").distinct().collect())
 
 
-def _write_parts(rows: DataFrame, parts: int, path: str) -> None:
-    (rows.repartition(parts, "part").write.mode("overwrite").option("partitionOverwriteMode", "static")
+def _write_parts(rows: DataFrame, parts: int, path: str, by: Sequence[str] = ("part",)) -> None:
+    """Write ``rows`` to a folder for each part, a part in one task.
+
+    ``by`` can name the keys that the parts are hashes of: Spark deals rows out by the same
+    hash, so it leaves out the shuffle where an aggregate has grouped them by these keys."""
+    (rows.repartition(parts, *by).write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("part").parquet(path))
 
 
@@ -164,14 +180,19 @@ def append_new_distinct(spark: SparkSession, batch: DataFrame, root: str, batch_
     does not hold yet (all ``columns`` compared, nulls equal).
 
     The batch is deduplicated with a hash aggregate first, so repeated copies
-    collapse inside each task before any shuffle; the remaining rows are
-    anti-joined against what earlier batches put into the same parts. The batch's rows go
+    collapse inside each task before any shuffle. If there are earlier batches, the
+    remaining rows are anti-joined against what those put into the same parts. The batch's rows go
     to a folder named for the batch id, so replaying a batch rewrites that folder.
     """
-    fresh, parts, touched = _in_parts(spark, batch.select(*columns).dropDuplicates(list(columns)), root, columns)
-    seen = read_batches(spark, root, schema, before=batch_id, parts=touched)
-    same = [fresh[c].eqNullSafe(seen[c]) for c in columns]
-    _write_parts(fresh.join(seen, same, "left_anti"), parts, batch_folder(root, batch_id))
+    earlier = bool(_batch_paths(spark, root, before=batch_id))
+    # Unlike distinct(), groupBy() keeps the order of the columns, which the hash of a part depends on.
+    distinct = batch.groupBy(*columns).agg(F.count(F.lit(1)).alias("_rows")).select(*columns)
+    fresh, parts, touched = _in_parts(spark, distinct, root, columns, find=earlier)
+    new = fresh
+    if earlier:
+        seen = read_batches(spark, root, schema, before=batch_id, parts=touched)
+        new = fresh.join(seen, [fresh[c].eqNullSafe(seen[c]) for c in columns], "left_anti")
+    _write_parts(new, parts, batch_folder(root, batch_id), by=columns)
     fresh.unpersist()
 
 
