credits_star: find film and artist ids by a hash of their columns

Symptom: Writing the cast fact sent titles, genres, names and professions of every credits row through two joins, only to replace them with two ids.
Evidence: On 1.6 million lines (0.09 GB) the job shuffled 391 MB. The fact's two joins were the largest part after removing repeated rows (128 MB): the first moved all fifteen columns, the second 64 MB.
Fix: The join compares a 64-bit hash. Every row's film and artist are in the dimensions, so a hash that one member has is proof enough; if two members share a hash, that dimension is joined by its columns as before. Nothing is broadcast by force.
Effect: at 1 GB of input CPU 818 -> 698 s, shuffle 4.08 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.11 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 503 -> 235 MB; at 6 GB of input CPU 3156 -> 2643 s, shuffle 26.29 -> 17.32 GB, spill 0.00 -> 0.00 GB, read 6.35 -> 6.61 GB, longest task 28 -> 30 s, peak JVM execution memory of a task 337 -> 706 MB; with hot keys, at 1 GB of input CPU 734 -> 638 s, shuffle 4.08 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.11 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 503 -> 235 MB.

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelmart.operators.ordering import assign_ids
 from reelmart.plans.credits import trusted_credits
@@ -22,6 +24,33 @@ DIMENSIONS = {
 }
 
 
+def member_hash(columns: Sequence[str]) -> Column:
+    """A 64-bit hash of a member's columns, which tells a null from a missing part of the text."""
+    return F.xxhash64(*columns, *[F.isnull(c) for c in columns])
+
+
+def found_by(members: DataFrame, key: str, columns: Sequence[str]) -> dict[str, Column]:
+    """What a credits row finds its member by, as named columns.
+
+    Every row has its member, so a hash that only one member has is enough to tell it, and
+    the long texts stay out of the join. If any two members share a hash, it is the columns themselves.
+    """
+    hashed = members.select(member_hash(columns).alias("_hash"))
+    shared = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_members")).where("_members > 1")
+    return {f"_{key}": member_hash(columns)} if shared.isEmpty() else {c: F.col(c) for c in columns}
+
+
+def cast_fact(credits: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
+    """``credits`` with the ids of their members in the ``dimensions`` in place of the members' columns."""
+    found = {name: found_by(dimensions[name], key, columns) for name, (key, columns) in DIMENSIONS.items()}
+    fact = credits.select("personagem", *[c.alias(n) for by in found.values() for n, c in by.items()])
+    for name, (key, _) in DIMENSIONS.items():
+        members = dimensions[name].select(key, *[c.alias(n) for n, c in found[name].items()])
+        same = reduce(lambda a, b: a & b, [fact[n].eqNullSafe(members[n]) for n in found[name]])
+        fact = fact.join(members, same, "left").select(*[fact[c] for c in fact.columns if c not in found[name]], members[key])
+    return fact.select("FilmId", "ArtistId", "personagem")
+
+
 def publish_cast_star(spark: SparkSession, credits: DataFrame, root: str) -> dict[str, str]:
     """Replace both dimensions, then the fact joined to them as published; returns the paths.
 
@@ -29,13 +58,10 @@ def publish_cast_star(spark: SparkSession, credits: DataFrame, root: str) -> dic
     are equal to each other, so every credits row finds its members.
     """
     paths = {name: posixpath.join(root, name) for name in [*DIMENSIONS, "cast_fact"]}
-    fact = credits = credits.checkpoint()
+    credits = credits.checkpoint()
     for name, (key, columns) in DIMENSIONS.items():
         write_parquet(assign_ids(credits.select(*columns).distinct(), columns, key).select(key, *columns), paths[name])
-        members = spark.read.parquet(paths[name])
-        same = reduce(lambda a, b: a & b, [fact[c].eqNullSafe(members[c]) for c in columns])
-        fact = fact.join(members, same, "left").select(*[fact[c] for c in fact.columns], members[key])
-    write_parquet(fact.select("FilmId", "ArtistId", "personagem"), paths["cast_fact"])
+    write_parquet(cast_fact(credits, {name: spark.read.parquet(paths[name]) for name in DIMENSIONS}), paths["cast_fact"])
     return paths
 
 

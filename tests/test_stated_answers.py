@@ -93,6 +93,23 @@ def test_cast_star_joins_back_to_trusted_credits(spark, land):
     assert rows(fact, "FilmId", "personagem") == [(0, 0, "Queen"), (1, 2, "Queen"), (2, 1, None), (2, 1, "Queen")]
 
 
+@pytest.mark.parametrize("alike", [False, True])
+def test_cast_fact_is_joined_without_the_texts_unless_hashes_are_shared(spark, land, monkeypatch, alike):
+    # Two films that differ in which title is missing, a repeated line and an artist without a name.
+    lines = [f"tt1|{a}|{b}|2001|90|Fantasy|7.5|12|actress|Queen|{who}|1970||actress|tt1"
+             for a, b, who in [("A", "", "Ann"), ("", "A", "Ann"), ("", "A", ""), ("A", "", "Ann"), ("", "", "Bea")]]
+    root = land(credit_lines=landed(*lines))
+    if alike:
+        monkeypatch.setattr(cast_star, "member_hash", lambda columns: F.length(F.concat_ws("", *columns)).cast("bigint"))
+    paths = cast_star.publish_cast_star(spark, credits.trusted_credits(spark, root), f"{root}/star")
+    assert rows(spark.read.parquet(paths["cast_fact"]), "FilmId", "ArtistId") == [
+        (0, 2, "Queen"), (1, 0, "Queen"), (1, 1, "Queen"), (2, 1, "Queen")]
+    dimensions = {name: spark.read.parquet(paths[name]).hint("merge") for name in cast_star.DIMENSIONS}
+    plan = cast_star.cast_fact(credits.trusted_credits(spark, root).checkpoint(), dimensions)._jdf.queryExecution().executedPlan()
+    joined = [line for line in plan.toString().splitlines() if "SortMergeJoin" in line]
+    assert len(joined) == 2 and any("tituloPincipal" in line for line in joined) == alike
+
+
 def test_unmapped_films_get_only_certain_ids(spark, land):
     films = [(1, "Sure", "2001-05-01"), (2, "Twice", "2001"), (3, "Sure", "1999-01-01"), (4, "Mapped", "2001"),
              (5, None, "2001"), (6, "Sure", "200"), (7, "sure", "2001")]
