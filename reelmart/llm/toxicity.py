op5_toxicity: weigh only words that begin like a term of the model

Symptom: Scoring documents for toxicity spent most of its time in Python, looking up words that have no weight.
Evidence: On 0.51 GB the tasks took 419 CPU seconds a GB, 388 of them in Python. A model has about 400 terms, but every new word was turned into up to five candidate terms, and such words soon filled the table of remembered weights, which then started anew.
Fix: A word is looked up only if its first three letters begin some term; any other word has no weight. The same test saves work when the model is trained, and the beginnings of a document's words are collected once for each length.
Effect: at 0.6 GB of input CPU 489 -> 475 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 39 -> 39 MB; at 6 GB of input CPU 2742 -> 2080 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 18.21 -> 18.21 GB, longest task 56 -> 49 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 304 -> 256 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -44,6 +44,16 @@ def word_terms(word: str) -> list[str]:
     return [word, *(f"{word[:n]}*" for n in _STEMS if len(word) >= n)]
 
 
+def terms_of(words: set[str]) -> set[str]:
+    """All terms that some lower-case words stand for."""
+    return words.union(*[{f"{b}*" for b in {w[:n] for w in words if len(w) >= n}} for n in _STEMS])
+
+
+def beginnings(terms: Iterable[str]) -> set[str]:
+    """The first letters of some terms. A word that begins otherwise stands for none of them."""
+    return {t[:_STEMS[0]] for t in terms}
+
+
 @dataclass
 class SentenceModel:
     """Weights of terms and the bias of a sentence."""
@@ -53,6 +63,7 @@ class SentenceModel:
 
     def __post_init__(self) -> None:
         self._words: dict[str, float] = {}
+        self._beginnings = beginnings(self.weights)
 
     def _word(self, word: str) -> float:
         if len(self._words) >= _REMEMBERED:
@@ -62,13 +73,14 @@ class SentenceModel:
 
     def sentences(self, text: str) -> list[tuple[int, int, float]]:
         """Start, end and log-odds of every sentence that holds a word."""
-        known, out = self._words, []
+        known, begun, out = self._words, self._beginnings, []
         for found in _SENTENCE.finditer(text):
             if words := set(_WORD.findall(found[0].lower())):
                 total = self.bias
                 for word in words:
-                    weight = known.get(word)
-                    total += self._word(word) if weight is None else weight
+                    if word[:_STEMS[0]] in begun:
+                        weight = known.get(word)
+                        total += self._word(word) if weight is None else weight
                 out.append((found.start(), found.end(), total))
         return out
 
@@ -85,7 +97,7 @@ def choose_terms(sample: DataFrame, max_terms: int = MAX_TERMS) -> list[str]:
         held = (Counter(), Counter())
         for batch in batches:
             for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                held[label].update({t for w in set(_WORD.findall(text.lower())) for t in word_terms(w)})
+                held[label].update(terms_of(set(_WORD.findall(text.lower()))))
         for label, counts in enumerate(held):
             yield pa.RecordBatch.from_pydict({
                 "term": pa.array(list(counts), pa.string()), "label": pa.array([label] * len(counts), pa.int32()),
@@ -146,14 +158,14 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     terms = choose_terms(sample, max_terms)
     if not terms:
         return SentenceModel({}, -12.0)
-    number = {t: i for i, t in enumerate(terms)}
+    number, begun = {t: i for i, t in enumerate(terms)}, beginnings(terms)
 
     def bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out, plain = [], []
             for text in batch.column(0).to_pylist():
                 words = [set(w) for w in map(_WORD.findall, _SENTENCE.findall(text.lower())) if w]
-                found = [[number[t] for w in s for t in word_terms(w) if t in number] for s in words]
+                found = [[number[t] for w in s if w[:_STEMS[0]] in begun for t in word_terms(w) if t in number] for s in words]
                 out.append([s for s in found if s])
                 plain.append(len(found) - len(out[-1]))
             yield pa.RecordBatch.from_pydict({

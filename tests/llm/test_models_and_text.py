@@ -142,6 +142,18 @@ def test_toxic_sentences_are_found_from_document_labels(spark):
     assert toxicity.score_toxicity(docs.limit(0), toxicity.SentenceModel({}, -9.0)).count() == 0
 
 
+def test_only_words_that_begin_like_a_term_are_weighed(monkeypatch):
+    weights = {"grobian": 2.0, "gro*": 1.5, "lümmel*": 0.75, "ab": 0.5}  # made-up insults
+    model, weighed = toxicity.SentenceModel(weights, -3.0), []
+    word_terms = toxicity.word_terms
+    monkeypatch.setattr(toxicity, "word_terms", lambda word: weighed.append(word) or word_terms(word))
+    text = "Grobian, gross! pan lor ab a. 12 _ .\nLÜMMELHAFT abc mi gr\n\nTes x9ab"
+    assert model.sentences(text) == [(0, 14, 2.0), (15, 28, -2.5), (37, 57, -2.25), (59, 67, -2.5)]
+    assert set(weighed) == {"grobian", "gross", "ab", "lümmelhaft"} and model.sentences("") == model.sentences("12. _") == []
+    words = {"a", "gro", "gross", "grobian", "lümmelhaft"}
+    assert toxicity.terms_of(words) == {t for w in words for t in word_terms(w)} and toxicity.terms_of(set()) == set()
+
+
 def test_toxic_rows_go_by_themselves(spark):
     docs, labels = labelled(spark, "grobian")  # a made-up insult
     bad, good = "ven. tes grobian pan. mi", "ven. tes quo pan. mi"
