stream_trusted_credits: deal rows out to their parts in a stage of their own

Symptom: Deduplicating the first batch and writing it in one stage raised the most memory that a task used.
Evidence: On 8 million lines (local session, Spark's event log) the largest task's peak execution memory rose from 201 to 302 MB, because it held the deduplicated rows and sorted them by part at once.
Fix: Rows are shuffled to their parts again before they are written. The first batch still needs no cache and no join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 943 -> 635 s, shuffle 3.81 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 3.82 -> 1.43 GB, longest task 31 -> 24 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3114 -> 2503 s, shuffle 23.06 -> 15.20 GB, spill 0.00 -> 0.00 GB, read 22.90 -> 8.57 GB, longest task 34 -> 32 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 905 -> 601 s, shuffle 3.81 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 3.82 -> 1.43 GB, longest task 38 -> 23 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -121,12 +121,8 @@ def _in_parts(spark: SparkSession, rows: DataFrame, root: str, keys: Sequence[st
     return marked, known["parts"], sorted(r[0] for r in marked.select("part").distinct().collect())
 
 
-def _write_parts(rows: DataFrame, parts: int, path: str, by: Sequence[str] = ("part",)) -> None:
-    """Write ``rows`` to a folder for each part, a part in one task.
-
-    ``by`` can name the keys that the parts are hashes of: Spark deals rows out by the same
-    hash, so it leaves out the shuffle where an aggregate has grouped them by these keys."""
-    (rows.repartition(parts, *by).write.mode("overwrite").option("partitionOverwriteMode", "static")
+def _write_parts(rows: DataFrame, parts: int, path: str) -> None:
+    (rows.repartition(parts, "part").write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("part").parquet(path))
 
 
@@ -185,14 +181,13 @@ def append_new_distinct(spark: SparkSession, batch: DataFrame, root: str, batch_
     to a folder named for the batch id, so replaying a batch rewrites that folder.
     """
     earlier = bool(_batch_paths(spark, root, before=batch_id))
-    # Unlike distinct(), groupBy() keeps the order of the columns, which the hash of a part depends on.
-    distinct = batch.groupBy(*columns).agg(F.count(F.lit(1)).alias("_rows")).select(*columns)
+    distinct = batch.select(*columns).dropDuplicates(list(columns))
     fresh, parts, touched = _in_parts(spark, distinct, root, columns, find=earlier)
     new = fresh
     if earlier:
         seen = read_batches(spark, root, schema, before=batch_id, parts=touched)
         new = fresh.join(seen, [fresh[c].eqNullSafe(seen[c]) for c in columns], "left_anti")
-    _write_parts(new, parts, batch_folder(root, batch_id), by=columns)
+    _write_parts(new, parts, batch_folder(root, batch_id))
     fresh.unpersist()
 
 

@@ -298,7 +298,7 @@ def test_a_batch_touches_only_the_parts_of_its_rows(spark, scratch):
     assert one.count() < 4 == common.read_batches(spark, f"{scratch}/distinct", "k int, v string").count()
 
 
-def test_the_first_batch_of_a_table_is_shuffled_once(spark, scratch):
+def test_the_first_batch_of_a_table_is_not_compared(spark, scratch):
     from reelmart.streaming import common
     columns, schema = ["k", "x", "v"], "k int, x double, v string"
     rows = [(k % 40 or None, -0.0 if k % 3 else 0.0, None if k % 7 else "") for k in range(400)]
@@ -308,7 +308,7 @@ def test_the_first_batch_of_a_table_is_shuffled_once(spark, scratch):
     spark.sparkContext.setJobGroup("", "")
     tracker = spark.sparkContext.statusTracker()
     stages = {s for job in tracker.getJobIdsForGroup(scratch) for s in tracker.getJobInfo(job).stageIds}
-    assert sum(tracker.getStageInfo(s).numCompletedTasks > 0 for s in stages) == 2
+    assert sum(tracker.getStageInfo(s).numCompletedTasks > 0 for s in stages) == 3  # deduplicated, dealt out, written
     parts = [d for d in os.listdir(f"{scratch}/rows/batch=000000000000") if d.startswith("part=")]
     assert all(len(parquet_files(f"{scratch}/rows/batch=000000000000/{d}")) == 1 for d in parts) and len(parts) > 4
     found = [tuple(r) for r in common.read_batches(spark, f"{scratch}/rows", schema).collect()]
